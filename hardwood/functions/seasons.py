@@ -74,5 +74,5 @@ def parse_game_date(text: Column | str) -> Column:
     """``YYYY-MM-DD`` text to a date, NULL when the text has another shape."""
     t = _col(text)
     return F.when(
-        t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd"))
+        t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd")
     )
