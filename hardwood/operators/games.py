@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hardwood.operators.staging import STAGED_GAMELOGS_CTES
+
 TEAM_SEASON = ["season_id", "season_type", "team_id"]
 
 
@@ -206,3 +208,106 @@ def team_rest_days(stg_gamelogs: DataFrame) -> DataFrame:
         "wins",
         F.when(F.col("_decided") > 0, F.col("wins") / F.col("_decided")).alias("win_share"),
     )
+
+
+# Reference SQL (DuckDB, over the raw views) for the game analytics.
+
+GAME_RESULTS_CTES = STAGED_GAMELOGS_CTES + """,
+game_results AS (
+    SELECT game_id, max(season_id) AS season_id, max(season_type) AS season_type,
+        max(game_date) AS game_date,
+        max(CASE WHEN matchup LIKE '% vs. %' THEN team_id END) AS home_team_id,
+        max(CASE WHEN matchup LIKE '% @ %' THEN team_id END) AS away_team_id,
+        max(CASE WHEN matchup LIKE '% vs. %' THEN pts END) AS home_pts,
+        max(CASE WHEN matchup LIKE '% @ %' THEN pts END) AS away_pts,
+        CASE WHEN count(*) FILTER (WHERE wl = 'W') = 1
+             THEN max(CASE WHEN wl = 'W' THEN team_id END) END AS winner_team_id,
+        max(CASE WHEN matchup LIKE '% vs. %' THEN pts END)
+            - max(CASE WHEN matchup LIKE '% @ %' THEN pts END) AS margin,
+        CASE WHEN max(CASE WHEN matchup LIKE '% vs. %' THEN "min" END) > 240 THEN 1 ELSE 0 END AS overtime
+    FROM stg_gamelogs GROUP BY game_id)"""
+
+GAME_RESULTS_SQL = "WITH " + GAME_RESULTS_CTES + "\nSELECT * FROM game_results"
+
+TEAM_SEASON_KPIS_SQL = "WITH " + STAGED_GAMELOGS_CTES + """,
+opp AS (
+    SELECT g.game_id, g.team_id,
+        CASE WHEN count(o.team_id) = 1 THEN max(o.pts) END AS opp_pts
+    FROM stg_gamelogs g LEFT JOIN stg_gamelogs o
+        ON g.game_id = o.game_id AND g.team_id != o.team_id
+    GROUP BY g.game_id, g.team_id)
+SELECT season_id, season_type, g.team_id, count(*) AS games,
+    count(*) FILTER (WHERE wl = 'W') AS wins, count(*) FILTER (WHERE wl = 'L') AS losses,
+    avg(pts) AS pts_per_game, avg(opp_pts) AS opp_pts_per_game,
+    avg(pts - opp_pts) AS net_per_game,
+    CASE WHEN 2 * (sum(fga) + 0.44 * sum(fta)) != 0
+         THEN sum(pts) / (2 * (sum(fga) + 0.44 * sum(fta))) END AS ts_pct,
+    avg(fga - oreb + tov + 0.44 * fta) AS poss_per_game
+FROM stg_gamelogs g JOIN opp USING (game_id, team_id)
+GROUP BY season_id, season_type, g.team_id"""
+
+HOME_AWAY_RECORDS_SQL = "WITH " + STAGED_GAMELOGS_CTES + """
+SELECT season_id, season_type, team_id,
+    count(*) FILTER (WHERE matchup LIKE '% vs. %' AND wl = 'W') AS home_wins,
+    count(*) FILTER (WHERE matchup LIKE '% vs. %' AND wl = 'L') AS home_losses,
+    count(*) FILTER (WHERE matchup LIKE '% @ %' AND wl = 'W') AS away_wins,
+    count(*) FILTER (WHERE matchup LIKE '% @ %' AND wl = 'L') AS away_losses
+FROM stg_gamelogs GROUP BY 1, 2, 3"""
+
+HEAD_TO_HEAD_SQL = "WITH " + STAGED_GAMELOGS_CTES + """,
+pairs AS (
+    SELECT a.season_id, a.season_type, a.team_id AS team_a, b.team_id AS team_b,
+        a.wl AS wl_a, b.wl AS wl_b
+    FROM stg_gamelogs a JOIN stg_gamelogs b
+        ON a.game_id = b.game_id AND a.team_id < b.team_id
+    WHERE a.game_id IN (SELECT game_id FROM stg_gamelogs GROUP BY game_id
+                        HAVING count(*) = 2 AND count(DISTINCT team_id) = 2))
+SELECT season_id, season_type, team_a, team_b, count(*) AS games,
+    count(*) FILTER (WHERE wl_a = 'W') AS team_a_wins,
+    count(*) FILTER (WHERE wl_b = 'W') AS team_b_wins
+FROM pairs GROUP BY 1, 2, 3, 4"""
+
+RUNNING_RECORDS_SQL = "WITH " + STAGED_GAMELOGS_CTES + """
+SELECT season_id, season_type, team_id, game_id, game_date,
+    CAST(row_number() OVER w AS INTEGER) AS game_number,
+    CAST(sum(CASE WHEN wl = 'W' THEN 1 ELSE 0 END) OVER w AS INTEGER) AS wins_to_date,
+    CAST(sum(CASE WHEN wl = 'L' THEN 1 ELSE 0 END) OVER w AS INTEGER) AS losses_to_date
+FROM stg_gamelogs
+WINDOW w AS (PARTITION BY season_id, season_type, team_id ORDER BY game_date, game_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+TEAM_REST_DAYS_SQL = "WITH " + STAGED_GAMELOGS_CTES + """,
+rested AS (
+    SELECT season_id, wl,
+        CAST(game_date - lag(game_date) OVER (
+            PARTITION BY team_id, season_id ORDER BY game_date, game_id) - 1 AS INTEGER) AS rest_days
+    FROM stg_gamelogs)
+SELECT season_id, rest_days, count(*) AS games, count(*) FILTER (WHERE wl = 'W') AS wins,
+    CASE WHEN count(*) FILTER (WHERE wl IN ('W', 'L')) > 0
+         THEN count(*) FILTER (WHERE wl = 'W') / count(*) FILTER (WHERE wl IN ('W', 'L')) END AS win_share
+FROM rested GROUP BY 1, 2"""
+
+LONGEST_WIN_STREAKS_SQL = "WITH " + STAGED_GAMELOGS_CTES + """,
+numbered AS (
+    SELECT season_id, season_type, team_id, game_date, game_id, wl,
+        row_number() OVER (PARTITION BY season_id, season_type, team_id ORDER BY game_date, game_id) AS rn
+    FROM stg_gamelogs),
+islands AS (
+    SELECT *, rn - row_number() OVER (
+        PARTITION BY season_id, season_type, team_id ORDER BY game_date, game_id) AS grp
+    FROM numbered WHERE wl = 'W'),
+runs AS (
+    SELECT season_id, season_type, team_id, grp, count(*) AS len, max(rn) AS last_rn,
+        arg_max(game_date, rn) AS end_date
+    FROM islands GROUP BY 1, 2, 3, 4),
+best AS (
+    SELECT season_id, season_type, team_id, CAST(len AS INTEGER) AS longest_win_streak,
+        end_date AS streak_end_date,
+        row_number() OVER (PARTITION BY season_id, season_type, team_id ORDER BY len DESC, last_rn) AS pick
+    FROM runs),
+teams AS (SELECT DISTINCT season_id, season_type, team_id FROM stg_gamelogs)
+SELECT t.season_id, t.season_type, t.team_id,
+    coalesce(b.longest_win_streak, 0) AS longest_win_streak, b.streak_end_date
+FROM teams t LEFT JOIN best b
+    ON t.season_id = b.season_id AND t.season_type = b.season_type AND t.team_id = b.team_id
+    AND b.pick = 1"""

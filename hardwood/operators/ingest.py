@@ -116,7 +116,7 @@ def kept_games(
         worklist, regular_codes=regular_codes, post_codes=post_codes
     ).select(
         F.col("game_id").alias("gameid"), "partition_0", "partition_1", "partition_2"
-    )
+    ).distinct()
 
 
 def plays_for_worklist(plays: DataFrame, games: DataFrame) -> DataFrame:
@@ -244,4 +244,64 @@ def weekly_kept_games(current_rows: DataFrame, week_starts: DataFrame) -> DataFr
         games, regular_codes=REGULAR_SEASON_CODES, post_codes=WEEKLY_POST_SEASON_CODES
     ).select(
         F.col("game_id").alias("gameid"), "partition_0", "partition_1", "partition_2"
-    )
+    ).distinct()
+
+
+# Reference SQL (DuckDB, over views game_feed and play_feed) for the landing
+# steps.  Each constant is a list of CTEs that later queries extend.
+
+CURRENT_GAMES_CTE = """current_games AS (
+    SELECT * EXCLUDE (_rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY game_id, team_id ORDER BY fetched_at DESC) AS _rn
+        FROM game_feed WHERE league_id = '00')
+    WHERE _rn = 1)"""
+
+LANDED_GAMELOGS_CTES = CURRENT_GAMES_CTE + """,
+routed_games AS (
+    SELECT *,
+        substr(season_id, 1, 1) AS _code,
+        CASE WHEN month(CAST(game_date AS DATE)) >= 10 THEN year(CAST(game_date AS DATE))
+             ELSE year(CAST(game_date AS DATE)) - 1 END AS _start
+    FROM current_games),
+landed_gamelogs AS (
+    SELECT * EXCLUDE (league_id, fetched_at, _code, _start),
+        printf('%d-%02d', _start, (_start + 1) % 100) AS partition_0,
+        CASE WHEN _code IN ('2', '6') THEN 'regular_season' ELSE 'post_season' END AS partition_1,
+        game_date AS partition_2
+    FROM routed_games
+    WHERE _code IN ('2', '4', '5', '6'))"""
+
+LANDED_PLAYS_CTES = LANDED_GAMELOGS_CTES + """,
+kept_games AS (
+    SELECT DISTINCT game_id AS gameid, partition_0, partition_1, partition_2
+    FROM landed_gamelogs),
+latest_plays AS (
+    SELECT *,
+        max(fetched_at) OVER (PARTITION BY gameid) AS _latest,
+        row_number() OVER (PARTITION BY gameid, actionid, fetched_at) AS _copy
+    FROM play_feed),
+landed_plays AS (
+    SELECT p.* EXCLUDE (fetched_at, _latest, _copy), k.partition_0, k.partition_1, k.partition_2
+    FROM latest_plays p JOIN kept_games k ON p.gameid = k.gameid
+    WHERE p.fetched_at = p._latest AND p._copy = 1)"""
+
+DAILY_GAMELOG_LOAD_SQL = "WITH " + LANDED_GAMELOGS_CTES + """
+SELECT * EXCLUDE (partition_2) FROM landed_gamelogs"""
+
+DAILY_PLAY_LOAD_SQL = "WITH " + LANDED_PLAYS_CTES + """
+SELECT * FROM landed_plays"""
+
+GAME_WORKLIST_SQL = "WITH " + CURRENT_GAMES_CTE + """
+SELECT DISTINCT season_id, game_id, game_date FROM current_games ORDER BY game_id"""
+
+SEASON_PARTITION_VALUES_SQL = "WITH " + LANDED_GAMELOGS_CTES + """
+SELECT partition_0 FROM landed_gamelogs"""
+
+BACKFILL_CALENDAR_SQL = """
+WITH bounds AS (
+    SELECT min(CAST(game_date AS DATE)) + 1 AS first_run,
+           max(CAST(game_date AS DATE)) + 1 AS last_run
+    FROM game_feed)
+SELECT CAST(d AS DATE) AS run_date, CAST(d AS DATE) - 1 AS game_date
+FROM bounds, generate_series(CAST(first_run AS TIMESTAMP), CAST(last_run AS TIMESTAMP), INTERVAL 1 DAY) AS t(d)"""

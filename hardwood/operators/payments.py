@@ -64,3 +64,13 @@ def payment_pivot(transactions: DataFrame, methods: list[str] | None = None) ->
     return rows.groupBy("payment_method").agg(
         F.sum("payment_amount").cast("long").alias("total_payment"), *cells
     )
+
+
+# Reference SQL (DuckDB, over the view transactions).
+
+DISTINCT_PAYMENT_METHODS_SQL = """
+SELECT DISTINCT payment_method FROM transactions ORDER BY payment_method NULLS LAST"""
+
+PAYMENT_TOTALS_SQL = """
+SELECT payment_method, CAST(sum(payment_amount) AS BIGINT) AS total_payment
+FROM (SELECT DISTINCT * FROM transactions) GROUP BY payment_method"""

@@ -18,6 +18,7 @@ from hardwood.functions.plays import (
     play_points,
     score_value,
 )
+from hardwood.operators.staging import STAGED_PLAYS_CTES
 
 ORDER_KEYS = ["action_number", "action_id"]
 SHOT_TYPES = ("Made Shot", "Missed Shot")
@@ -291,3 +292,145 @@ def margin_timeline(stg_plays: DataFrame) -> DataFrame:
         away.cast("int").alias("away_score"),
         (home - away).cast("int").alias("margin"),
     )
+
+
+# Reference SQL (DuckDB, over the raw views) for the scoring analytics.
+
+SCORED_PLAYS_CTES = STAGED_PLAYS_CTES + """,
+pointed AS (
+    SELECT *, CASE WHEN action_type = 'Made Shot' THEN shot_value
+                   WHEN action_type = 'Free Throw' AND description NOT LIKE '%MISS%' THEN 1
+                   ELSE 0 END AS points
+    FROM stg_plays),
+scored AS (
+    SELECT game_id, action_number, action_id, quarter, minutes_left, seconds_left,
+        miliseconds_left, CAST(score_home AS INTEGER) AS home, CAST(score_away AS INTEGER) AS away
+    FROM stg_plays
+    WHERE score_home IS NOT NULL AND score_home != '' AND score_away IS NOT NULL AND score_away != '')"""
+
+PERIOD_SCORES_SQL = "WITH " + SCORED_PLAYS_CTES + """
+SELECT game_id, quarter, team_id, max(season_id) AS season_id, max(season_type) AS season_type,
+    CAST(sum(points) AS BIGINT) AS points
+FROM pointed GROUP BY game_id, quarter, team_id HAVING max(points) > 0"""
+
+PLAYER_GAME_POINTS_SQL = "WITH " + SCORED_PLAYS_CTES + """
+SELECT game_id, player_id,
+    first(team_id ORDER BY action_number, action_id) AS team_id,
+    CAST(sum(points) AS BIGINT) AS points,
+    count(*) FILTER (WHERE action_type = 'Made Shot') AS fgm,
+    count(*) FILTER (WHERE action_type = 'Free Throw' AND description NOT LIKE '%MISS%') AS ftm
+FROM pointed WHERE player_id IS NOT NULL AND player_id != 0 GROUP BY 1, 2"""
+
+PLAYER_SHOOTING_TOTALS_SQL = "WITH " + SCORED_PLAYS_CTES + """,
+totals AS (
+    SELECT season_id, season_type, player_id, count(DISTINCT game_id) AS games,
+        count(*) FILTER (WHERE action_type IN ('Made Shot', 'Missed Shot')) AS fga,
+        count(*) FILTER (WHERE action_type = 'Made Shot') AS fgm,
+        count(*) FILTER (WHERE action_type IN ('Made Shot', 'Missed Shot') AND shot_value = 3) AS fg3a,
+        count(*) FILTER (WHERE action_type = 'Made Shot' AND shot_value = 3) AS fg3m,
+        count(*) FILTER (WHERE action_type = 'Free Throw') AS fta,
+        count(*) FILTER (WHERE action_type = 'Free Throw' AND description NOT LIKE '%MISS%') AS ftm
+    FROM stg_plays WHERE player_id IS NOT NULL AND player_id != 0 GROUP BY 1, 2, 3)
+SELECT *, 2 * (fgm - fg3m) + 3 * fg3m + ftm AS points FROM totals"""
+
+TOP_SCORERS_BY_SEASON_SQL = "WITH " + SCORED_PLAYS_CTES + """,
+totals AS (
+    SELECT season_id, player_id, CAST(sum(points) AS BIGINT) AS points
+    FROM pointed WHERE player_id IS NOT NULL AND player_id != 0 GROUP BY 1, 2),
+ranked AS (
+    SELECT season_id, CAST(row_number() OVER (
+        PARTITION BY season_id ORDER BY points DESC NULLS LAST, player_id) AS INTEGER) AS scorer_rank,
+        player_id, points
+    FROM totals)
+SELECT * FROM ranked WHERE scorer_rank <= 10"""
+
+SHOT_ZONE_PROFILE_SQL = "WITH " + SCORED_PLAYS_CTES + """,
+shots AS (
+    SELECT season_id, team_id, action_type,
+        CASE WHEN shot_distance BETWEEN 0 AND 3 THEN '0-3'
+             WHEN shot_distance BETWEEN 4 AND 9 THEN '4-9'
+             WHEN shot_distance BETWEEN 10 AND 15 THEN '10-15'
+             WHEN shot_distance BETWEEN 16 AND 21 THEN '16-21'
+             WHEN shot_distance >= 22 THEN '22+' END AS band
+    FROM stg_plays
+    WHERE action_type IN ('Made Shot', 'Missed Shot') AND team_id IS NOT NULL AND team_id != 0)
+SELECT season_id, team_id, band, count(*) AS attempts,
+    count(*) FILTER (WHERE action_type = 'Made Shot') AS makes,
+    count(*) FILTER (WHERE action_type = 'Made Shot') / count(*) AS fg_pct
+FROM shots GROUP BY 1, 2, 3"""
+
+LARGEST_LEADS_SQL = "WITH " + SCORED_PLAYS_CTES + """
+SELECT game_id, CAST(greatest(max(home - away), 0) AS INTEGER) AS home_largest_lead,
+    CAST(greatest(max(away - home), 0) AS INTEGER) AS away_largest_lead
+FROM scored GROUP BY game_id"""
+
+LEAD_CHANGES_SQL = "WITH " + SCORED_PLAYS_CTES + """,
+signed AS (
+    SELECT game_id, action_number, action_id, home - away AS margin, sign(home - away) AS sgn,
+        lag(home - away) OVER (PARTITION BY game_id ORDER BY action_number, action_id) AS prev_margin
+    FROM scored),
+carried AS (
+    SELECT *, last_value(CASE WHEN sgn != 0 THEN sgn END IGNORE NULLS) OVER (
+        PARTITION BY game_id ORDER BY action_number, action_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_sgn
+    FROM signed)
+SELECT game_id,
+    CAST(count(*) FILTER (WHERE sgn != 0 AND sgn != prev_sgn) AS INTEGER) AS lead_changes,
+    CAST(count(*) FILTER (WHERE margin = 0 AND prev_margin != 0) AS INTEGER) AS times_tied
+FROM carried GROUP BY game_id"""
+
+SCORING_RUNS_SQL = "WITH " + SCORED_PLAYS_CTES + """,
+deltas AS (
+    SELECT game_id, action_number, action_id,
+        home - coalesce(lag(home) OVER w, 0) AS dh, away - coalesce(lag(away) OVER w, 0) AS da
+    FROM scored WINDOW w AS (PARTITION BY game_id ORDER BY action_number, action_id)),
+changes AS (
+    SELECT *, CASE WHEN dh > 0 AND da > 0 THEN 'both' WHEN dh > 0 THEN 'home'
+                   WHEN da > 0 THEN 'away' END AS side
+    FROM deltas),
+starts AS (
+    SELECT *, CASE WHEN side = 'both' OR side IS DISTINCT FROM lag(side) OVER w THEN 1 ELSE 0 END AS new_run
+    FROM changes WHERE side IS NOT NULL
+    WINDOW w AS (PARTITION BY game_id ORDER BY action_number, action_id)),
+labelled AS (
+    SELECT *, sum(new_run) OVER (PARTITION BY game_id ORDER BY action_number, action_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
+    FROM starts),
+runs AS (
+    SELECT game_id, run_id, max(side) AS side,
+        sum(CASE WHEN side = 'home' THEN dh ELSE da END) AS pts
+    FROM labelled WHERE side != 'both' GROUP BY 1, 2),
+best AS (
+    SELECT game_id, pts, side,
+        row_number() OVER (PARTITION BY game_id ORDER BY pts DESC, run_id) AS pick
+    FROM runs)
+SELECT g.game_id, CAST(coalesce(b.pts, 0) AS INTEGER) AS run_points, b.side AS run_side
+FROM (SELECT DISTINCT game_id FROM scored) g
+LEFT JOIN best b ON g.game_id = b.game_id AND b.pick = 1"""
+
+MARGIN_TIMELINE_SQL = "WITH " + SCORED_PLAYS_CTES + """,
+timed AS (
+    SELECT game_id, action_number, action_id, home, away,
+        CASE WHEN quarter <= 4
+             THEN (quarter - 1) * 720 + 720 - (minutes_left * 60 + seconds_left + miliseconds_left / 100.0)
+             ELSE 2880 + (quarter - 5) * 300 + 300 - (minutes_left * 60 + seconds_left + miliseconds_left / 100.0)
+        END AS elapsed
+    FROM scored
+    WHERE quarter IS NOT NULL AND minutes_left IS NOT NULL AND seconds_left IS NOT NULL
+        AND miliseconds_left IS NOT NULL),
+lengths AS (
+    SELECT game_id, 48 + 5 * greatest(coalesce(max(quarter), 4) - 4, 0) AS len
+    FROM stg_plays GROUP BY game_id),
+grid AS (
+    SELECT game_id, CAST(m AS INTEGER) AS minute
+    FROM lengths, generate_series(1, len) AS t(m)),
+carried AS (
+    SELECT g.game_id, g.minute,
+        arg_max(t.home, t.action_number * 1000000000 + t.action_id) AS home_score,
+        arg_max(t.away, t.action_number * 1000000000 + t.action_id) AS away_score
+    FROM grid g LEFT JOIN timed t ON g.game_id = t.game_id AND t.elapsed <= 60 * g.minute
+    GROUP BY 1, 2)
+SELECT game_id, minute, CAST(coalesce(home_score, 0) AS INTEGER) AS home_score,
+    CAST(coalesce(away_score, 0) AS INTEGER) AS away_score,
+    CAST(coalesce(home_score, 0) - coalesce(away_score, 0) AS INTEGER) AS margin
+FROM carried"""

@@ -18,6 +18,7 @@ from hardwood.functions.plays import (
     seconds_left,
 )
 from hardwood.functions.seasons import STAGED_GAMELOG_CODES, season_code
+from hardwood.operators.ingest import LANDED_GAMELOGS_CTES, LANDED_PLAYS_CTES
 
 
 def competitive_games(landed: DataFrame, codes=STAGED_GAMELOG_CODES) -> DataFrame:
@@ -91,3 +92,44 @@ def stage_plays(landed: DataFrame, mark=None) -> DataFrame:
         F.col("partition_0").alias("season_id"),
         F.col("partition_1").alias("season_type"),
     )
+
+
+# Reference SQL (DuckDB, over views game_feed and play_feed) for staging.
+
+STG_GAMELOGS_CTE = """stg_gamelogs AS (
+    SELECT team_id, season_id AS orig_season_id, game_id, team_abbreviation, team_name,
+        matchup, wl, "min", pts, fgm, fga, fg_pct, fg3m, fg3a, ftm, fta, ft_pct, oreb, dreb,
+        reb, ast, stl, blk, tov, pf, plus_minus, partition_0 AS season_id,
+        partition_1 AS season_type, CAST(game_date AS DATE) AS game_date
+    FROM landed_gamelogs
+    WHERE substr(season_id, 1, 1) IN ('2', '4', '5'))"""
+
+STAGED_GAMELOGS_CTES = LANDED_GAMELOGS_CTES + ",\n" + STG_GAMELOGS_CTE
+
+STAGED_PLAYS_CTES = LANDED_PLAYS_CTES + """,
+stg_plays AS (
+    SELECT gameid AS game_id, CAST(partition_2 AS DATE) AS game_date,
+        actionnumber AS action_number,
+        CAST(substr(clock, 3, 2) AS INTEGER) AS minutes_left,
+        CAST(substr(clock, 6, 2) AS INTEGER) AS seconds_left,
+        CAST(substr(clock, 9, 2) AS INTEGER) AS miliseconds_left,
+        period AS quarter, teamid AS team_id, teamtricode AS team_tricode,
+        personid AS player_id, playernamei AS player_name_shortened, xlegacy, ylegacy,
+        shotdistance AS shot_distance, shotresult AS shot_result, isfieldgoal AS is_fg,
+        scorehome AS score_home, scoreaway AS score_away, location, description,
+        CASE WHEN actiontype = '' THEN
+            CASE WHEN description LIKE '%BLOCK%' OR description LIKE '%Block%'
+                      OR description LIKE '%BLK%' THEN 'Block'
+                 WHEN description LIKE '%STEAL%' OR description LIKE '%Steal%'
+                      OR description LIKE '%STL%' THEN 'Steal'
+                 ELSE '' END
+            ELSE actiontype END AS action_type,
+        subtype, shotvalue AS shot_value, actionid AS action_id,
+        partition_0 AS season_id, partition_1 AS season_type
+    FROM landed_plays)"""
+
+STG_GAMELOGS_SQL = "WITH " + STAGED_GAMELOGS_CTES + "\nSELECT * FROM stg_gamelogs"
+STG_PLAYS_SQL = "WITH " + STAGED_PLAYS_CTES + "\nSELECT * FROM stg_plays"
+
+# Both staged tables, for queries that compare gamelogs with plays.
+STAGED_BOTH_CTES = STAGED_PLAYS_CTES + ",\n" + STG_GAMELOGS_CTE
