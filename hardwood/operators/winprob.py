@@ -83,14 +83,32 @@ def game_states(flags: DataFrame) -> DataFrame:
     )
 
 
-def labelled_states(states: DataFrame, game_results: DataFrame) -> DataFrame:
-    """Game states of decided games with the label (home won) and the split."""
-    outcome = game_results.where(
-        (F.col("winner_team_id") == F.col("home_team_id"))
-        | (F.col("winner_team_id") == F.col("away_team_id"))
+def final_play_scores(flags: DataFrame) -> DataFrame:
+    """Final score of each game from its own play-by-play (last scored row)."""
+    scored = flags.where(
+        (F.col("score_home") != "") & (F.col("score_away") != "")
     ).select(
         "game_id",
-        (F.col("winner_team_id") == F.col("home_team_id")).cast("double").alias("home_won"),
+        F.struct(
+            "action_number",
+            "action_id",
+            score_value("score_home").alias("home"),
+            score_value("score_away").alias("away"),
+        ).alias("row"),
+    )
+    return scored.groupBy("game_id").agg(F.max("row").alias("final")).select(
+        "game_id", F.col("final.home").alias("final_home"), F.col("final.away").alias("final_away")
+    )
+
+
+def labelled_states(states: DataFrame, finals: DataFrame) -> DataFrame:
+    """Game states of decided games with the label (home won) and the split.
+
+    The outcome is the game's final play-by-play score, so the label and
+    the in-game margins describe the same scoring; tied finals are left out.
+    """
+    outcome = finals.where(F.col("final_home") != F.col("final_away")).select(
+        "game_id", (F.col("final_home") > F.col("final_away")).cast("double").alias("home_won")
     )
     bucket = F.pmod(F.xxhash64("game_id"), F.lit(HOLDOUT_BUCKETS))
     return states.join(outcome, "game_id", "inner").withColumn(
@@ -117,8 +135,8 @@ def score_win_probability(states: DataFrame, assembler, model) -> DataFrame:
     ).drop("time_frac", "margin_x_time", "margin_per_root_left")
 
 
-def win_probability_model(flags: DataFrame, game_results: DataFrame) -> DataFrame:
+def win_probability_model(flags: DataFrame) -> DataFrame:
     """Train on decided games (minus the held-out slice) and score every play."""
     states = game_states(flags)
-    assembler, model = fit_win_probability(labelled_states(states, game_results))
+    assembler, model = fit_win_probability(labelled_states(states, final_play_scores(flags)))
     return score_win_probability(states, assembler, model)
