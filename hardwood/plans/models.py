@@ -48,7 +48,7 @@ def store_stg_plays(spark: SparkSession, landed_root: str, target: str) -> None:
     """Stage landed play files into ``target``, appending only new games."""
     staged = stage_plays(plays_parquet_scan(spark, landed_root))
     incremental_append(
-        spark, staged, target, SEASON_PARTITIONS, "game_id", schemas.STG_PLAYS
+        spark, staged, target, SEASON_PARTITIONS, "game_id", schemas.STG_PLAYS, ["game_id"]
     )
 
 
@@ -87,7 +87,7 @@ def store_int_possessions(stg_plays: DataFrame, target: str) -> None:
     spark = stg_plays.sparkSession
     flags = int_possessions(stg_plays)
     incremental_append(
-        spark, flags, target, SEASON_PARTITIONS, "game_id", _int_possessions_schema()
+        spark, flags, target, SEASON_PARTITIONS, "game_id", _int_possessions_schema(), ["game_id"]
     )
 
 

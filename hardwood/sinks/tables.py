@@ -12,8 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def _clustered(df: DataFrame, partition_cols: list[str]) -> DataFrame:
-    # One task per output partition folder, so each folder gets one file.
+def _clustered(
+    df: DataFrame, partition_cols: list[str], spread_by: list[str] | None = None
+) -> DataFrame:
+    """Arrange rows so that each task writes few folders.
+
+    Without ``spread_by`` rows are hashed on the folder columns: one task per
+    folder, hence one file per folder (right for folders of bounded size,
+    such as one game or one date of box scores).  With ``spread_by`` rows are
+    range-partitioned on the folder columns plus those columns: range bounds
+    come from a sample, so a large folder is split over several tasks (a few
+    files) and no task receives more than its share.
+    """
+    if spread_by:
+        return df.repartitionByRange(*[F.col(c) for c in [*partition_cols, *spread_by]])
     return df.repartition(*[F.col(c) for c in partition_cols])
 
 
@@ -23,10 +35,11 @@ def partition_overwrite(
     partition_cols: list[str],
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    spread_by: list[str] | None = None,
 ) -> None:
     """Replace the partitions present in ``df`` and keep all others."""
     writer = (
-        _clustered(df, partition_cols)
+        _clustered(df, partition_cols, spread_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -63,12 +76,13 @@ def incremental_append(
     partition_cols: list[str],
     key: str,
     schema,
-) -> int:
+    spread_by: list[str] | None = None,
+) -> None:
     """Append rows of games not yet in ``target``; the first run is a full load.
 
-    Whole games are skipped by a left anti-join on ``key`` against the keys
-    already stored, so a rerun appends nothing.  Returns nothing of the data;
-    the count is only of keys already present (for logging).
+    Whole games are skipped by a left anti-join on ``key`` against the
+    distinct keys already stored (a partial aggregate, one row per game), so
+    a rerun appends nothing.
     """
     existing = read_table_or_none(spark, target, schema)
     batch = df
@@ -76,12 +90,11 @@ def incremental_append(
         loaded = existing.select(key).distinct()
         batch = df.join(loaded, key, "left_anti")
     (
-        _clustered(batch, partition_cols)
+        _clustered(batch, partition_cols, spread_by)
         .write.mode("append")
         .partitionBy(*partition_cols)
         .parquet(target)
     )
-    return 0
 
 
 def table_refresh(df: DataFrame, target: str) -> None:

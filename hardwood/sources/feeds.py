@@ -57,13 +57,16 @@ def game_feed_scan(
 def latest_fetch(feed: DataFrame, keys: list[str]) -> DataFrame:
     """Keep, per key, only the row of the latest ``fetched_at``.
 
-    Rows that share the key and the fetch time are copies, so one survives.
-    The window form keeps column pruning intact (only columns used later are
-    scanned) and needs one exchange on the key.
+    Rows that share the key and the fetch time are copies.  They are removed
+    first with ``dropDuplicates``, whose partial aggregation collapses copies
+    on each map task, so even a group of copies holding a large share of all
+    rows never reaches a single task.  The window that follows then sees one
+    row per distinct fetch of a key.
     """
+    distinct_fetches = feed.dropDuplicates([*keys, "fetched_at"])
     w = Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc())
     return (
-        feed.withColumn("_fetch_rank", F.row_number().over(w))
+        distinct_fetches.withColumn("_fetch_rank", F.row_number().over(w))
         .where(F.col("_fetch_rank") == 1)
         .drop("_fetch_rank")
     )
@@ -74,24 +77,28 @@ def current_game_rows(feed: DataFrame, league_id: str = LEAGUE_ID) -> DataFrame:
     return latest_fetch(league_rows(feed, league_id), ["game_id", "team_id"])
 
 
+def latest_play_fetches(plays: DataFrame) -> DataFrame:
+    """(gameid, fetched_at) of each game's latest play fetch: one row per game.
+
+    A partial aggregate: each map task ships one row per game it saw.
+    """
+    return plays.groupBy("gameid").agg(F.max("fetched_at").alias("fetched_at"))
+
+
 def current_plays(plays: DataFrame, games: DataFrame | None = None) -> DataFrame:
     """Plays of each game's latest fetch only, exact repeats once.
 
     ``games`` optionally restricts the result to a work list (a frame with a
-    ``gameid`` column and any extra columns to attach); it is one row per
-    game, so adaptive execution broadcasts it when its runtime size allows and
-    uses a sort-merge join otherwise.  Both windows are keyed by ``gameid``,
-    so the plays are exchanged once, and later per-game windows (possession
-    flags) reuse that partitioning.
+    ``gameid`` column and any extra columns to attach).  The work list and the
+    latest fetch times are one row per game; adaptive execution broadcasts
+    them when their runtime size allows, so the plays are filtered where they
+    are read, and falls back to a sort-merge join (with skew splitting)
+    otherwise.  Exact repeats are then dropped by an aggregate whose partial
+    step collapses copies before the shuffle.
     """
-    selected = plays if games is None else plays.join(games, "gameid", "inner")
-    per_game = Window.partitionBy("gameid")
-    # Rows equal in (gameid, actionid, fetched_at) are copies: keep one.
-    per_row = Window.partitionBy("gameid", "actionid", "fetched_at").orderBy("actionid")
-    return (
-        selected.withColumn("_latest_at", F.max("fetched_at").over(per_game))
-        .where(F.col("fetched_at") == F.col("_latest_at"))
-        .withColumn("_copy", F.row_number().over(per_row))
-        .where(F.col("_copy") == 1)
-        .drop("_latest_at", "_copy")
+    latest = latest_play_fetches(plays)
+    if games is not None:
+        latest = latest.join(games, "gameid", "inner")
+    return plays.join(latest, ["gameid", "fetched_at"], "inner").dropDuplicates(
+        ["gameid", "actionid", "fetched_at"]
     )

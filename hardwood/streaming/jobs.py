@@ -37,7 +37,7 @@ from hardwood.streaming.merge import (
 )
 
 # Play files per micro-batch when staging landed plays (one file per game).
-PLAY_FILES_PER_BATCH = 64
+PLAY_FILES_PER_BATCH = 1000
 
 
 def ingest_landed_plays(
@@ -60,7 +60,13 @@ def ingest_landed_plays(
 
     def stage_batch(batch: DataFrame, batch_id: int) -> None:
         incremental_append(
-            spark, stage_plays(batch), target, SEASON_PARTITIONS, "game_id", schemas.STG_PLAYS
+            spark,
+            stage_plays(batch),
+            target,
+            SEASON_PARTITIONS,
+            "game_id",
+            schemas.STG_PLAYS,
+            ["game_id"],
         )
 
     run_until_caught_up(stream.writeStream.foreachBatch(stage_batch), checkpoint)
