@@ -305,3 +305,33 @@ WITH bounds AS (
     FROM game_feed)
 SELECT CAST(d AS DATE) AS run_date, CAST(d AS DATE) - 1 AS game_date
 FROM bounds, generate_series(CAST(first_run AS TIMESTAMP), CAST(last_run AS TIMESTAMP), INTERVAL 1 DAY) AS t(d)"""
+
+WEEK_WORKLIST_SQL = "WITH " + CURRENT_GAMES_CTE + """,
+games AS (SELECT DISTINCT season_id, game_id, game_date FROM current_games),
+bounds AS (
+    SELECT min(CAST(game_date AS DATE)) AS first_day, max(CAST(game_date AS DATE)) AS last_day
+    FROM current_games),
+weeks AS (
+    SELECT CAST(w AS DATE) AS week_start
+    FROM bounds, generate_series(
+        CAST(first_day - CAST(isodow(first_day) - 1 AS INTEGER) AS TIMESTAMP),
+        CAST(last_day AS TIMESTAMP), INTERVAL 7 DAY) AS t(w))
+SELECT w.week_start, g.season_id, g.game_id, g.game_date
+FROM weeks w JOIN games g
+    ON CAST(g.game_date AS DATE) BETWEEN w.week_start AND w.week_start + 6"""
+
+HISTORICAL_PLAY_LOAD_SQL = "WITH " + LANDED_PLAYS_CTES + """,
+weekly_games AS (
+    SELECT DISTINCT game_id AS gameid,
+        printf('%d-%02d', _start, (_start + 1) % 100) AS partition_0,
+        CASE WHEN _code = '4' THEN 'post_season' ELSE 'regular_season' END AS partition_1,
+        game_date AS partition_2
+    FROM routed_games WHERE _code IN ('2', '4', '6'))
+SELECT p.* EXCLUDE (fetched_at, _latest, _copy), k.partition_0, k.partition_1, k.partition_2
+FROM latest_plays p JOIN weekly_games k ON p.gameid = k.gameid
+WHERE p.fetched_at = p._latest AND p._copy = 1"""
+
+LAST_INGESTED_DATE_SQL = "WITH " + LANDED_PLAYS_CTES + """
+SELECT '2025-26' AS season_id, max(CAST(partition_2 AS DATE)) AS last_date,
+    max(CAST(partition_2 AS DATE)) + 1 AS next_date
+FROM landed_plays WHERE partition_0 = '2025-26'"""

@@ -4,13 +4,32 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hardwood import schemas
+
 # Upper bound on pivot columns: the method list is collected to the driver.
 MAX_PIVOT_VALUES = 1000
 
 
+# The six sample payments the payment model ships with, in their stated order:
+# (user_id, transaction_id, payment_method, payment_amount).
+SAMPLE_TRANSACTIONS = [
+    ("user1", "id1", "visa", 27),
+    ("user2", "id2", "visa", 54),
+    ("user3", "id3", "paypal", 12),
+    ("user1", "id4", "paypal", 99),
+    ("user4", "id5", "mastercard", 45),
+    ("user2", "id6", "mastercard", 18),
+]
+
+
+def sample_transactions(spark: SparkSession) -> DataFrame:
+    """The sample payments as a frame, one row per literal (a union of six rows)."""
+    return spark.createDataFrame(SAMPLE_TRANSACTIONS, schemas.TRANSACTIONS)
+
+
 def distinct_payment_methods(transactions: DataFrame) -> DataFrame:
     """Distinct method values, exact text, NULL once and last."""
     return (

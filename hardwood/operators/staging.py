@@ -133,3 +133,6 @@ STG_PLAYS_SQL = "WITH " + STAGED_PLAYS_CTES + "\nSELECT * FROM stg_plays"
 
 # Both staged tables, for queries that compare gamelogs with plays.
 STAGED_BOTH_CTES = STAGED_PLAYS_CTES + ",\n" + STG_GAMELOGS_CTE
+
+HIGH_WATER_MARK_SQL = "WITH " + STAGED_GAMELOGS_CTES + """
+SELECT max(game_date) AS max_game_date FROM stg_gamelogs"""

@@ -97,6 +97,20 @@ def incremental_append(
     )
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint).
+
+    Used where a frame holds non-deterministic values (row numbering) that
+    several consumers must see identically, before a batch rewrites
+    partitions it has read, and so that a lost executor recomputes from the
+    checkpoint instead of the whole lineage.
+    """
+    from hardwood.session import shared_root
+
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table_refresh(df: DataFrame, target: str) -> None:
     """Rebuild a Parquet table in full."""
     df.write.mode("overwrite").parquet(target)

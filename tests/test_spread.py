@@ -1,0 +1,52 @@
+"""The spread possession flags equal the per-game window flags, hot games included."""
+
+from pyspark.sql import functions as F
+
+from hardwood import schemas
+from hardwood.operators.possessions import possession_flags
+from hardwood.operators.sequence import global_positions
+from hardwood.operators.staging import stage_plays
+from hardwood.plans import frames
+from test_fixtures import PLAYS, landed_fixture
+
+COLUMNS = schemas.INT_POSSESSIONS_COLUMNS + ["is_oreb", "staged_team_id"]
+
+
+def _both(stg):
+    a = sorted(tuple(r) for r in possession_flags(stg).select(*COLUMNS).collect())
+    b = sorted(tuple(r) for r in possession_flags(stg, spread_games=True).select(*COLUMNS).collect())
+    return a, b
+
+
+def test_fixture_game(spark):
+    a, b = _both(stage_plays(landed_fixture(spark)))
+    assert a == b and len(a) == len(PLAYS)
+
+
+def test_odd_tables(spark, data_root):
+    a, b = _both(frames.staged_plays(spark, f"{data_root}/odd"))
+    assert a == b
+
+
+def test_hot_game_spread_over_tasks(spark):
+    # A made-up feed where one game holds most rows: the fixture game repeated
+    # with shifted action numbers, next to a few ordinary games.
+    rows = []
+    for rep in range(300):
+        rows += [(r[0] + 100 * rep, r[1] + 100 * rep) + r[2:] for r in PLAYS]
+    hot = landed_fixture(spark, rows, game="0022400099")
+    small = [landed_fixture(spark, game=f"00224000{i:02d}") for i in range(3)]
+    landed = hot
+    for s in small:
+        landed = landed.unionByName(s)
+    stg = stage_plays(landed)
+    a, b = _both(stg)
+    assert a == b and len(a) == len(PLAYS) * 303
+    # Small test data would otherwise be coalesced into one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        positioned = global_positions(stg, ["game_id", "action_number", "action_id"])
+        per_task = positioned.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(per_task) > 1 and max(r["count"] for r in per_task) < 0.5 * len(a)
