@@ -8,6 +8,7 @@ operators.  Analytics jobs start from them so they need no prior writes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hardwood.operators.ingest import kept_games, landed_gamelog_rows, plays_for_worklist
 from hardwood.operators.possessions import possession_flags
@@ -39,6 +40,28 @@ def staged_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_plays(landed_plays(spark, data_dir))
 
 
+# A game has a few hundred events; a game id holding more rows than this
+# comes from a broken feed and is spread over tasks instead of windowed.
+HOT_GAME_ROWS = 1_000_000
+
+
+def largest_game_rows(plays: DataFrame) -> int:
+    """Rows of the largest game id in the raw feed (one light aggregate, one scalar)."""
+    top = plays.groupBy("gameid").count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def spread_games_needed(spark: SparkSession, data_dir: str) -> bool:
+    """Whether some game id is large enough to need the spread possession plan."""
+    return largest_game_rows(play_feed(spark, data_dir).select("gameid")) > HOT_GAME_ROWS
+
+
 def flagged_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged plays with possession flags and the backfilled team."""
-    return possession_flags(staged_plays(spark, data_dir))
+    """Staged plays with possession flags and the backfilled team.
+
+    Games are windowed one per task unless a measured game exceeds
+    ``HOT_GAME_ROWS``; then neighbours are gathered by global position.
+    """
+    return possession_flags(
+        staged_plays(spark, data_dir), spread_games=spread_games_needed(spark, data_dir)
+    )

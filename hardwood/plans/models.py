@@ -108,8 +108,12 @@ def _int_possessions_schema():
 
 
 def int_possessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Possession flags of every staged play (one exchange on game_id)."""
-    return int_possessions(frames.staged_plays(spark, data_dir))
+    """Possession flags of every staged play.
+
+    One exchange on game_id for the windows, unless a measured hot game id
+    calls for the spread plan (see ``frames.flagged_plays``).
+    """
+    return frames.flagged_plays(spark, data_dir).select(*schemas.INT_POSSESSIONS_COLUMNS)
 
 
 def fct_season_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
