@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.ml.functions import vector_to_array
 
 from hardwood.functions.plays import REGULATION_SECONDS, elapsed_seconds, score_value
+from hardwood.sinks.tables import cut_lineage
 
 MARGIN_CLIP = 20
 # One game in HOLDOUT_BUCKETS is held out of training (by hashed game id).
@@ -83,32 +84,21 @@ def game_states(flags: DataFrame) -> DataFrame:
     )
 
 
-def final_play_scores(flags: DataFrame) -> DataFrame:
-    """Final score of each game from its own play-by-play (last scored row)."""
-    scored = flags.where(
-        (F.col("score_home") != "") & (F.col("score_away") != "")
-    ).select(
-        "game_id",
-        F.struct(
-            "action_number",
-            "action_id",
-            score_value("score_home").alias("home"),
-            score_value("score_away").alias("away"),
-        ).alias("row"),
-    )
-    return scored.groupBy("game_id").agg(F.max("row").alias("final")).select(
-        "game_id", F.col("final.home").alias("final_home"), F.col("final.away").alias("final_away")
+def final_margins(states: DataFrame) -> DataFrame:
+    """Final play-by-play margin of each game: the carried margin on its last row."""
+    return states.groupBy("game_id").agg(
+        F.max_by("margin", F.struct("action_number", "action_id")).alias("final_margin")
     )
 
 
-def labelled_states(states: DataFrame, finals: DataFrame) -> DataFrame:
+def labelled_states(states: DataFrame) -> DataFrame:
     """Game states of decided games with the label (home won) and the split.
 
-    The outcome is the game's final play-by-play score, so the label and
+    The outcome is the game's final play-by-play margin, so the label and
     the in-game margins describe the same scoring; tied finals are left out.
     """
-    outcome = finals.where(F.col("final_home") != F.col("final_away")).select(
-        "game_id", (F.col("final_home") > F.col("final_away")).cast("double").alias("home_won")
+    outcome = final_margins(states).where(F.col("final_margin") != 0).select(
+        "game_id", (F.col("final_margin") > 0).cast("double").alias("home_won")
     )
     bucket = F.pmod(F.xxhash64("game_id"), F.lit(HOLDOUT_BUCKETS))
     return states.join(outcome, "game_id", "inner").withColumn(
@@ -136,7 +126,12 @@ def score_win_probability(states: DataFrame, assembler, model) -> DataFrame:
 
 
 def win_probability_model(flags: DataFrame) -> DataFrame:
-    """Train on decided games (minus the held-out slice) and score every play."""
-    states = game_states(flags)
-    assembler, model = fit_win_probability(labelled_states(states, final_play_scores(flags)))
+    """Train on decided games (minus the held-out slice) and score every play.
+
+    The feature table is materialised once in the shared checkpoint folder:
+    training reads it repeatedly and scoring reads it again, and the cut
+    lineage keeps a lost executor from recomputing the play pipeline.
+    """
+    states = cut_lineage(game_states(flags))
+    assembler, model = fit_win_probability(labelled_states(states))
     return score_win_probability(states, assembler, model)

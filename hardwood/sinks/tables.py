@@ -19,14 +19,18 @@ def _clustered(
 
     Without ``spread_by`` rows are hashed on the folder columns: one task per
     folder, hence one file per folder (right for folders of bounded size,
-    such as one game or one date of box scores).  With ``spread_by`` rows are
+    such as one game or one date of box scores).  The number of write tasks
+    is pinned to ``spark.sql.shuffle.partitions`` so that adaptive execution
+    does not merge many small folders into one task that writes them one
+    after another.  With ``spread_by`` rows are
     range-partitioned on the folder columns plus those columns: range bounds
     come from a sample, so a large folder is split over several tasks (a few
     files) and no task receives more than its share.
     """
     if spread_by:
         return df.repartitionByRange(*[F.col(c) for c in [*partition_cols, *spread_by]])
-    return df.repartition(*[F.col(c) for c in partition_cols])
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *[F.col(c) for c in partition_cols])
 
 
 def partition_overwrite(

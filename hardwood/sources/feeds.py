@@ -57,13 +57,14 @@ def game_feed_scan(
 def latest_fetch(feed: DataFrame, keys: list[str]) -> DataFrame:
     """Keep, per key, only the row of the latest ``fetched_at``.
 
-    Rows that share the key and the fetch time are copies (equal in every
-    column), so they are removed first with ``distinct``: a hash aggregate
-    whose partial step collapses copies on each map task, so even a group of
-    copies holding a large share of all rows never reaches a single task.
-    The window that follows then sees one row per distinct fetch of a key.
+    Rows that share the key and the fetch time are copies, so they are
+    removed first with ``dropDuplicates`` on those columns: an aggregate whose
+    partial step collapses copies on each map task, so even a group of copies
+    holding a large share of all rows never reaches a single task.  Columns
+    that later steps do not use are pruned through it down to the scan.  The
+    window that follows then sees one row per distinct fetch of a key.
     """
-    distinct_fetches = feed.distinct()
+    distinct_fetches = feed.dropDuplicates([*keys, "fetched_at"])
     w = Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc())
     return (
         distinct_fetches.withColumn("_fetch_rank", F.row_number().over(w))
@@ -94,10 +95,12 @@ def current_plays(plays: DataFrame, games: DataFrame | None = None) -> DataFrame
     them when their runtime size allows, so the plays are filtered where they
     are read, and falls back to a sort-merge join (with skew splitting)
     otherwise.  Exact repeats (rows equal in game, action id and fetch time
-    are copies, equal in every column) are then dropped by a hash aggregate
-    whose partial step collapses copies before the shuffle.
+    are copies) are then dropped by an aggregate whose partial step collapses
+    copies before the shuffle; unused columns are pruned through it.
     """
     latest = latest_play_fetches(plays)
     if games is not None:
         latest = latest.join(games, "gameid", "inner")
-    return plays.join(latest, ["gameid", "fetched_at"], "inner").distinct()
+    return plays.join(latest, ["gameid", "fetched_at"], "inner").dropDuplicates(
+        ["gameid", "actionid", "fetched_at"]
+    )

@@ -125,9 +125,8 @@ def test_pagerank_solves_its_equation(spark, data_root):
 
 def test_win_probability_beats_base_rate_on_held_out_games(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
-    flags = frames.flagged_plays(spark, data_dir)
-    states = winprob.game_states(flags)
-    labelled = winprob.labelled_states(states, winprob.final_play_scores(flags)).cache()
+    states = winprob.game_states(frames.flagged_plays(spark, data_dir))
+    labelled = winprob.labelled_states(states).cache()
     assembler, model = winprob.fit_win_probability(labelled)
     held = winprob.score_win_probability(labelled.where("held_out = 1"), assembler, model).select(
         "home_won", "home_win_probability"
