@@ -210,7 +210,7 @@ def team_rest_days(stg_gamelogs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the raw views) for the game analytics.
+# Expected results as independent DuckDB SQL (over the raw views) for the game analytics.
 
 GAME_RESULTS_CTES = STAGED_GAMELOGS_CTES + """,
 game_results AS (

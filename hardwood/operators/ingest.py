@@ -247,7 +247,7 @@ def weekly_kept_games(current_rows: DataFrame, week_starts: DataFrame) -> DataFr
     ).distinct()
 
 
-# Reference SQL (DuckDB, over views game_feed and play_feed) for the landing
+# Expected results as independent DuckDB SQL (over views game_feed and play_feed) for the landing
 # steps.  Each constant is a list of CTEs that later queries extend.
 
 CURRENT_GAMES_CTE = """current_games AS (

@@ -85,7 +85,7 @@ def payment_pivot(transactions: DataFrame, methods: list[str] | None = None) ->
     )
 
 
-# Reference SQL (DuckDB, over the view transactions).
+# Expected results as independent DuckDB SQL (over the view transactions).
 
 DISTINCT_PAYMENT_METHODS_SQL = """
 SELECT DISTINCT payment_method FROM transactions ORDER BY payment_method NULLS LAST"""

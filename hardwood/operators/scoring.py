@@ -294,7 +294,7 @@ def margin_timeline(stg_plays: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the raw views) for the scoring analytics.
+# Expected results as independent DuckDB SQL (over the raw views) for the scoring analytics.
 
 SCORED_PLAYS_CTES = STAGED_PLAYS_CTES + """,
 pointed AS (

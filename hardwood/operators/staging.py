@@ -94,7 +94,7 @@ def stage_plays(landed: DataFrame, mark=None) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over views game_feed and play_feed) for staging.
+# Expected results as independent DuckDB SQL (over views game_feed and play_feed) for staging.
 
 STG_GAMELOGS_CTE = """stg_gamelogs AS (
     SELECT team_id, season_id AS orig_season_id, game_id, team_abbreviation, team_name,

@@ -63,7 +63,7 @@ def season_overview_lookup(overview: DataFrame, season_id: str, season_type: str
     ).orderBy(F.col("rnk").asc_nulls_last())
 
 
-# Reference SQL (DuckDB, over the raw views) for the standings.
+# Expected results as independent DuckDB SQL (over the raw views) for the standings.
 
 SEASON_OVERVIEW_CTES = STAGED_GAMELOGS_CTES + """,
 win_loss AS (

@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, data_dir)``, where ``data_dir`` holds the raw
 ``game_feed``, ``play_feed`` and ``transactions`` tables, and returns a
-DataFrame.  Jobs whose contract is a stored table write it under a fresh
+DataFrame.  Jobs whose result is a stored table write it under a fresh
 folder of the shared checkpoint root and return the table as read back.
 """
 
