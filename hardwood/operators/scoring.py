@@ -18,6 +18,7 @@ from hardwood.functions.plays import (
     play_points,
     score_value,
 )
+from hardwood.operators.ordered import last_before, lag, ordered_scan, sum_upto
 from hardwood.operators.staging import STAGED_PLAYS_CTES
 
 ORDER_KEYS = ["action_number", "action_id"]
@@ -151,45 +152,45 @@ def scored_rows(stg_plays: DataFrame) -> DataFrame:
     )
 
 
-def _game_order() -> Window:
-    return Window.partitionBy("game_id").orderBy(*ORDER_KEYS)
-
-
-def scoring_runs(stg_plays: DataFrame) -> DataFrame:
+def scoring_runs(stg_plays: DataFrame, spread: bool = False) -> DataFrame:
     """Longest run of points by one side while the other did not score, per game.
 
     Changes between consecutive scored rows (the first against 0-0) are
     labelled home, away or both; rows changing neither are skipped.  Runs are
     islands of equal labels, and a change raising both scores is a run of its
-    own that never counts.  Ties go to the earliest run.
+    own that never counts.  Ties go to the earliest run.  ``spread`` selects
+    the plan that never holds a whole game in one task.
     """
-    ordered = _game_order()
     rows = scored_rows(stg_plays)
-    deltas = rows.select(
+    prev = ordered_scan(
+        rows, "game_id", ORDER_KEYS, [lag("_ph", F.col("home")), lag("_pa", F.col("away"))], spread
+    )
+    deltas = prev.select(
         "game_id",
         *ORDER_KEYS,
-        (F.col("home") - F.coalesce(F.lag("home").over(ordered), F.lit(0))).alias("dh"),
-        (F.col("away") - F.coalesce(F.lag("away").over(ordered), F.lit(0))).alias("da"),
+        (F.col("home") - F.coalesce(F.col("_ph"), F.lit(0))).alias("dh"),
+        (F.col("away") - F.coalesce(F.col("_pa"), F.lit(0))).alias("da"),
     )
-    labelled = deltas.withColumn(
+    changes = deltas.withColumn(
         "side",
         F.when((F.col("dh") > 0) & (F.col("da") > 0), F.lit("both"))
         .when(F.col("dh") > 0, F.lit("home"))
         .when(F.col("da") > 0, F.lit("away")),
+    ).where(F.col("side").isNotNull())
+    with_prev = ordered_scan(
+        changes, "game_id", ORDER_KEYS, [lag("_prev_side", F.col("side"))], spread
     )
-    changes = labelled.where(F.col("side").isNotNull())
-    starts = changes.withColumn(
+    starts = with_prev.withColumn(
         "_new",
         F.when(
-            (F.col("side") == "both")
-            | ~F.col("side").eqNullSafe(F.lag("side").over(ordered)),
-            1,
+            (F.col("side") == "both") | ~F.col("side").eqNullSafe(F.col("_prev_side")), 1
         ).otherwise(0),
-    ).withColumn(
-        "run_id", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    labelled = ordered_scan(
+        starts, "game_id", ORDER_KEYS, [sum_upto("run_id", F.col("_new"))], spread
     )
     runs = (
-        starts.where(F.col("side") != "both")
+        labelled.where(F.col("side") != "both")
         .groupBy("game_id", "run_id")
         .agg(
             F.max("side").alias("side"),
@@ -207,20 +208,17 @@ def scoring_runs(stg_plays: DataFrame) -> DataFrame:
     )
 
 
-def lead_changes(stg_plays: DataFrame) -> DataFrame:
+def lead_changes(stg_plays: DataFrame, spread: bool = False) -> DataFrame:
     """Lead changes and ties per game from the running score."""
-    ordered = _game_order()
     rows = scored_rows(stg_plays).withColumn("margin", F.col("home") - F.col("away"))
     sign = F.signum("margin")
-    flagged = rows.select(
+    flagged = ordered_scan(
+        rows,
         "game_id",
-        "margin",
-        sign.alias("sign"),
-        F.last(F.when(sign != 0, sign), ignorenulls=True)
-        .over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("prev_sign"),
-        F.lag("margin").over(ordered).alias("prev_margin"),
-    )
+        ORDER_KEYS,
+        [lag("prev_margin", F.col("margin")), last_before("prev_sign", F.when(sign != 0, sign))],
+        spread,
+    ).withColumn("sign", sign)
     return flagged.groupBy("game_id").agg(
         F.sum(
             F.when(

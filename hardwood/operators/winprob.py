@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hardwood.functions.plays import REGULATION_SECONDS, elapsed_seconds, score_value
+from hardwood.operators.ordered import last_upto, ordered_scan
 from hardwood.sinks.tables import cut_lineage
 
 MARGIN_CLIP = 20
@@ -44,27 +45,40 @@ def empirical_win_probability(margin_timeline: DataFrame, game_results: DataFram
     return agg.withColumn("home_win_share", F.col("home_wins") / F.col("games"))
 
 
-def game_states(flags: DataFrame) -> DataFrame:
+def game_states(flags: DataFrame, spread: bool = False) -> DataFrame:
     """Per play: elapsed seconds, carried-forward margin and home possession.
 
     ``flags`` are possession-flagged staged plays (backfilled ``team_id`` and
     ``home_team_id``).  NULL clocks take the last known elapsed time.
+    ``spread`` selects the plan that never holds a whole game in one task.
     """
-    ordered = Window.partitionBy("game_id").orderBy("action_number", "action_id")
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
     elapsed = elapsed_seconds("quarter", "minutes_left", "seconds_left", "miliseconds_left")
-    states = flags.select(
+    base = flags.select(
         "game_id",
         "action_number",
         "action_id",
         "season_id",
         "home_team_id",
         "away_team_id",
-        F.last(elapsed, ignorenulls=True).over(so_far).alias("elapsed"),
-        F.last(score_value("score_home"), ignorenulls=True).over(so_far).alias("_home"),
-        F.last(score_value("score_away"), ignorenulls=True).over(so_far).alias("_away"),
+        "quarter",
+        "minutes_left",
+        "seconds_left",
+        "miliseconds_left",
+        "score_home",
+        "score_away",
         F.when(F.col("team_id") == F.col("home_team_id"), 1.0).otherwise(0.0).alias("home_possession"),
     )
+    states = ordered_scan(
+        base,
+        "game_id",
+        ["action_number", "action_id"],
+        [
+            last_upto("elapsed", elapsed),
+            last_upto("_home", score_value("score_home")),
+            last_upto("_away", score_value("score_away")),
+        ],
+        spread,
+    )
     elapsed_now = F.coalesce(F.col("elapsed"), F.lit(0.0))
     minutes_left = F.greatest(F.lit(REGULATION_SECONDS) - elapsed_now, F.lit(0.0)) / 60.0
     margin = (F.coalesce(F.col("_home"), F.lit(0)) - F.coalesce(F.col("_away"), F.lit(0))).cast("double")
@@ -125,13 +139,13 @@ def score_win_probability(states: DataFrame, assembler, model) -> DataFrame:
     ).drop("time_frac", "margin_x_time", "margin_per_root_left")
 
 
-def win_probability_model(flags: DataFrame) -> DataFrame:
+def win_probability_model(flags: DataFrame, spread: bool = False) -> DataFrame:
     """Train on decided games (minus the held-out slice) and score every play.
 
     The feature table is materialised once in the shared checkpoint folder:
     training reads it repeatedly and scoring reads it again, and the cut
     lineage keeps a lost executor from recomputing the play pipeline.
     """
-    states = cut_lineage(game_states(flags))
+    states = cut_lineage(game_states(flags, spread))
     assembler, model = fit_win_probability(labelled_states(states))
     return score_win_probability(states, assembler, model)

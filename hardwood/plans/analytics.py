@@ -101,7 +101,9 @@ def play_feed_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def play_sequence_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    flagged = quality.play_sequence_check(frames.staged_plays(spark, data_dir))
+    flagged = quality.play_sequence_check(
+        frames.staged_plays(spark, data_dir), frames.spread_games_needed(spark, data_dir)
+    )
     return _quarantine(spark, flagged, "play_sequence")
 
 
@@ -124,7 +126,9 @@ def game_home_away_teams_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def possession_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return possessions.possession_table(frames.flagged_plays(spark, data_dir))
+    return possessions.possession_table(
+        frames.flagged_plays(spark, data_dir), frames.spread_games_needed(spark, data_dir)
+    )
 
 
 def team_game_possessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,11 +174,15 @@ def player_game_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.scoring_runs(frames.staged_plays(spark, data_dir))
+    return scoring.scoring_runs(
+        frames.staged_plays(spark, data_dir), frames.spread_games_needed(spark, data_dir)
+    )
 
 
 def lead_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.lead_changes(frames.staged_plays(spark, data_dir))
+    return scoring.lead_changes(
+        frames.staged_plays(spark, data_dir), frames.spread_games_needed(spark, data_dir)
+    )
 
 
 def largest_leads_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +228,9 @@ def empirical_win_probability_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def win_probability_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return winprob.win_probability_model(frames.flagged_plays(spark, data_dir))
+    return winprob.win_probability_model(
+        frames.flagged_plays(spark, data_dir), frames.spread_games_needed(spark, data_dir)
+    )
 
 
 # Payments.

@@ -50,3 +50,73 @@ def test_hot_game_spread_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(per_task) > 1 and max(r["count"] for r in per_task) < 0.5 * len(a)
+
+
+def _hot_staged(spark):
+    # Made-up feed: one game id holding most rows (the fixture game repeated
+    # with shifted numbers and growing scores) next to ordinary games.
+    rows = []
+    for rep in range(200):
+        for r in PLAYS:
+            sh = str(int(r[8]) + 6 * rep) if r[8] not in ("", "0") else r[8]
+            sa = str(int(r[9]) + 3 * rep) if r[9] not in ("", "0") else r[9]
+            rows.append((r[0] + 100 * rep, r[1] + 100 * rep) + r[2:8] + (sh, sa) + r[10:])
+    landed = landed_fixture(spark, rows, game="0022400099")
+    for i in range(3):
+        landed = landed.unionByName(landed_fixture(spark, game=f"00224000{i:02d}"))
+    return stage_plays(landed)
+
+
+def _same(a_df, b_df):
+    a = sorted(tuple(r) for r in a_df.collect())
+    b = sorted(tuple(r) for r in b_df.collect())
+    assert a == b and a
+
+
+def _flow_cases():
+    from hardwood.operators import possessions, quality, scoring, winprob
+
+    return [
+        ("lead_changes", lambda stg, s: scoring.lead_changes(stg, s)),
+        ("scoring_runs", lambda stg, s: scoring.scoring_runs(stg, s)),
+        ("play_sequence_check", lambda stg, s: quality.play_sequence_check(stg, s)),
+        ("possession_table", lambda stg, s: possessions.possession_table(possession_flags(stg), s)),
+        ("game_states", lambda stg, s: winprob.game_states(possession_flags(stg), s)),
+    ]
+
+
+def test_flow_analytics_spread_equals_windows_on_odd_tables(spark, data_root):
+    stg = frames.staged_plays(spark, f"{data_root}/odd")
+    for name, fn in _flow_cases():
+        _same(fn(stg, False), fn(stg, True))
+
+
+def test_flow_analytics_spread_equals_windows_on_hot_game(spark):
+    from hardwood.operators import ordered
+
+    stg = _hot_staged(spark)
+    small_blocks = ordered.BLOCK_ROWS
+    ordered.BLOCK_ROWS = 500
+    try:
+        for name, fn in _flow_cases():
+            _same(fn(stg, False), fn(stg, True))
+    finally:
+        ordered.BLOCK_ROWS = small_blocks
+
+
+def test_block_carry_matches_windows(spark):
+    from hardwood.operators.ordered import last_before, last_upto, lag, ordered_scan, sum_before, sum_upto
+
+    stg = _hot_staged(spark)
+    scans = [
+        lag("p", F.col("action_type")),
+        last_before("lb", F.when(F.col("score_home") != "", F.col("score_home"))),
+        last_upto("lu", F.when(F.col("score_away") != "", F.col("score_away"))),
+        sum_before("sb", F.col("shot_value")),
+        sum_upto("su", F.col("quarter")),
+    ]
+    keys = ["game_id", "action_number", "action_id"]
+    cols = [*keys, "p", "lb", "lu", "sb", "su"]
+    a = ordered_scan(stg, "game_id", keys[1:], scans).select(*cols)
+    b = ordered_scan(stg, "game_id", keys[1:], scans, spread=True, block_rows=97).select(*cols)
+    _same(a, b)
