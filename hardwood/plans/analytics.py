@@ -126,9 +126,8 @@ def game_home_away_teams_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def possession_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return possessions.possession_table(
-        frames.flagged_plays(spark, data_dir), frames.spread_games_needed(spark, data_dir)
-    )
+    spread = frames.spread_games_needed(spark, data_dir)
+    return possessions.possession_table(frames.flagged_plays(spark, data_dir, spread), spread)
 
 
 def team_game_possessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,9 +227,8 @@ def empirical_win_probability_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def win_probability_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return winprob.win_probability_model(
-        frames.flagged_plays(spark, data_dir), frames.spread_games_needed(spark, data_dir)
-    )
+    spread = frames.spread_games_needed(spark, data_dir)
+    return winprob.win_probability_model(frames.flagged_plays(spark, data_dir, spread), spread)
 
 
 # Payments.

@@ -56,12 +56,13 @@ def spread_games_needed(spark: SparkSession, data_dir: str) -> bool:
     return largest_game_rows(play_feed(spark, data_dir).select("gameid")) > HOT_GAME_ROWS
 
 
-def flagged_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_plays(spark: SparkSession, data_dir: str, spread: bool | None = None) -> DataFrame:
     """Staged plays with possession flags and the backfilled team.
 
     Games are windowed one per task unless a measured game exceeds
-    ``HOT_GAME_ROWS``; then neighbours are gathered by global position.
+    ``HOT_GAME_ROWS`` (or ``spread`` is given as True); then neighbours are
+    gathered by global position.
     """
-    return possession_flags(
-        staged_plays(spark, data_dir), spread_games=spread_games_needed(spark, data_dir)
-    )
+    if spread is None:
+        spread = spread_games_needed(spark, data_dir)
+    return possession_flags(staged_plays(spark, data_dir), spread_games=spread)
