@@ -90,8 +90,13 @@ def games_without_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_id_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed season ids with an unknown game-kind digit (every row, all leagues)."""
-    return quality.season_id_check(game_feed(spark, data_dir))
+    """Feed season ids with an unknown game-kind digit (every row, all leagues).
+
+    The number of violations is logged as a warning; nothing stops the load.
+    """
+    violations = quality.season_id_check(game_feed(spark, data_dir))
+    quality.warn_on_violations(violations, "season_id_check")
+    return violations
 
 
 def play_feed_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +113,17 @@ def play_sequence_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.score_reconciliation(
-        frames.staged_gamelogs(spark, data_dir), frames.staged_plays(spark, data_dir)
+    """Box-score against play-by-play points; games with a difference are stored for review."""
+    compared = _quarantine(
+        spark,
+        quality.score_reconciliation(
+            frames.staged_gamelogs(spark, data_dir), frames.staged_plays(spark, data_dir)
+        ),
+        "score_reconciliation",
     )
+    review = f"{fresh_workspace(spark, 'score_review')}/review/score_differences"
+    compared.where("diff != 0").write.mode("overwrite").parquet(review)
+    return compared
 
 
 # Work lists.

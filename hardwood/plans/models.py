@@ -83,12 +83,8 @@ def stg_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_int_possessions(stg_plays: DataFrame, target: str) -> None:
-    """Append possession flags of games not yet stored, whole games at a time."""
-    spark = stg_plays.sparkSession
-    flags = int_possessions(stg_plays)
-    incremental_append(
-        spark, flags, target, SEASON_PARTITIONS, "game_id", _int_possessions_schema(), ["game_id"]
-    )
+    """Flag staged plays and append the games not yet stored."""
+    store_possession_flags(int_possessions(stg_plays), target)
 
 
 def _int_possessions_schema():
@@ -107,18 +103,50 @@ def _int_possessions_schema():
     return T.StructType(fields)
 
 
+def store_possession_flags(flags: DataFrame, target: str) -> None:
+    """Append the possession flags of games not yet stored, whole games at a time."""
+    incremental_append(
+        flags.sparkSession,
+        flags.select(*schemas.INT_POSSESSIONS_COLUMNS),
+        target,
+        SEASON_PARTITIONS,
+        "game_id",
+        _int_possessions_schema(),
+        ["game_id"],
+    )
+
+
+def read_int_possessions(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(_int_possessions_schema()).parquet(target).select(
+        *schemas.INT_POSSESSIONS_COLUMNS
+    )
+
+
 def int_possessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Possession flags of every staged play.
+    """Possession flags of every staged play, stored by season and type.
 
     One exchange on game_id for the windows, unless a measured hot game id
-    calls for the spread plan (see ``frames.flagged_plays``).
+    calls for the spread plan (see ``frames.flagged_plays``).  Games already
+    stored are skipped, so a rerun appends nothing.
     """
-    return frames.flagged_plays(spark, data_dir).select(*schemas.INT_POSSESSIONS_COLUMNS)
+    target = f"{fresh_workspace(spark, 'int_possessions')}/silver/int_possessions"
+    store_possession_flags(frames.flagged_plays(spark, data_dir), target)
+    return read_int_possessions(spark, target)
+
+
+STANDINGS_SCHEMA = (
+    "rnk int, team_name string, team_abbreviation string, season_id string, "
+    "season_type string, wl_record string"
+)
 
 
 def fct_season_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Season standings from the staged gamelogs, rebuilt in full."""
-    return season_overview(frames.staged_gamelogs(spark, data_dir))
+    """Season standings from the staged gamelogs; the stored table is rebuilt in full."""
+    target = f"{fresh_workspace(spark, 'fct_season_overview')}/gold/fct_season_overview"
+    refresh_season_overview(frames.staged_gamelogs(spark, data_dir), target)
+    return spark.read.schema(STANDINGS_SCHEMA).parquet(target).orderBy(
+        "season_id", "rnk", "season_type"
+    )
 
 
 def refresh_season_overview(stg_gamelogs: DataFrame, target: str) -> None:

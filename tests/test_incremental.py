@@ -180,3 +180,14 @@ def test_live_scores_against_pandas(spark, data_root):
         for r in streams.live_game_scores_job(spark, data_dir).collect()
     }
     assert got == expected
+
+
+def test_possession_store_rerun_adds_nothing(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    target = f"{_scratch()}/int_possessions"
+    flags = frames.flagged_plays(spark, data_dir)
+    models.store_possession_flags(flags, target)
+    first = _rows(models.read_int_possessions(spark, target))
+    models.store_possession_flags(flags, target)
+    assert _rows(models.read_int_possessions(spark, target)) == first
+    assert len(first) == frames.staged_plays(spark, data_dir).count()
