@@ -100,8 +100,10 @@ def season_id_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def play_feed_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine raw play rows that fail a format check."""
-    flagged = quality.play_feed_validation(play_feed(spark, data_dir))
+    """Quarantine raw play rows that fail a format check; pass the others on unchanged."""
+    onward, flagged = quality.validate_play_feed(play_feed(spark, data_dir))
+    checked = f"{fresh_workspace(spark, 'play_feed_checked')}/bronze/play_feed"
+    onward.write.mode("overwrite").parquet(checked)
     return _quarantine(spark, flagged, "play_feed_validation")
 
 

@@ -196,3 +196,18 @@ def test_action_type_repair(spark, typ, desc, expected):
 def test_season_id_check(spark):
     df = spark.createDataFrame([("22024",), ("62024",), (None,), ("72024",), ("02024",), ("",)], "season_id string")
     assert sorted(r[0] for r in season_id_check(df).collect()) == ["", "02024", "72024"]
+
+
+def test_play_validation_split_is_complete(spark, data_root):
+    from hardwood.operators.quality import validate_play_feed
+    from hardwood.sources.feeds import play_feed
+
+    plays = play_feed(spark, f"{data_root}/odd")
+    onward, quarantine = validate_play_feed(plays)
+    flagged = quarantine.select("gameid", "actionid", "fetched_at").distinct().count()
+    assert onward.count() + plays.join(
+        quarantine.select("gameid", "actionid", "fetched_at").distinct(),
+        ["gameid", "actionid", "fetched_at"],
+        "left_semi",
+    ).count() == plays.count()
+    assert flagged > 0
