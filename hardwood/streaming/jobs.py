@@ -14,6 +14,7 @@ patterns:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,15 +60,21 @@ def ingest_landed_plays(
     )
 
     def stage_batch(batch: DataFrame, batch_id: int) -> None:
-        incremental_append(
-            spark,
-            stage_plays(batch),
-            target,
-            SEASON_PARTITIONS,
-            "game_id",
-            schemas.STG_PLAYS,
-            ["game_id"],
-        )
+        # The write samples its range bounds first; keep the batch's rows
+        # instead of reading its files twice.
+        staged = stage_plays(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            incremental_append(
+                spark,
+                staged,
+                target,
+                SEASON_PARTITIONS,
+                "game_id",
+                schemas.STG_PLAYS,
+                ["game_id"],
+            )
+        finally:
+            staged.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(stage_batch), checkpoint)
 
