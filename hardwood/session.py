@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -71,6 +72,7 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_workspace(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     path = f"{shared_root(spark)}/hardwood-work/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    local = urlparse(path).path if path.startswith("file:") else path
+    if "://" not in local and ":" not in local.split("/", 1)[0]:
+        os.makedirs(local, exist_ok=True)
     return path
