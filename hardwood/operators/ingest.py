@@ -164,17 +164,6 @@ def week_worklist(current_rows: DataFrame, week_starts: DataFrame) -> DataFrame:
     )
 
 
-def mondays_covering(first_date, last_date) -> list[dt.date]:
-    """Every Monday from the Monday on or before ``first_date`` through ``last_date``."""
-    first, last = _as_date(first_date), _as_date(last_date)
-    start = first - dt.timedelta(days=first.weekday())
-    out = []
-    while start <= last:
-        out.append(start)
-        start += dt.timedelta(days=7)
-    return out
-
-
 def backfill_calendar(
     spark: SparkSession, first_run_date, last_run_date, mode: str = DAILY
 ) -> DataFrame:

@@ -54,15 +54,6 @@ def partition_overwrite(
     writer.save(target)
 
 
-def table_exists(spark: SparkSession, path: str, schema=None) -> bool:
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        reader.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def read_table_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The Parquet table at ``path``, or None when it does not exist yet."""
     try:

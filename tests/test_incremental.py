@@ -191,3 +191,19 @@ def test_possession_store_rerun_adds_nothing(spark, data_root):
     models.store_possession_flags(flags, target)
     assert _rows(models.read_int_possessions(spark, target)) == first
     assert len(first) == frames.staged_plays(spark, data_dir).count()
+
+
+def test_overlapping_weeks_load_each_game_once(spark, data_root):
+    from hardwood.operators.ingest import week_starts_frame, weekly_kept_games
+    from hardwood.sources.feeds import current_game_rows
+
+    feed = game_feed(spark, f"{data_root}/sf0.01")
+    current = current_game_rows(feed)
+    days = sorted({r[0] for r in current.select("game_date").distinct().collect()})[:20]
+    starts = week_starts_frame(spark, days)
+    kept = weekly_kept_games(current, starts)
+    assert kept.count() == kept.select("gameid").distinct().count() > 0
+    codes = {r[0] for r in kept.join(
+        current.select(F.col("game_id").alias("gameid"), F.substring("season_id", 1, 1).alias("c")),
+        "gameid").select("c").distinct().collect()}
+    assert "5" not in codes
