@@ -145,6 +145,13 @@ def possession_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return possessions.possession_table(frames.flagged_plays(spark, data_dir, spread), spread)
 
 
+def possession_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Possessions, plays and points per possession per team, season and type."""
+    spread = frames.spread_games_needed(spark, data_dir)
+    flags = frames.flagged_plays(spark, data_dir, spread)
+    return possessions.possession_summary(possessions.possession_table(flags, spread), flags)
+
+
 def team_game_possessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return possessions.team_game_possessions(frames.flagged_plays(spark, data_dir))
 
