@@ -24,10 +24,21 @@ def _with_string_columns(schema: T.StructType, names: list[str]) -> T.StructType
     return T.StructType(list(schema.fields) + extra)
 
 
-def path_partition_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    """Folder names of a bare layout as columns: the last folder is ``names[-1]``."""
+def path_partition_columns(
+    df: DataFrame, names: list[str], date_in_file_name: bool = False
+) -> DataFrame:
+    """Folder names of a bare layout as columns, innermost folder last.
+
+    Plays sit in ``season/type/date/<game>.parquet``: the three folders give
+    the three names.  Gamelogs sit in ``season/type/<date>.csv``: the two
+    folders give the first names and the file name (without extension) the
+    last one.
+    """
     parts = F.split(F.col("_metadata.file_path"), "/")
-    cols = {n: F.element_at(parts, -(len(names) - i) - 1) for i, n in enumerate(names)}
+    folders = names[:-1] if date_in_file_name else names
+    cols = {n: F.element_at(parts, -(len(folders) - i) - 1) for i, n in enumerate(folders)}
+    if date_in_file_name:
+        cols[names[-1]] = F.regexp_extract(F.element_at(parts, -1), r"^(.*?)(\.[^.]*)?$", 1)
     return df.withColumns(cols)
 
 
@@ -51,7 +62,9 @@ def gamelogs_csv_scan(
             .option("recursiveFileLookup", True)
             .csv(root)
         )
-        return path_partition_columns(df, ["partition_0", "partition_1", "partition_2"])
+        return path_partition_columns(
+            df, ["partition_0", "partition_1", "partition_2"], date_in_file_name=True
+        )
     schema = _with_string_columns(schemas.LANDED_GAMELOG, schemas.GAMELOG_PATH_COLUMNS)
     return reader.schema(schema).csv(root)
 

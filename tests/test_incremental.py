@@ -207,3 +207,45 @@ def test_overlapping_weeks_load_each_game_once(spark, data_root):
         current.select(F.col("game_id").alias("gameid"), F.substring("season_id", 1, 1).alias("c")),
         "gameid").select("c").distinct().collect()}
     assert "5" not in codes
+
+
+def test_bare_folder_layouts_give_path_columns(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from hardwood.sources.landed import plays_parquet_scan
+
+    from test_fixtures import landed_fixture
+
+    root = _scratch()
+    rows = landed_fixture(spark).drop(*schemas.PLAY_PATH_COLUMNS).toPandas()
+    folder = os.path.join(root, "plays", "2024-25", "regular_season", "2024-11-01")
+    os.makedirs(folder)
+    pq.write_table(
+        pa.Table.from_pandas(rows, schema=schemas_to_arrow(schemas.LANDED_PLAY), preserve_index=False),
+        os.path.join(folder, "0022400001.parquet"),
+    )
+    got = plays_parquet_scan(spark, os.path.join(root, "plays"), bare_layout=True)
+    parts = {tuple(r) for r in got.select(*schemas.PLAY_PATH_COLUMNS).distinct().collect()}
+    assert parts == {("2024-25", "regular_season", "2024-11-01")}
+    assert got.count() == len(rows) and got.where("gameid = '0022400001'").count() == len(rows)
+
+    csv_folder = os.path.join(root, "gamelogs", "2024-25", "post_season")
+    os.makedirs(csv_folder)
+    header = ",".join(schemas.LANDED_GAMELOG_COLUMNS)
+    values = ["42024", "7", "AAA", "A Team", "0042400001", "2025-04-20", "AAA vs. BBB", "W"]
+    values += ["240"] * 4 + ["0.5"] + ["10", "30", "0.33", "10", "12", "0.8"] + ["1"] * 8 + ["5.0"]
+    with open(os.path.join(csv_folder, "2025-04-20.csv"), "w") as f:
+        f.write(header + "\n" + ",".join(values) + "\n")
+    logs = gamelogs_csv_scan(spark, os.path.join(root, "gamelogs"), bare_layout=True).collect()
+    assert len(logs) == 1 and logs[0]["game_id"] == "0042400001"
+    assert (logs[0]["partition_0"], logs[0]["partition_1"], logs[0]["partition_2"]) == (
+        "2024-25", "post_season", "2025-04-20"
+    )
+
+
+def schemas_to_arrow(struct):
+    import pyarrow as pa
+
+    kinds = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
+    return pa.schema([(f.name, kinds[f.dataType.simpleString()]) for f in struct.fields])
