@@ -249,3 +249,15 @@ def schemas_to_arrow(struct):
 
     kinds = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
     return pa.schema([(f.name, kinds[f.dataType.simpleString()]) for f in struct.fields])
+
+
+def test_possession_store_in_two_batches_equals_full(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    staged = frames.staged_plays(spark, data_dir)
+    games = sorted(r[0] for r in staged.select("game_id").distinct().collect())
+    first_half = games[: len(games) // 2]
+    target = f"{_scratch()}/int_possessions"
+    models.store_int_possessions(staged.where(F.col("game_id").isin(first_half)), target)
+    models.store_int_possessions(staged, target)
+    full = frames.flagged_plays(spark, data_dir).select(*schemas.INT_POSSESSIONS_COLUMNS)
+    assert _rows(models.read_int_possessions(spark, target)) == _rows(full)
