@@ -27,7 +27,7 @@ from hardwood.plans import frames
 from hardwood.plans.models import store_stg_gamelogs
 from hardwood.session import fresh_workspace
 from hardwood.sinks.tables import high_water_mark
-from hardwood.sources.feeds import game_feed, league_rows, play_feed
+from hardwood.sources.feeds import current_game_rows, game_feed, league_rows, play_feed
 from hardwood.sources.landed import (
     gamelogs_csv_scan,
     plays_parquet_scan,
@@ -81,10 +81,21 @@ def daily_play_load(
 def historical_play_load(
     spark: SparkSession, feed: DataFrame, plays: DataFrame, week_starts: DataFrame, root: str
 ) -> None:
-    """Land the plays of weekly catch-up runs (play-in games excluded)."""
-    from hardwood.sources.feeds import current_game_rows
-
-    games = weekly_kept_games(current_game_rows(feed), week_starts)
+    """Land the plays of weekly catch-up runs (play-in games excluded).
+
+    The feed scan is bounded by the requested weeks (first start through the
+    last start plus six days; two scalars from the small week list), so a
+    run over a few weeks does not read the whole history.
+    """
+    bounds = week_starts.agg(
+        F.min("week_start").alias("first"), F.date_add(F.max("week_start"), 6).alias("last")
+    ).first()
+    if bounds["first"] is None:
+        return
+    in_range = feed.where(
+        F.col("game_date").between(bounds["first"].isoformat(), bounds["last"].isoformat())
+    )
+    games = weekly_kept_games(current_game_rows(in_range), week_starts)
     write_landed_plays(plays_for_worklist(plays, games), root)
 
 
