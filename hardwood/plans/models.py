@@ -9,6 +9,7 @@ folder of the shared checkpoint root and return the table as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from hardwood import schemas
 from hardwood.functions.seasons import REGULAR_SEASON
@@ -87,9 +88,7 @@ def store_int_possessions(stg_plays: DataFrame, target: str) -> None:
     store_possession_flags(int_possessions(stg_plays), target)
 
 
-def _int_possessions_schema():
-    from pyspark.sql import types as T
-
+def _int_possessions_schema() -> T.StructType:
     types = dict(schemas.STG_PLAYS_FIELDS)
     fields = []
     for name in schemas.INT_POSSESSIONS_COLUMNS:
