@@ -152,6 +152,11 @@ def possession_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return possessions.possession_summary(possessions.possession_table(flags, spread), flags)
 
 
+def pace_by_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League possessions per team per 48 minutes, per season and type."""
+    return possessions.pace_by_season(frames.flagged_plays(spark, data_dir))
+
+
 def team_game_possessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return possessions.team_game_possessions(frames.flagged_plays(spark, data_dir))
 
