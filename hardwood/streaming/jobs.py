@@ -121,7 +121,18 @@ def live_standings(
     def update(batch: DataFrame, batch_id: int) -> None:
         touched = merge_gamelog_batch(spark, batch, state).select("season_id").distinct()
         staged = read_merged_gamelogs(spark, state).join(touched, "season_id", "left_semi")
-        fresh = cut_lineage(season_overview(staged, ordered=False))
+        ranked = season_overview(staged, ordered=False)
+        # One marker row per touched season, so that a season whose rows were
+        # all deleted is still rewritten; readers skip the markers.
+        markers = touched.select(
+            F.lit(None).cast("int").alias("rnk"),
+            F.lit(None).cast("string").alias("team_name"),
+            F.lit(None).cast("string").alias("team_abbreviation"),
+            "season_id",
+            F.lit(None).cast("string").alias("season_type"),
+            F.lit(None).cast("string").alias("wl_record"),
+        )
+        fresh = cut_lineage(ranked.unionByName(markers))
         partition_overwrite(fresh, standings, STANDINGS_PARTITIONS)
 
     run_until_caught_up(stream.writeStream.foreachBatch(update), checkpoint)
@@ -131,7 +142,7 @@ def read_standings(spark: SparkSession, standings: str) -> DataFrame:
     stored = read_table_or_none(spark, standings, _standings_schema())
     if stored is None:
         return spark.createDataFrame([], _standings_schema())
-    return stored.select(*schemas.SEASON_OVERVIEW_COLUMNS).orderBy(
+    return stored.where(F.col("rnk").isNotNull()).select(*schemas.SEASON_OVERVIEW_COLUMNS).orderBy(
         F.col("season_id").asc_nulls_last(),
         F.col("rnk").asc_nulls_last(),
         F.col("season_type").asc_nulls_last(),

@@ -261,3 +261,23 @@ def test_possession_store_in_two_batches_equals_full(spark, data_root):
     models.store_int_possessions(staged, target)
     full = frames.flagged_plays(spark, data_dir).select(*schemas.INT_POSSESSIONS_COLUMNS)
     assert _rows(models.read_int_possessions(spark, target)) == _rows(full)
+
+
+def test_live_standings_drop_a_season_whose_rows_are_deleted(spark):
+    import datetime as dt
+
+    from test_fixtures import FETCH, _game_rows
+
+    # Made-up feed: a regular-season game, then a newer fetch re-coding it as
+    # preseason (kind 1), which removes it from the staged rows.
+    first = _game_rows("2", "2024-10-22", "A", "B", "0022400001")
+    later = [("12024",) + r[1:-1] + (FETCH + dt.timedelta(days=1),) for r in first]
+    work = _scratch()
+    for i, rows in enumerate([first, later]):
+        spark.createDataFrame(rows, schemas.GAME_FEED).coalesce(1).write.parquet(f"{work}/feed/part{i}")
+    standings = f"{work}/standings"
+    jobs.live_standings(
+        spark, f"{work}/feed/*", f"{work}/state", standings, f"{work}/ck", files_per_batch=1
+    )
+    assert jobs.read_standings(spark, standings).count() == 0
+    assert read_merged_gamelogs(spark, f"{work}/state").count() == 0
