@@ -78,22 +78,45 @@ def newest_versions(rows: DataFrame) -> DataFrame:
     )
 
 
+def _folder_markers(folders: DataFrame) -> DataFrame:
+    """One marker row (no key, not current) per folder, so every folder a batch
+    touches is rewritten even when none of its rows stay live."""
+    return folders.select(
+        *[
+            (F.col(c) if c in STATE_PARTITIONS else F.lit(None).cast(MERGE_STATE[c].dataType)).alias(c)
+            for c in MERGE_STATE_COLUMNS
+        ]
+    ).withColumn("is_current", F.lit(0))
+
+
 def merge_gamelog_batch(spark: SparkSession, feed_rows: DataFrame, target: str) -> DataFrame:
     """Merge one batch of raw feed rows into the staged table at ``target``.
 
-    Returns the staged versions of the batch (for callers that act on the
-    touched keys).  Re-merging a batch rewrites the same rows: no change.
+    Touched folders are the batch's own dates plus the dates where older
+    versions of the batch's keys are stored (found from the key columns
+    only), so a key whose date changed leaves its old folder.  Returns the
+    staged versions of the batch.  Re-merging a batch rewrites the same rows.
     """
     updates = staged_versions(feed_rows)
     stored = read_table_or_none(spark, target, MERGE_STATE)
     if stored is None:
+        touched = updates.select(*STATE_PARTITIONS).distinct()
         combined = updates
     else:
-        # Semi-join on the partition columns: only touched date folders are read.
-        touched = updates.select(*STATE_PARTITIONS).distinct()
-        combined = stored.join(touched, STATE_PARTITIONS, "left_semi").unionByName(updates)
-    merged = cut_lineage(newest_versions(combined))
-    partition_overwrite(merged, target, STATE_PARTITIONS)
+        live = stored.where(F.col("game_id").isNotNull())
+        keys = updates.select("game_id", "team_id").distinct()
+        moved = live.select("game_id", "team_id", *STATE_PARTITIONS).join(
+            keys, ["game_id", "team_id"], "left_semi"
+        )
+        touched = (
+            updates.select(*STATE_PARTITIONS)
+            .unionByName(moved.select(*STATE_PARTITIONS))
+            .distinct()
+        )
+        # Semi-join on the folder columns: only touched folders are read.
+        combined = live.join(touched, STATE_PARTITIONS, "left_semi").unionByName(updates)
+    merged = newest_versions(combined).unionByName(_folder_markers(touched))
+    partition_overwrite(cut_lineage(merged), target, STATE_PARTITIONS)
     return updates
 
 
@@ -102,4 +125,6 @@ def read_merged_gamelogs(spark: SparkSession, target: str) -> DataFrame:
     stored = read_table_or_none(spark, target, MERGE_STATE)
     if stored is None:
         return spark.createDataFrame([], schemas.STG_GAMELOGS)
-    return stored.where(F.col("is_current") == 1).select(*schemas.STG_GAMELOGS_COLUMNS)
+    return stored.where((F.col("is_current") == 1) & F.col("game_id").isNotNull()).select(
+        *schemas.STG_GAMELOGS_COLUMNS
+    )

@@ -281,3 +281,19 @@ def test_live_standings_drop_a_season_whose_rows_are_deleted(spark):
     )
     assert jobs.read_standings(spark, standings).count() == 0
     assert read_merged_gamelogs(spark, f"{work}/state").count() == 0
+
+
+def test_merge_moves_a_key_whose_date_changed(spark):
+    import datetime as dt
+
+    from test_fixtures import FETCH, _game_rows
+
+    # Made-up fetches: the same game landed first on one date, then corrected
+    # to the next day; the old date folder must not keep a live copy.
+    first = _game_rows("2", "2024-10-22", "A", "B", "0022400001")
+    moved = [r[:5] + ("2024-10-23",) + r[6:-1] + (FETCH + dt.timedelta(days=2),) for r in first]
+    target = f"{_scratch()}/merged"
+    merge_gamelog_batch(spark, spark.createDataFrame(first, schemas.GAME_FEED), target)
+    merge_gamelog_batch(spark, spark.createDataFrame(moved, schemas.GAME_FEED), target)
+    rows = read_merged_gamelogs(spark, target).collect()
+    assert len(rows) == 2 and {str(r["game_date"]) for r in rows} == {"2024-10-23"}
