@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hardwood.llm.components import connected_components, forest
+from hardwood.llm.idfilter import maybe_listed
 from hardwood.llm.sketches import parity_keys
 from hardwood.llm.text import as_bytes, mix, shingle_set
 from hardwood.session import fresh_workspace
@@ -78,8 +79,9 @@ def near_duplicates(
     the links that hold it together.
 
     Null and blank texts have no shingles and are linked with nothing; their
-    component is their own id.  Repeated ids are kept as rows; a null id never
-    names a component that has another.  Sets are known by 64-bit hashes.
+    component is their own id.  Repeated ids are kept as rows.  Rows with a null id
+    belong to no component, and nothing is linked through them.  Sets are known by
+    64-bit hashes.
     """
     spark = docs.sparkSession
     path = fresh_workspace(spark, "near-duplicates")
@@ -137,25 +139,9 @@ def near_duplicates(
     groups = members.where("long is null").select("class", F.col("chain").alias("group"))
     groups = groups.union(by_key)
 
-    sized = rows.where("class is not null").groupBy("class").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"))
+    sized = rows.where("class is not null and id is not null").groupBy("class").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"))
     wanted = members.select("class").join(sized, "class")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                found = [shingle_set(x.lower(), width) for x in as_bytes(batch.column("text"))]
-                yield pa.record_batch(
-                    {
-                        "class": pa.array([class_of(s) for s in found], pa.int64()),
-                        "elements": pa.array([s.tobytes() for s in found], pa.binary()),
-                    }
-                )
-
-    texts.join(wanted.select("id"), "id", "left_semi").select("text").mapInArrow(
-        sets, "class long, elements binary"
-    ).dropDuplicates(["class"]).write.parquet(f"{path}/sets")
-
     by_size = Window.partitionBy("group").orderBy("size", "class").rowsBetween(Window.unboundedPreceding, 0)
     placed = groups.join(wanted, "class").withColumn(
         "block", F.floor(F.sum(F.col("size") + BLOCK_ROW).over(by_size) / BLOCK)
@@ -169,10 +155,33 @@ def near_duplicates(
         & (F.col("other_low") * limit.numerator <= F.col("high") * limit.denominator),
     ).select("group", F.col("block").alias("one"), "other")
     sides = meets.select("group", "one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("block"))
-    blocks = (
-        placed.select("group", "block", "class")
+    places = (
+        placed.select("group", "block", "class", "id")
         .join(sides, ["group", "block"])
-        .join(spark.read.parquet(f"{path}/sets"), "class")
+        .groupBy("id", "class")
+        .agg(F.collect_list(F.struct("group", "one", "other", "block")).alias("places"))
+    )
+    places.write.parquet(f"{path}/places")
+    places = spark.read.parquet(f"{path}/places")
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 200):
+                rows = []
+                batch = whole.slice(at, 200)
+                texts = as_bytes(batch.column("text"))
+                for text, name, where in zip(texts, batch.column("class"), batch.column("places"), strict=True):
+                    elements = shingle_set(text.lower(), width)
+                    if class_of(elements) == name.as_py():  # another text may have the same id
+                        rows += [{"class": name.as_py(), "elements": elements.tobytes(), **p} for p in where.as_py()]
+                yield pa.RecordBatch.from_pylist(rows, schema=in_blocks)
+
+    in_blocks = pa.schema([(c, pa.int64()) for c in ("group", "one", "other", "block", "class")] + [("elements", pa.binary())])
+    blocks = (
+        texts.where(maybe_listed(places.select("id"), F.col("id")))
+        .join(places, "id")
+        .select("text", "class", "places")
+        .mapInArrow(sets, "`group` long, one long, other long, block long, class long, elements binary")
     )
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
@@ -190,8 +199,9 @@ def near_duplicates(
     )
     least = named.groupBy(F.col("root").alias("top")).agg(F.min("id").alias("component_id"))
     component = named.join(least, F.col("root") == F.col("top")).select(F.col("class").alias("of"), "component_id")
+    own = F.coalesce("component_id", "id")
     return rows.join(component, F.col("class") == F.col("of"), "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
+        F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), own).alias("component_id")
     )
 
 
