@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hardwood.llm.idfilter import drop_ids
 from hardwood.llm.lines import drop_shared_lines
 from hardwood.llm.mixing import mixed_texts
 from hardwood.llm.neardup import near_duplicates
@@ -20,7 +21,7 @@ from hardwood.session import fresh_workspace
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that are more likely faulty than good."""
     faulty = judge_quality(docs).where("p_good < 0.5").select("doc_id")
-    return docs.join(faulty, "doc_id", "left_anti").select(*docs.columns)
+    return drop_ids(docs, faulty, "doc_id")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
     copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return drop_ids(docs, copies, "doc_id")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
