@@ -92,7 +92,7 @@ def write_landed_gamelogs(rows: DataFrame, root: str) -> None:
         root,
         schemas.GAMELOG_PATH_COLUMNS,
         fmt="csv",
-        options={"header": "true"},
+        options={"header": "true", **schemas.CSV_TEXT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
     )
 
 

@@ -4,32 +4,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hardwood import schemas
-
-# Upper bound on pivot columns: the method list is collected to the driver.
-MAX_PIVOT_VALUES = 1000
-
-
-# The six sample payments the payment model ships with, in their stated order:
-# (user_id, transaction_id, payment_method, payment_amount).
-SAMPLE_TRANSACTIONS = [
-    ("user1", "id1", "visa", 27),
-    ("user2", "id2", "visa", 54),
-    ("user3", "id3", "paypal", 12),
-    ("user1", "id4", "paypal", 99),
-    ("user4", "id5", "mastercard", 45),
-    ("user2", "id6", "mastercard", 18),
-]
-
-
-def sample_transactions(spark: SparkSession) -> DataFrame:
-    """The sample payments as a frame, one row per literal (a union of six rows)."""
-    return spark.createDataFrame(SAMPLE_TRANSACTIONS, schemas.TRANSACTIONS)
-
-
 def distinct_payment_methods(transactions: DataFrame) -> DataFrame:
     """Distinct method values, exact text, NULL once and last."""
     return (
@@ -48,41 +25,35 @@ def payment_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
-def pivot_column_name(method: str) -> str:
-    """Column name of a method's cell: ``{method}_payment_method``, made SQL-safe."""
-    return re.sub(r"[^0-9A-Za-z_]", "_", method) + "_payment_method"
+def payment_pivot(transactions: DataFrame) -> DataFrame:
+    """Total per method, and the same sum in a map keyed by the method.
 
+    The map takes the place of one column per method: it needs no list of the
+    methods and keeps spellings that differ only in case apart.  NULL, which
+    can't be a key, has an empty map.
+    """
+    total = F.col("total_payment")
+    cell = F.when(F.col("payment_method").isNotNull(), F.create_map("payment_method", total))
+    return payment_totals(transactions).withColumn(
+        "payment_by_method", F.coalesce(cell, F.create_map().cast("map<string,bigint>"))
+    )
 
-def payment_pivot(transactions: DataFrame, methods: list[str] | None = None) -> DataFrame:
-    """Totals per method plus one conditional-sum column per method value.
 
-    The group key and the pivot key are the same column, so the cells form a
-    diagonal with NULL elsewhere.  Method values are sorted, bound as
-    literals, NULL gets no column, and their number is capped.  Only the
-    short list of distinct values goes through the driver.
+def payment_columns(transactions: DataFrame, methods: list[str]) -> DataFrame:
+    """Total per method with one column, named ``{method}_payment_method``, for each given method.
+
+    Other characters than letters, digits and underscores become underscores.  A
+    name that is taken, whatever its case, gets the method's number in the list.
     """
-    rows = transactions.distinct()
-    if methods is None:
-        values = (
-            rows.where(F.col("payment_method").isNotNull())
-            .select("payment_method")
-            .distinct()
-            .orderBy("payment_method")
-            .limit(MAX_PIVOT_VALUES + 1)
-            .collect()
-        )
-        methods = [r[0] for r in values]
-    if len(methods) > MAX_PIVOT_VALUES:
-        raise ValueError(f"more than {MAX_PIVOT_VALUES} payment methods to pivot")
-    cells = [
-        F.sum(F.when(F.col("payment_method") == F.lit(m), F.col("payment_amount")))
-        .cast("long")
-        .alias(pivot_column_name(m))
-        for m in methods
-    ]
-    return rows.groupBy("payment_method").agg(
-        F.sum("payment_amount").cast("long").alias("total_payment"), *cells
-    )
+    columns: dict[str, Column] = {}
+    taken = {"payment_method", "total_payment"}
+    for number, method in enumerate(methods, 1):
+        name = re.sub(r"[^0-9A-Za-z_]", "_", method) + "_payment_method"
+        if name.lower() in taken:
+            name = f"{name}_{number}"
+        taken.add(name.lower())
+        columns[name] = F.when(F.col("payment_method") == F.lit(method), F.col("total_payment"))
+    return payment_totals(transactions).withColumns(columns)
 
 
 # Expected results as independent DuckDB SQL (over the view transactions).

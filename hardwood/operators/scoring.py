@@ -19,6 +19,7 @@ from hardwood.functions.plays import (
     score_value,
 )
 from hardwood.operators.ordered import last_before, lag, ordered_scan, sum_upto
+from hardwood.operators.sequence import global_positions
 from hardwood.operators.staging import STAGED_PLAYS_CTES
 
 ORDER_KEYS = ["action_number", "action_id"]
@@ -152,63 +153,45 @@ def scored_rows(stg_plays: DataFrame) -> DataFrame:
     )
 
 
-def scoring_runs(stg_plays: DataFrame, spread: bool = False) -> DataFrame:
+def scoring_runs(stg_plays: DataFrame) -> DataFrame:
     """Longest run of points by one side while the other did not score, per game.
 
-    Changes between consecutive scored rows (the first against 0-0) are
-    labelled home, away or both; rows changing neither are skipped.  Runs are
-    islands of equal labels, and a change raising both scores is a run of its
-    own that never counts.  Ties go to the earliest run.  ``spread`` selects
-    the plan that never holds a whole game in one task.
+    Changes between consecutive scored rows (the first against 0-0) are labelled
+    by the side whose score rises.  A change in which both rise, or in which none
+    rises and one falls, ends a run and counts for none; rows that change neither
+    score are skipped.  Ties go to the earliest run.
     """
-    rows = scored_rows(stg_plays)
-    prev = ordered_scan(
-        rows, "game_id", ORDER_KEYS, [lag("_ph", F.col("home")), lag("_pa", F.col("away"))], spread
-    )
-    deltas = prev.select(
-        "game_id",
-        *ORDER_KEYS,
-        (F.col("home") - F.coalesce(F.col("_ph"), F.lit(0))).alias("dh"),
-        (F.col("away") - F.coalesce(F.col("_pa"), F.lit(0))).alias("da"),
-    )
-    changes = deltas.withColumn(
+    rows = global_positions(scored_rows(stg_plays), ["game_id", *ORDER_KEYS])
+    before = ordered_scan(rows, "game_id", ORDER_KEYS, [lag("_ph", F.col("home")), lag("_pa", F.col("away"))])
+    home = F.col("home") - F.coalesce(F.col("_ph"), F.lit(0))
+    away = F.col("away") - F.coalesce(F.col("_pa"), F.lit(0))
+    changes = before.withColumns({"dh": home, "da": away}).withColumn(
         "side",
-        F.when((F.col("dh") > 0) & (F.col("da") > 0), F.lit("both"))
-        .when(F.col("dh") > 0, F.lit("home"))
-        .when(F.col("da") > 0, F.lit("away")),
-    ).where(F.col("side").isNotNull())
-    with_prev = ordered_scan(
-        changes, "game_id", ORDER_KEYS, [lag("_prev_side", F.col("side"))], spread
+        F.when((F.col("dh") > 0) & (F.col("da") > 0), "none")
+        .when(F.col("dh") > 0, "home")
+        .when(F.col("da") > 0, "away")
+        .when((F.col("dh") < 0) | (F.col("da") < 0), "none"),
     )
-    starts = with_prev.withColumn(
+    starts = ordered_scan(changes, "game_id", ORDER_KEYS, [last_before("_prev_side", F.col("side"))]).withColumn(
         "_new",
-        F.when(
-            (F.col("side") == "both") | ~F.col("side").eqNullSafe(F.col("_prev_side")), 1
-        ).otherwise(0),
-    )
-    labelled = ordered_scan(
-        starts, "game_id", ORDER_KEYS, [sum_upto("run_id", F.col("_new"))], spread
-    )
-    runs = (
-        labelled.where(F.col("side") != "both")
-        .groupBy("game_id", "run_id")
-        .agg(
-            F.max("side").alias("side"),
-            F.sum(F.when(F.col("side") == "home", F.col("dh")).otherwise(F.col("da"))).alias("pts"),
-        )
+        F.when((F.col("side") == "none") | ~F.col("side").eqNullSafe(F.col("_prev_side")), 1).otherwise(0)
+        * F.col("side").isNotNull().cast("int"),
     )
-    best = runs.groupBy("game_id").agg(
-        F.max_by(F.struct("pts", "side"), F.struct(F.col("pts"), -F.col("run_id"))).alias("b")
+    labelled = ordered_scan(starts, "game_id", ORDER_KEYS, [sum_upto("run_id", F.col("_new"))])
+    scoring = F.col("side").isin("home", "away")
+    runs = labelled.groupBy("game_id", "run_id").agg(
+        F.max(F.when(scoring, F.col("side"))).alias("side"),
+        F.sum(F.when(scoring, F.when(F.col("side") == "home", F.col("dh")).otherwise(F.col("da")))).alias("pts"),
     )
-    games = rows.select("game_id").distinct()
-    return games.join(best, "game_id", "left").select(
+    earliest_best = F.when(F.col("side").isNotNull(), F.struct(F.col("pts"), -F.col("run_id")))
+    return runs.groupBy("game_id").agg(F.max_by(F.struct("pts", "side"), earliest_best).alias("b")).select(
         "game_id",
         F.coalesce(F.col("b.pts"), F.lit(0)).cast("int").alias("run_points"),
         F.col("b.side").alias("run_side"),
     )
 
 
-def lead_changes(stg_plays: DataFrame, spread: bool = False) -> DataFrame:
+def lead_changes(stg_plays: DataFrame) -> DataFrame:
     """Lead changes and ties per game from the running score."""
     rows = scored_rows(stg_plays).withColumn("margin", F.col("home") - F.col("away"))
     sign = F.signum("margin")
@@ -217,7 +200,6 @@ def lead_changes(stg_plays: DataFrame, spread: bool = False) -> DataFrame:
         "game_id",
         ORDER_KEYS,
         [lag("prev_margin", F.col("margin")), last_before("prev_sign", F.when(sign != 0, sign))],
-        spread,
     ).withColumn("sign", sign)
     return flagged.groupBy("game_id").agg(
         F.sum(
@@ -377,34 +359,6 @@ SELECT game_id,
     CAST(count(*) FILTER (WHERE margin = 0 AND prev_margin != 0) AS INTEGER) AS times_tied
 FROM carried GROUP BY game_id"""
 
-SCORING_RUNS_SQL = "WITH " + SCORED_PLAYS_CTES + """,
-deltas AS (
-    SELECT game_id, action_number, action_id,
-        home - coalesce(lag(home) OVER w, 0) AS dh, away - coalesce(lag(away) OVER w, 0) AS da
-    FROM scored WINDOW w AS (PARTITION BY game_id ORDER BY action_number, action_id)),
-changes AS (
-    SELECT *, CASE WHEN dh > 0 AND da > 0 THEN 'both' WHEN dh > 0 THEN 'home'
-                   WHEN da > 0 THEN 'away' END AS side
-    FROM deltas),
-starts AS (
-    SELECT *, CASE WHEN side = 'both' OR side IS DISTINCT FROM lag(side) OVER w THEN 1 ELSE 0 END AS new_run
-    FROM changes WHERE side IS NOT NULL
-    WINDOW w AS (PARTITION BY game_id ORDER BY action_number, action_id)),
-labelled AS (
-    SELECT *, sum(new_run) OVER (PARTITION BY game_id ORDER BY action_number, action_id
-        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
-    FROM starts),
-runs AS (
-    SELECT game_id, run_id, max(side) AS side,
-        sum(CASE WHEN side = 'home' THEN dh ELSE da END) AS pts
-    FROM labelled WHERE side != 'both' GROUP BY 1, 2),
-best AS (
-    SELECT game_id, pts, side,
-        row_number() OVER (PARTITION BY game_id ORDER BY pts DESC, run_id) AS pick
-    FROM runs)
-SELECT g.game_id, CAST(coalesce(b.pts, 0) AS INTEGER) AS run_points, b.side AS run_side
-FROM (SELECT DISTINCT game_id FROM scored) g
-LEFT JOIN best b ON g.game_id = b.game_id AND b.pick = 1"""
 
 MARGIN_TIMELINE_SQL = "WITH " + SCORED_PLAYS_CTES + """,
 timed AS (

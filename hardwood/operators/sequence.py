@@ -12,9 +12,8 @@ more than its share:
    folder and makes it dense.  The per-partition counts that turn local
    numbers into global ones form a table with one row per partition: a
    proven size bound, so it is broadcast.
-2. ``with_neighbours`` lets each row send a few columns to the positions that
-   need them (one row before, one and two rows after) and gathers them with
-   one shuffle keyed by position, which is uniform whatever the keys are.
+2. ``with_neighbours`` takes lags and leads inside blocks of positions, to
+   which the few rows just beyond their edges are copied.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ from pyspark.sql import functions as F
 from hardwood.sinks.tables import cut_lineage
 
 PARTITION_SHIFT = 33
+# Rows per block of positions: a block is one window partition.
+BLOCK_ROWS = 100_000
 
 
 def global_positions(df: DataFrame, order_keys: list[str], position: str = "_pos") -> DataFrame:
@@ -68,47 +69,16 @@ def with_neighbours(
 
     ``offsets`` maps an output struct name to a relative position, e.g.
     ``{"prev": -1, "next": 1, "next2": 2}``; a missing neighbour is NULL.
-    Each row is emitted once whole and once per offset as a small message
-    addressed to the row that needs it; everything meets in one aggregation
-    keyed by position, so there is a single, evenly spread exchange.
+    Rows meet in blocks of positions, which are equally large whatever the keys
+    are.  Only the rows at a block's edges are copied to the block next to it.
     """
+    block = F.floor(F.col(position) / BLOCK_ROWS)
+    needed = [F.floor((F.col(position) - off) / BLOCK_ROWS) for off in offsets.values()]
+    copies = df.withColumn("_own", block).withColumn("_block", F.explode(F.array_distinct(F.array(block, *needed))))
+    ordered = Window.partitionBy("_block").orderBy(position)
     payload = F.struct(*[F.col(c) for c in columns])
-    whole = F.struct(*[F.col(c) for c in df.columns])
-    payload_type = df.select(payload.alias("p")).schema["p"].dataType
-    whole_type = df.select(whole.alias("w")).schema["w"].dataType
-    rows = df.select(
-        F.col(position).alias("_key"),
-        whole.alias("_row"),
-        F.lit(None).cast("string").alias("_role"),
-        F.lit(None).cast(payload_type).alias("_value"),
-    )
-    sent = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        (F.col(position) - F.lit(off)).alias("_key"),
-                        F.lit(name).alias("_role"),
-                        payload.alias("_value"),
-                    )
-                    for name, off in offsets.items()
-                ]
-            )
-        ).alias("m")
-    ).select(
-        F.col("m._key").alias("_key"),
-        F.lit(None).cast(whole_type).alias("_row"),
-        F.col("m._role").alias("_role"),
-        F.col("m._value").alias("_value"),
-    )
-    gathered = rows.unionByName(sent).groupBy("_key").agg(
-        F.max("_row").alias("_row"),
-        *[
-            F.max(F.when(F.col("_role") == name, F.col("_value"))).alias(name)
-            for name in offsets
-        ],
-    )
-    return gathered.where(F.col("_row").isNotNull()).select("_row.*", *offsets.keys())
+    near = {name: F.lead(payload, off).over(ordered) for name, off in offsets.items()}
+    return copies.withColumns(near).where(F.col("_own") == F.col("_block")).drop("_own", "_block")
 
 
 def same_group(neighbour: str, key: str) -> Column:

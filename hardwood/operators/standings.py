@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hardwood.operators.staging import STAGED_GAMELOGS_CTES
 
 STANDINGS_KEYS = ["season_id", "season_type", "team_name", "team_abbreviation"]
 
@@ -62,24 +61,3 @@ def season_overview_lookup(overview: DataFrame, season_id: str, season_type: str
         & (F.col("season_type") == F.lit(season_type))
     ).orderBy(F.col("rnk").asc_nulls_last())
 
-
-# Expected results as independent DuckDB SQL (over the raw views) for the standings.
-
-SEASON_OVERVIEW_CTES = STAGED_GAMELOGS_CTES + """,
-win_loss AS (
-    SELECT season_id, season_type, team_name, team_abbreviation,
-        sum(CASE WHEN wl = 'W' THEN 1 ELSE 0 END) AS no_wins,
-        sum(CASE WHEN wl = 'L' THEN 1 ELSE 0 END) AS no_losses
-    FROM stg_gamelogs GROUP BY 1, 2, 3, 4),
-season_overview AS (
-    SELECT CAST(dense_rank() OVER (PARTITION BY season_id, season_type ORDER BY no_wins DESC) AS INTEGER) AS rnk,
-        team_name, team_abbreviation, season_id, season_type,
-        CAST(no_wins AS VARCHAR) || '-' || CAST(no_losses AS VARCHAR) AS wl_record
-    FROM win_loss)"""
-
-FCT_SEASON_OVERVIEW_SQL = "WITH " + SEASON_OVERVIEW_CTES + """
-SELECT * FROM season_overview ORDER BY season_id, rnk, season_type"""
-
-SEASON_OVERVIEW_LOOKUP_SQL = "WITH " + SEASON_OVERVIEW_CTES + """
-SELECT * FROM season_overview
-WHERE season_id = '2024-25' AND season_type = 'regular_season' ORDER BY rnk"""

@@ -109,7 +109,7 @@ def play_feed_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_sequence_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = quality.play_sequence_check(
-        frames.staged_plays(spark, data_dir), frames.spread_games_needed(spark, data_dir)
+        frames.staged_plays(spark, data_dir)
     )
     return _quarantine(spark, flagged, "play_sequence")
 
@@ -141,15 +141,12 @@ def game_home_away_teams_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def possession_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    spread = frames.spread_games_needed(spark, data_dir)
-    return possessions.possession_table(frames.flagged_plays(spark, data_dir, spread), spread)
+    return possessions.possession_table(frames.flagged_plays(spark, data_dir))
 
 
 def possession_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possessions, plays and points per possession per team, season and type."""
-    spread = frames.spread_games_needed(spark, data_dir)
-    flags = frames.flagged_plays(spark, data_dir, spread)
-    return possessions.possession_summary(possessions.possession_table(flags, spread), flags)
+    return possessions.possession_summary(frames.flagged_plays(spark, data_dir))
 
 
 def pace_by_season_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,13 +198,13 @@ def player_game_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.scoring_runs(
-        frames.staged_plays(spark, data_dir), frames.spread_games_needed(spark, data_dir)
+        frames.staged_plays(spark, data_dir)
     )
 
 
 def lead_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.lead_changes(
-        frames.staged_plays(spark, data_dir), frames.spread_games_needed(spark, data_dir)
+        frames.staged_plays(spark, data_dir)
     )
 
 
@@ -254,8 +251,7 @@ def empirical_win_probability_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def win_probability_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    spread = frames.spread_games_needed(spark, data_dir)
-    return winprob.win_probability_model(frames.flagged_plays(spark, data_dir, spread), spread)
+    return winprob.win_probability_model(frames.flagged_plays(spark, data_dir))
 
 
 # Payments.

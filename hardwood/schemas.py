@@ -22,11 +22,29 @@ def _struct(fields: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(name, kind, True) for name, kind in fields])
 
 
-# Box-score count columns, in feed order.
-BOX_COUNTS_1 = ["min", "pts", "fgm", "fga"]
-BOX_COUNTS_2 = ["fg3m", "fg3a"]
-BOX_COUNTS_3 = ["ftm", "fta"]
-BOX_COUNTS_4 = ["oreb", "dreb", "reb", "ast", "stl", "blk", "tov", "pf"]
+# Box-score values, in feed order.
+BOX_SCORE_FIELDS: list[tuple[str, T.DataType]] = [
+    ("min", I),
+    ("pts", I),
+    ("fgm", I),
+    ("fga", I),
+    ("fg_pct", D),
+    ("fg3m", I),
+    ("fg3a", I),
+    ("fg3_pct", D),
+    ("ftm", I),
+    ("fta", I),
+    ("ft_pct", D),
+    ("oreb", I),
+    ("dreb", I),
+    ("reb", I),
+    ("ast", I),
+    ("stl", I),
+    ("blk", I),
+    ("tov", I),
+    ("pf", I),
+    ("plus_minus", D),
+]
 
 # Team box scores as the stats feed returns them (one row per team, game, fetch).
 GAME_FEED_FIELDS: list[tuple[str, T.DataType]] = (
@@ -40,14 +58,8 @@ GAME_FEED_FIELDS: list[tuple[str, T.DataType]] = (
         ("matchup", S),
         ("wl", S),
     ]
-    + [(c, I) for c in BOX_COUNTS_1]
-    + [("fg_pct", D)]
-    + [(c, I) for c in BOX_COUNTS_2]
-    + [("fg3_pct", D)]
-    + [(c, I) for c in BOX_COUNTS_3]
-    + [("ft_pct", D)]
-    + [(c, I) for c in BOX_COUNTS_4]
-    + [("plus_minus", D), ("league_id", S), ("fetched_at", TS)]
+    + BOX_SCORE_FIELDS
+    + [("league_id", S), ("fetched_at", TS)]
 )
 GAME_FEED = _struct(GAME_FEED_FIELDS)
 
@@ -58,6 +70,8 @@ LANDED_GAMELOG_COLUMNS = [
 LANDED_GAMELOG = _struct(
     [(n, k) for n, k in GAME_FEED_FIELDS if n in LANDED_GAMELOG_COLUMNS]
 )
+# How landed CSV files tell NULL from an empty text; both sides need it.
+CSV_TEXT = {"nullValue": r"\N"}
 GAMELOG_PATH_COLUMNS = ["partition_0", "partition_1", "partition_2"]
 
 # Play-by-play events as the feed returns them (one row per event, game, fetch).
@@ -115,12 +129,8 @@ STG_GAMELOGS_FIELDS: list[tuple[str, T.DataType]] = (
         ("matchup", S),
         ("wl", S),
     ]
-    + [(c, I) for c in BOX_COUNTS_1]
-    + [("fg_pct", D)]
-    + [(c, I) for c in BOX_COUNTS_2 + BOX_COUNTS_3]
-    + [("ft_pct", D)]
-    + [(c, I) for c in BOX_COUNTS_4]
-    + [("plus_minus", D), ("season_id", S), ("season_type", S), ("game_date", DT)]
+    + [(name, kind) for name, kind in BOX_SCORE_FIELDS if name != "fg3_pct"]
+    + [("season_id", S), ("season_type", S), ("game_date", DT)]
 )
 STG_GAMELOGS = _struct(STG_GAMELOGS_FIELDS)
 STG_GAMELOGS_COLUMNS = [n for n, _ in STG_GAMELOGS_FIELDS]

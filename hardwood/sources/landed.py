@@ -49,7 +49,9 @@ def gamelogs_csv_scan(
 
     The header is checked against the schema (``enforceSchema=False``), so a
     file whose columns are reordered or renamed fails instead of silently
-    binding values to the wrong columns.  Game ids keep their leading zeros.
+    binding values to the wrong columns.  Game ids keep their leading zeros, and
+    texts their white space, line breaks and the difference between empty and
+    NULL.  In files of a bare layout, which other tools write, empty means NULL.
     """
     reader = (
         spark.read.option("header", True)
@@ -66,7 +68,7 @@ def gamelogs_csv_scan(
             df, ["partition_0", "partition_1", "partition_2"], date_in_file_name=True
         )
     schema = _with_string_columns(schemas.LANDED_GAMELOG, schemas.GAMELOG_PATH_COLUMNS)
-    return reader.schema(schema).csv(root)
+    return reader.schema(schema).options(**schemas.CSV_TEXT).option("multiLine", True).csv(root)
 
 
 def plays_parquet_scan(

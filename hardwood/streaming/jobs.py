@@ -24,12 +24,17 @@ from hardwood.operators.quality import late_feed_rows
 from hardwood.operators.staging import stage_plays
 from hardwood.operators.standings import season_overview
 from hardwood.plans.models import SEASON_PARTITIONS
-from hardwood.sinks.tables import incremental_append, partition_overwrite, read_table_or_none
+from hardwood.sinks.tables import (
+    cut_lineage,
+    incremental_append,
+    partition_overwrite,
+    read_table_or_none,
+)
 from hardwood.sources.feeds import current_plays
 from hardwood.streaming.common import (
     batch_log_write,
-    cut_lineage,
     read_parquet_stream,
+    replace_folders,
     run_until_caught_up,
 )
 from hardwood.streaming.merge import (
@@ -94,7 +99,7 @@ def ingest_gamelog_feed(
     stream = read_parquet_stream(spark, feed_path, schemas.GAME_FEED, files_per_batch)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_gamelog_batch(spark, batch, target)
+        merge_gamelog_batch(spark, batch, target, f"{checkpoint}-pending/{batch_id}")
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge_batch), checkpoint)
 
@@ -119,7 +124,8 @@ def live_standings(
     stream = read_parquet_stream(spark, feed_path, schemas.GAME_FEED, files_per_batch)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_gamelog_batch(spark, batch, state).select("season_id").distinct()
+        merged = merge_gamelog_batch(spark, batch, state, f"{checkpoint}-pending/{batch_id}")
+        touched = merged.select("season_id").distinct()
         staged = read_merged_gamelogs(spark, state).join(touched, "season_id", "left_semi")
         ranked = season_overview(staged, ordered=False)
         # One marker row per touched season, so that a season whose rows were
@@ -165,24 +171,21 @@ def live_game_scores(
 ) -> None:
     """Latest known score per game, as a stateful streaming aggregation.
 
-    The state store keeps one row per game: the newest (fetch time, action
-    number, action id) scored row and the newest fetch time.  Update mode
-    emits the games a batch changed; they are logged per batch id.
+    The state store keeps one row per game: of the newest fetch, the last scored
+    row or, if it has none, any row.  Rows of older fetches never count, so a game
+    whose newest fetch shows no score has none.  Update mode emits the games a
+    batch changed; they are logged per batch id.
     """
     plays = read_parquet_stream(spark, play_path, schemas.PLAY_FEED, files_per_batch)
-    scored = F.when(
-        is_scored_row("scorehome", "scoreaway"),
-        F.struct(
-            F.col("fetched_at"),
-            F.col("actionnumber"),
-            F.col("actionid"),
-            score_value("scorehome").alias("home"),
-            score_value("scoreaway").alias("away"),
-        ),
-    )
-    per_game = plays.groupBy("gameid").agg(
-        F.max("fetched_at").alias("fetched_at"), F.max(scored).alias("last")
+    newest = F.struct(
+        F.col("fetched_at"),
+        F.coalesce(is_scored_row("scorehome", "scoreaway"), F.lit(False)).alias("scored"),
+        F.col("actionnumber"),
+        F.col("actionid"),
+        score_value("scorehome").alias("home"),
+        score_value("scoreaway").alias("away"),
     )
+    per_game = plays.groupBy("gameid").agg(F.max(newest).alias("last"))
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
         batch_log_write(batch, log, batch_id)
@@ -196,14 +199,14 @@ def read_game_scores(spark: SparkSession, log: str) -> DataFrame:
     """Resolve the score log: each game's newest logged value."""
     entries = spark.read.parquet(log)
     latest = entries.groupBy("gameid").agg(
-        F.max_by(F.struct("fetched_at", "last"), "batch_id").alias("v")
+        F.max_by("last", "batch_id").alias("last")
     )
-    return latest.where(F.col("v.last").isNotNull()).select(
+    return latest.where("last.scored").select(
         "gameid",
-        F.col("v.last.home").cast("int").alias("home_score"),
-        F.col("v.last.away").cast("int").alias("away_score"),
-        F.col("v.last.actionnumber").alias("last_action_number"),
-        F.col("v.fetched_at").alias("fetched_at"),
+        F.col("last.home").cast("int").alias("home_score"),
+        F.col("last.away").cast("int").alias("away_score"),
+        F.col("last.actionnumber").alias("last_action_number"),
+        F.col("last.fetched_at").alias("fetched_at"),
     )
 
 
@@ -217,19 +220,22 @@ def dedup_play_feed(
     """Keep only each game's newest fetch as fetches stream in.
 
     A batch reads the stored rows of the games it touches (folder pruning on
-    ``gameid``), keeps the rows of the newest fetch per game, drops exact
+    ``game_folder``), keeps the rows of the newest fetch per game, drops exact
     repeats and rewrites those games' folders.  Replays rewrite the same rows.
+    Folders are named by the game id after a letter, as a blank id can't name one.
     """
     plays = read_parquet_stream(spark, play_path, schemas.PLAY_FEED, files_per_batch)
+    folder = F.concat(F.lit("g"), F.coalesce("gameid", F.lit(""))).alias("game_folder")
 
     def replace_games(batch: DataFrame, batch_id: int) -> None:
         stored = read_table_or_none(spark, target, schemas.PLAY_FEED)
         combined = batch.select(*schemas.PLAY_FEED.fieldNames())
         if stored is not None:
-            touched = batch.select("gameid").distinct()
-            combined = stored.join(touched, "gameid", "left_semi").unionByName(combined)
-        newest = cut_lineage(current_plays(combined))
-        partition_overwrite(newest, target, ["gameid"])
+            touched = batch.select(folder).distinct()
+            kept = stored.join(touched, "game_folder", "left_semi").select(*combined.columns)
+            combined = kept.unionByName(combined)
+        newest = current_plays(combined).withColumn("game_folder", folder)
+        replace_folders(newest, target, ["game_folder"], f"{checkpoint}-pending/{batch_id}")
 
     run_until_caught_up(plays.writeStream.foreachBatch(replace_games), checkpoint)
 

@@ -28,9 +28,10 @@ from hardwood.functions.seasons import (
     season_label,
     season_type_for_code,
 )
-from hardwood.sinks.tables import partition_overwrite, read_table_or_none
+from hardwood.session import fresh_workspace
+from hardwood.sinks.tables import read_table_or_none
 from hardwood.sources.feeds import current_game_rows
-from hardwood.streaming.common import cut_lineage
+from hardwood.streaming.common import replace_folders
 
 STATE_PARTITIONS = ["season_id", "game_date"]
 VERSION_COLUMNS = ["fetched_at", "is_current"]
@@ -89,13 +90,17 @@ def _folder_markers(folders: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.lit(0))
 
 
-def merge_gamelog_batch(spark: SparkSession, feed_rows: DataFrame, target: str) -> DataFrame:
+def merge_gamelog_batch(
+    spark: SparkSession, feed_rows: DataFrame, target: str, pending: str | None = None
+) -> DataFrame:
     """Merge one batch of raw feed rows into the staged table at ``target``.
 
     Touched folders are the batch's own dates plus the dates where older
     versions of the batch's keys are stored (found from the key columns
     only), so a key whose date changed leaves its old folder.  Returns the
     staged versions of the batch.  Re-merging a batch rewrites the same rows.
+    A stream gives each batch its own ``pending`` folder, which makes the merge
+    safe to repeat after a stop (see ``common.replace_folders``).
     """
     updates = staged_versions(feed_rows)
     stored = read_table_or_none(spark, target, MERGE_STATE)
@@ -116,7 +121,7 @@ def merge_gamelog_batch(spark: SparkSession, feed_rows: DataFrame, target: str)
         # Semi-join on the folder columns: only touched folders are read.
         combined = live.join(touched, STATE_PARTITIONS, "left_semi").unionByName(updates)
     merged = newest_versions(combined).unionByName(_folder_markers(touched))
-    partition_overwrite(cut_lineage(merged), target, STATE_PARTITIONS)
+    replace_folders(merged, target, STATE_PARTITIONS, pending or f"{fresh_workspace(spark, 'merge')}/rows")
     return updates
 
 

@@ -9,7 +9,7 @@ from hardwood import schemas
 from hardwood.functions.plays import minutes_left, repaired_action_type
 from hardwood.functions.seasons import season_label
 from hardwood.operators.ingest import landed_gamelog_rows
-from hardwood.operators.payments import payment_pivot, payment_totals, sample_transactions
+from hardwood.operators.payments import payment_columns, payment_totals
 from hardwood.operators.possessions import home_away_teams, possession_flags
 from hardwood.operators.quality import season_id_check
 from hardwood.operators.staging import stage_gamelogs, stage_plays
@@ -149,8 +149,17 @@ def test_latest_fetch_wins_and_repeats_count_once(spark):
 
 
 def test_payment_pivot_is_diagonal(spark):
-    tx = sample_transactions(spark)
-    got = {r["payment_method"]: r.asDict() for r in payment_pivot(tx).collect()}
+    rows = [
+        ("user1", "id1", "visa", 27),
+        ("user2", "id2", "visa", 54),
+        ("user3", "id3", "paypal", 12),
+        ("user1", "id4", "paypal", 99),
+        ("user4", "id5", "mastercard", 45),
+        ("user2", "id6", "mastercard", 18),
+    ]
+    tx = spark.createDataFrame(rows, schemas.TRANSACTIONS)
+    pivot = payment_columns(tx, ["visa", "paypal", "mastercard"])
+    got = {r["payment_method"]: r.asDict() for r in pivot.collect()}
     assert got["mastercard"]["total_payment"] == 63 and got["paypal"]["total_payment"] == 111
     assert got["visa"]["total_payment"] == 81
     assert got["visa"]["visa_payment_method"] == 81 and got["visa"]["paypal_payment_method"] is None

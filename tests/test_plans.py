@@ -21,11 +21,11 @@ def _landed_and_staged(spark, data_root):
     return work
 
 
-def test_possession_windows_need_one_exchange(spark, data_root):
-    work = _landed_and_staged(spark, data_root)
-    plan = _plan(possession_flags(models.read_stg_plays(spark, f"{work}/stg")))
-    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
-    assert len(exchanges) == 1 and "hashpartitioning(game_id" in exchanges[0]
+def test_no_possession_window_holds_a_whole_game(spark, data_root):
+    flags = possession_flags(frames.staged_plays(spark, f"{data_root}/sf0.001"))
+    plan = _plan(flags)
+    neighbours = [line for line in plan.splitlines() if "Window [lead(" in line]
+    assert neighbours and all("windowspecdefinition(_block" in line for line in neighbours)
 
 
 def test_incremental_reads_prune_folders(spark, data_root):
