@@ -12,7 +12,7 @@ from hardwood.llm.text import mix, word_hashes
 
 SAMPLES = 128
 #: Gamma(2, 1) is drawn from this many equally likely values.
-LEVELS = 4096
+LEVELS = 1024
 
 
 def _gamma_levels() -> np.ndarray:
@@ -28,34 +28,53 @@ def _gamma_levels() -> np.ndarray:
 
 _GAMMA = _gamma_levels().astype(np.float32)
 _LOG_GAMMA = np.log(_GAMMA)
-_SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
+_SEEDS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+
+
+def _draws(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """r, log c and b for each seed and term, from the bits of one 32-bit hash."""
+    bits = terms ^ _SEEDS[:, None]
+    for shift, factor in ((16, 0x7FEB352D), (15, 0x846CA68B)):
+        bits ^= bits >> np.uint32(shift)
+        bits *= np.uint32(factor)
+    bits ^= bits >> np.uint32(16)
+    # Signed indices with "clip" skip the slow checks of bounds.
+    r = _GAMMA.take((bits & np.uint32(LEVELS - 1)).astype(np.int64), mode="clip")
+    c = _LOG_GAMMA.take((bits >> np.uint32(10) & np.uint32(LEVELS - 1)).astype(np.int64), mode="clip")
+    bits >>= np.uint32(20)
+    return r, c, bits.astype(np.float32) * np.float32(2**-12)
 
 
 def weighted_samples(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One 16-bit sample per seed; two weighted sets agree in a sample with their generalised Jaccard similarity.
 
     For each term and seed, r and c are drawn from Gamma(2, 1) and b from the unit
-    interval, all fixed by the term.  The weight is rounded down on a grid of step r
-    shifted by b, and the term with the smallest log c - r * (t - b) - r is the
-    sample, together with its step t.
+    interval, all fixed by the term.  The weight's logarithm is rounded down on a
+    grid of step r shifted by b, and the term with the smallest
+    log c - r * (t - b) - r is the sample, together with its step t.  For terms of
+    weight 1 the step is always 0.
     """
-    logs = np.log(weights).astype(np.float32)
+    every = np.arange(SAMPLES)
     best = np.full(SAMPLES, np.inf, np.float32)
     out = np.zeros(SAMPLES, np.uint64)
-    for at in range(0, len(terms), 512):
-        part, log = terms[at : at + 512], logs[at : at + 512, None]
-        bits = mix(part[:, None] ^ _SEEDS)
-        r = _GAMMA[bits & np.uint64(LEVELS - 1)]
-        c = _LOG_GAMMA[(bits >> np.uint64(12)) & np.uint64(LEVELS - 1)]
-        b = (bits >> np.uint64(40)).astype(np.float32) * np.float32(2**-24)
-        step = np.floor(log / r + b)
-        rank = c - r * (step - b) - r
-        least = rank.argmin(axis=0)
-        every = np.arange(SAMPLES)
-        better = rank[least, every] < best
-        chosen = mix(part[least] + step[least, every].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        best = np.where(better, rank[least, every], best)
-        out = np.where(better, chosen, out)
+    logs = np.log(weights).astype(np.float32)
+    for plain in (True, False):
+        chosen = np.flatnonzero((logs == 0) == plain)
+        for at in range(0, len(chosen), 256):
+            part = chosen[at : at + 256]
+            r, c, b = _draws((terms[part] >> np.uint64(32)).astype(np.uint32))
+            if not plain:
+                step = np.floor(logs[part] / r + b)
+                b -= step
+            b -= 1
+            b *= r
+            b += c
+            least = b.argmin(axis=1)
+            rank = b[every, least]
+            steps = np.uint64(0) if plain else step[every, least].astype(np.int64).astype(np.uint64)
+            better = rank < best
+            out = np.where(better, mix(terms[part[least]] + steps * np.uint64(0x9E3779B97F4A7C15)), out)
+            best = np.minimum(rank, best)
     return (out >> np.uint64(48)).astype(">u2")
 
 
