@@ -21,12 +21,13 @@ from hardwood.session import fresh_workspace
 
 #: Sets that a task remembers, so that copies of a text send their keys once from each task.
 REMEMBERED = 100_000
-#: Candidates that chance may chain together; the members of longer chains are compared key by key.
-CHAIN = 20_000
+#: Candidates that chance may chain together.  Longer chains are compared key by key, as
+#: their sets would meet in more blocks than they have keys.
+CHAIN = 200_000
 #: Elements of the sets in one block; every set counts BLOCK_ROW elements more.
-BLOCK, BLOCK_ROW = 1 << 21, 1 << 11
+BLOCK, BLOCK_ROW = 1 << 20, 1 << 10
 #: Columns of the table of common elements that is multiplied at once.
-COLUMNS = 1 << 12
+COLUMNS = 1 << 11
 
 
 def class_of(elements: np.ndarray) -> int | None:
@@ -42,12 +43,12 @@ def similar_pairs(sets: list[np.ndarray], threshold: Fraction, split: int | None
     With ``split``, only pairs with one set before and one from that position on.
     """
     sizes = np.array([len(s) for s in sets])
-    elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
     order = np.argsort(elements, kind="stable")
     elements, owner = elements[order], owner[order]
     first = np.flatnonzero(np.r_[True, elements[1:] != elements[:-1]])
     times = np.diff(first, append=len(elements))
-    owner, column = owner[np.repeat(times > 1, times)], np.repeat(np.arange((times > 1).sum()), times[times > 1])
+    owner, column = owner[np.repeat(times > 1, times)], np.repeat(np.arange((times > 1).sum(), dtype=np.int32), times[times > 1])
     a, b = (slice(None), slice(None)) if split is None else (slice(None, split), slice(split, None))
     common = np.zeros((len(sizes[a]), len(sizes[b])), np.float32)
     edges = np.searchsorted(column, np.arange(0, (column[-1] + 1 if len(column) else 0) + COLUMNS, COLUMNS))
@@ -55,9 +56,12 @@ def similar_pairs(sets: list[np.ndarray], threshold: Fraction, split: int | None
         has = np.zeros((len(sets), COLUMNS), np.float32)
         has[owner[start:end], column[start:end] - at * COLUMNS] = 1
         common += has[a] @ has[b].T
-    shared = common.astype(np.int64)
-    union = sizes[a][:, None] + sizes[b][None] - shared
-    i, j = np.nonzero(shared * threshold.denominator >= union * threshold.numerator)
+    # Similar sets have at least n / (n + d) of their summed sizes in common.
+    n, d = threshold.numerator, threshold.denominator
+    i, j = np.nonzero(common)
+    shared = common[i, j].astype(np.int64)
+    similar = shared * (n + d) >= (sizes[a][i] + sizes[b][j]) * n
+    i, j = i[similar], j[similar]
     j = j + (split or 0)
     return np.column_stack([i, j])[i < j]
 
