@@ -37,6 +37,16 @@ def class_of(elements: np.ndarray) -> int | None:
     return int(mix(np.bitwise_xor.reduce(mix(elements))[None] + np.uint64(len(elements))).view(np.int64)[0])
 
 
+def pack_elements(elements: np.ndarray) -> bytes:
+    """The upper five bytes of each hash, which tell the elements of two sets apart just as well."""
+    return elements.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def unpack_elements(data: bytes) -> np.ndarray:
+    packed = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return np.pad(packed, ((0, 0), (0, 3))).view("<u8").ravel()
+
+
 def similar_pairs(sets: list[np.ndarray], threshold: Fraction, split: int | None = None) -> np.ndarray:
     """Rows (i, j) of sets whose Jaccard similarity is at least the threshold; exact.
 
@@ -177,7 +187,7 @@ def near_duplicates(
                 for text, name, where in zip(texts, batch.column("class"), batch.column("places"), strict=True):
                     elements = shingle_set(text.lower(), width)
                     if class_of(elements) == name.as_py():  # another text may have the same id
-                        rows += [{"class": name.as_py(), "elements": elements.tobytes(), **p} for p in where.as_py()]
+                        rows += [{"class": name.as_py(), "elements": pack_elements(elements), **p} for p in where.as_py()]
                 yield pa.RecordBatch.from_pylist(rows, schema=in_blocks)
 
     in_blocks = pa.schema([(c, pa.int64()) for c in ("group", "one", "other", "block", "class")] + [("elements", pa.binary())])
@@ -193,7 +203,7 @@ def near_duplicates(
         names = block["class"].to_numpy()
         mixed = block["one"].iat[0] != block["other"].iat[0]
         split = int((block["block"] == block["one"]).sum()) if mixed else None
-        found = similar_pairs([np.frombuffer(x, np.uint64) for x in block["elements"]], limit, split)
+        found = similar_pairs([unpack_elements(x) for x in block["elements"]], limit, split)
         return pd.DataFrame(forest(names[found]), columns=["node", "root"])
 
     links = blocks.groupBy("group", "one", "other").applyInPandas(compare, "node long, root long")
