@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hardwood.operators.ordered import lag, ordered_scan, sum_upto
+from hardwood.operators.sequence import global_positions
 from hardwood.operators.staging import STAGED_GAMELOGS_CTES
 
 TEAM_SEASON = ["season_id", "season_type", "team_id"]
@@ -210,6 +212,28 @@ def team_rest_days(stg_gamelogs: DataFrame) -> DataFrame:
     )
 
 
+def team_name_history(stg_gamelogs: DataFrame) -> DataFrame:
+    """Versions of each team's name and abbreviation with the dates from which and until which they hold.
+
+    A version lasts as long as both stay exactly the same from game to game; a
+    name that returns starts a new one.  The latest has no end.
+    """
+    order = ["game_date", "game_id"]
+    rows = global_positions(stg_gamelogs.select("team_id", *order, "team_name", "team_abbreviation"), ["team_id", *order])
+    names = F.struct("team_name", "team_abbreviation")
+    changed = (~names.eqNullSafe(F.col("before"))).cast("int")
+    seen = ordered_scan(rows, "team_id", order, [lag("before", names)])
+    versions = (
+        ordered_scan(seen, "team_id", order, [sum_upto("version", changed)])
+        .groupBy("team_id", F.col("version").cast("int").alias("version"), "team_name", "team_abbreviation")
+        .agg(F.min("game_date").alias("valid_from"), F.count(F.lit(1)).alias("games"))
+    )
+    later = F.lead("valid_from").over(Window.partitionBy("team_id").orderBy("version"))
+    return versions.withColumn("valid_to", later).select(
+        "team_id", "version", "team_name", "team_abbreviation", "valid_from", "valid_to", "games"
+    )
+
+
 # Expected results as independent DuckDB SQL (over the raw views) for the game analytics.
 
 GAME_RESULTS_CTES = STAGED_GAMELOGS_CTES + """,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hardwood import schemas
@@ -198,6 +198,27 @@ def backfill_calendar_from_bounds(bounds: DataFrame, mode: str = DAILY) -> DataF
     raise ValueError(f"unknown mode {mode!r}")
 
 
+def weekly_catchup_plan(current_rows: DataFrame, plays: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The seven game days of every Monday run, their games, and how many of these have no plays yet.
+
+    ``bounds`` holds the (first, last) run dates.  ``run_needed`` is 1 on all days
+    of a run in which any game lacks its plays.
+    """
+    loaded = season_code("season_id").isin(*REGULAR_SEASON_CODES, *WEEKLY_POST_SEASON_CODES)
+    games = current_rows.where(loaded).select(F.to_date("game_date").alias("game_date"), F.col("game_id").alias("gameid"))
+    landed = plays.select("gameid").distinct().withColumn("landed", F.lit(1))
+    days = games.distinct().join(landed, "gameid", "left").groupBy("game_date").agg(
+        F.count(F.lit(1)).alias("games"), F.count(F.when(F.col("landed").isNull(), 1)).alias("missing_games")
+    )
+    missing = F.max("missing_games").over(Window.partitionBy("run_date"))
+    return (
+        backfill_calendar_from_bounds(bounds, WEEKLY)
+        .join(days, "game_date", "left")
+        .fillna(0, ["games", "missing_games"])
+        .select("run_date", "game_date", "games", "missing_games", (missing > 0).cast("int").alias("run_needed"))
+    )
+
+
 def season_label_of(day) -> str:
     """Season label of one date, for parameters chosen on the driver."""
     d = _as_date(day)

@@ -116,6 +116,27 @@ def top_scorers_by_season(stg_plays: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def player_expected_points(stg_plays: DataFrame) -> DataFrame:
+    """Points of each player from field goals, and what the league scores from the same shots.
+
+    Shots are alike when season, value and distance are equal (no distance is one
+    more).  They are summed by player and kind of shot first, so the league's means
+    and the players' sums come from a small table.
+    """
+    kind = ["season_id", "shot_value", "shot_distance"]
+    made = F.when(F.col("action_type") == "Made Shot", F.col("shot_value")).otherwise(0)
+    by_kind = (
+        stg_plays.where(F.col("action_type").isin(*SHOT_TYPES) & F.col("shot_value").isNotNull())
+        .groupBy(*kind, "player_id")
+        .agg(F.count(F.lit(1)).alias("shots"), F.sum(made).alias("points"))
+    )
+    alike = Window.partitionBy(*kind)
+    expected = F.col("shots") * F.sum("points").over(alike) / F.sum("shots").over(alike)
+    return _player_rows(by_kind.withColumn("expected", expected)).groupBy("season_id", "player_id").agg(
+        F.sum("shots").alias("shots"), F.sum("points").alias("points"), F.sum("expected").alias("expected_points")
+    )
+
+
 def distance_band(distance: Column | str) -> Column:
     d = F.col(distance) if isinstance(distance, str) else distance
     expr = None

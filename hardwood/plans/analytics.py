@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hardwood.functions.seasons import season_code
 from hardwood.operators import (
     games,
+    lineups,
     payments,
     possessions,
     quality,
@@ -22,7 +23,7 @@ from hardwood.operators import (
 from hardwood.operators.ingest import game_worklist
 from hardwood.plans import frames
 from hardwood.session import fresh_workspace
-from hardwood.sources.feeds import game_feed, play_feed, transactions
+from hardwood.sources.feeds import game_feed, lineup_feed, play_feed, transactions
 
 LOADED_CODES = ("2", "4", "5", "6")
 
@@ -58,6 +59,10 @@ def team_rest_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.team_rest_days(frames.staged_gamelogs(spark, data_dir))
 
 
+def team_name_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return games.team_name_history(frames.staged_gamelogs(spark, data_dir))
+
+
 # Data quality.
 
 def _quarantine(spark: SparkSession, flagged: DataFrame, label: str) -> DataFrame:
@@ -216,6 +221,25 @@ def margin_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.margin_timeline(frames.staged_plays(spark, data_dir))
 
 
+def player_expected_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.player_expected_points(frames.staged_plays(spark, data_dir))
+
+
+# Line-ups.
+
+def player_plus_minus_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lineups.player_plus_minus(frames.staged_plays(spark, data_dir), lineup_feed(spark, data_dir))
+
+
+def lineup_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lineups.lineup_performance(frames.flagged_plays(spark, data_dir), lineup_feed(spark, data_dir))
+
+
+def adjusted_plus_minus_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    owned = possessions.seasoned_possessions(frames.flagged_plays(spark, data_dir))
+    return lineups.adjusted_plus_minus(owned, lineup_feed(spark, data_dir))
+
+
 # Sketches.
 
 def approx_distinct_players_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from hardwood.operators.ingest import (
     plays_for_worklist,
     run_date_range_games,
     week_worklist,
+    weekly_catchup_plan,
     weekly_kept_games,
     write_landed_gamelogs,
     write_landed_plays,
@@ -26,6 +27,7 @@ from hardwood.operators.ingest import (
 from hardwood.plans import frames
 from hardwood.plans.models import store_stg_gamelogs
 from hardwood.session import fresh_workspace
+from hardwood.sinks.compaction import compact_landed_plays, compaction_summary
 from hardwood.sinks.tables import high_water_mark
 from hardwood.sources.feeds import current_game_rows, game_feed, league_rows, play_feed
 from hardwood.sources.landed import (
@@ -140,6 +142,22 @@ def week_worklist_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return week_worklist(current, week_starts_covering(current))
 
 
+def weekly_catchup_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly runs over every game date of the feed, and which of them still lack plays."""
+    current = frames.current_games(spark, data_dir)
+    bounds = week_starts_covering(current).agg(F.min("week_start").alias("first"), F.max("week_start").alias("last"))
+    return weekly_catchup_plan(current, play_feed(spark, data_dir), bounds.where("first is not null"))
+
+
+def landed_play_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands the plays one file per game, rewrites them into large files and counts both."""
+    work = fresh_workspace(spark, "landed_play_compaction")
+    landed, compacted = f"{work}/raw/plays", f"{work}/compacted/plays"
+    write_landed_plays(frames.landed_plays(spark, data_dir), landed)
+    compact_landed_plays(spark, landed, compacted)
+    return compaction_summary(spark, landed, compacted)
+
+
 def last_ingested_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest landed play day of the 2025-26 season and the next day to load."""
     return last_ingested_date(frames.landed_plays(spark, data_dir), LAST_INGESTED_AS_OF)

@@ -124,9 +124,7 @@ def read_int_possessions(spark: SparkSession, target: str) -> DataFrame:
 def int_possessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possession flags of every staged play, stored by season and type.
 
-    One exchange on game_id for the windows, unless a measured hot game id
-    calls for the spread plan (see ``frames.flagged_plays``).  Games already
-    stored are skipped, so a rerun appends nothing.
+    Games already stored are skipped, so a rerun appends nothing.
     """
     target = f"{fresh_workspace(spark, 'int_possessions')}/silver/int_possessions"
     store_possession_flags(frames.flagged_plays(spark, data_dir), target)

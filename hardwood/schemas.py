@@ -109,6 +109,19 @@ LANDED_PLAY_WITH_PATH = _struct(
     + [(c, S) for c in PLAY_PATH_COLUMNS]
 )
 
+# Players entering and leaving the court (one row per player, change and fetch).
+LINEUP_FEED = _struct(
+    [
+        ("gameid", S),
+        ("actionid", L),
+        ("teamid", L),
+        ("location", S),
+        ("personid", L),
+        ("change", S),
+        ("fetched_at", TS),
+    ]
+)
+
 TRANSACTIONS = _struct(
     [
         ("user_id", S),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from hardwood import schemas
 from hardwood.session import shared_root
 
 
@@ -117,6 +118,17 @@ def view_publish(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def publish_landed_seasons(spark: SparkSession, root: str, name: str) -> None:
+    """Publish the season label of every landed gamelog row as a SQL view, replacing one of that name.
+
+    The view stores its query and not its rows or files, so each use lists the
+    folders anew and shows what has landed since.
+    """
+    options = {"header": "true", "multiLine": "true", **schemas.CSV_TEXT}
+    given = ", ".join(f"'{key}' = r'{value}'" for key, value in options.items())
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT partition_0 FROM csv.`{root}` WITH ({given})")
+
+
 def high_water_mark(
     spark: SparkSession, target: str, column: str, schema
 ) -> DataFrame:

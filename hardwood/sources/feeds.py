@@ -36,6 +36,11 @@ def play_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "play_feed", schemas.PLAY_FEED)
 
 
+def lineup_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-up changes as fetched: one row per player, change, game and fetch."""
+    return read_table(spark, data_dir, "lineup_feed", schemas.LINEUP_FEED)
+
+
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transactions", schemas.TRANSACTIONS)
 
