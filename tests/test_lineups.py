@@ -11,6 +11,7 @@ from hardwood.operators.games import team_name_history
 from hardwood.operators.ingest import weekly_catchup_plan, write_landed_gamelogs, write_landed_plays
 from hardwood.operators.possessions import seasoned_possessions
 from hardwood.plans import frames
+from hardwood.schemas import LANDED_PLAY_COLUMNS, PLAY_PATH_COLUMNS
 from hardwood.sinks.compaction import compact_landed_plays, compaction_summary
 from hardwood.sinks.tables import publish_landed_seasons
 from hardwood.sources.feeds import lineup_feed
@@ -153,9 +154,10 @@ def test_compaction_keeps_every_row(spark, data_root, tmp_path):
     write_landed_plays(frames.landed_plays(spark, f"{data_root}/odd"), landed)
     compact_landed_plays(spark, landed, whole)
     compact_landed_plays(spark, whole, parts, target_bytes=20_000)
-    before = plays_parquet_scan(spark, landed)
+    columns = LANDED_PLAY_COLUMNS + PLAY_PATH_COLUMNS
+    before = plays_parquet_scan(spark, landed).select(*columns)
     for target in (whole, parts):
-        after = plays_parquet_scan(spark, target)
+        after = plays_parquet_scan(spark, target).select(*columns)
         assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
     assert {r.files_after for r in compaction_summary(spark, landed, whole).collect()} == {1}
     assert max(r.files_after for r in compaction_summary(spark, whole, parts).collect()) > 1
