@@ -11,71 +11,66 @@ from pyspark.sql.types import DoubleType, StringType
 from hardwood.llm.text import mix, word_hashes
 
 SAMPLES = 128
-#: Gamma(2, 1) is drawn from this many equally likely values.
-LEVELS = 1024
+#: One seed for each sample, then five more for its draws of additional weights.
+_SEEDS = (mix(np.arange(1, 6 * SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
-def _gamma_levels() -> np.ndarray:
-    """The middle of each equally likely slice of the Gamma(2, 1) distribution, by bisection."""
-    wanted = (np.arange(LEVELS) + 0.5) / LEVELS
-    low, high = np.zeros(LEVELS), np.full(LEVELS, 40.0)
-    for _ in range(60):
-        middle = (low + high) / 2
-        below = 1 - (1 + middle) * np.exp(-middle) < wanted
-        low, high = np.where(below, middle, low), np.where(below, high, middle)
-    return low
-
-
-_GAMMA = _gamma_levels().astype(np.float32)
-_LOG_GAMMA = np.log(_GAMMA)
-_SEEDS = (mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
-
-
-def _draws(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """r, log c and b for each seed and term, from the bits of one 32-bit hash."""
-    bits = terms ^ _SEEDS[:, None]
+def _hashes(terms: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """A 32-bit hash for each seed and term; for one seed, different terms have different hashes."""
+    bits = terms ^ seeds[:, None]
     for shift, factor in ((16, 0x7FEB352D), (15, 0x846CA68B)):
         bits ^= bits >> np.uint32(shift)
         bits *= np.uint32(factor)
     bits ^= bits >> np.uint32(16)
-    # Signed indices with "clip" skip the slow checks of bounds.
-    r = _GAMMA.take((bits & np.uint32(LEVELS - 1)).astype(np.int64), mode="clip")
-    c = _LOG_GAMMA.take((bits >> np.uint32(10) & np.uint32(LEVELS - 1)).astype(np.int64), mode="clip")
-    bits >>= np.uint32(20)
-    return r, c, bits.astype(np.float32) * np.float32(2**-12)
+    return bits
+
+
+def _draws(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """r and c from Gamma(2, 1) and b from the unit interval, for each sample and term."""
+    unit = (_hashes(terms, _SEEDS[SAMPLES:]) >> np.uint32(9)).astype(np.float32)
+    unit += np.float32(0.5)  # 24 bits are exact, so no draw is rounded to 0 or 1
+    unit *= np.float32(2**-23)
+    unit = unit.reshape(5, SAMPLES, len(terms))
+    r, c = -np.log(unit[:2] * unit[2:4])
+    return r, c, unit[4]
 
 
 def weighted_samples(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One 16-bit sample per seed; two weighted sets agree in a sample with their generalised Jaccard similarity.
 
-    For each term and seed, r and c are drawn from Gamma(2, 1) and b from the unit
-    interval, all fixed by the term.  The weight's logarithm is rounded down on a
-    grid of step r shifted by b, and the term with the smallest
-    log c - r * (t - b) - r is the sample, together with its step t.  For terms of
-    weight 1 the step is always 0.
+    Weights are at least 1.  Every term enters with weight 1, ranked by a hash, and
+    what it weighs beyond that enters as a second element.  For these, r and c are
+    drawn from Gamma(2, 1) and b from the unit interval, all fixed by the term.  The
+    logarithm of the additional weight is rounded down on a grid of step r shifted
+    by b, and the rank is log c - r * (t - b) - r for step t.  Both kinds of rank are
+    logarithms of exponential draws with the weight as rate, so the least one
+    chooses an element in proportion to its weight.
     """
     every = np.arange(SAMPLES)
-    best = np.full(SAMPLES, np.inf, np.float32)
-    out = np.zeros(SAMPLES, np.uint64)
-    logs = np.log(weights).astype(np.float32)
-    for plain in (True, False):
-        chosen = np.flatnonzero((logs == 0) == plain)
-        for at in range(0, len(chosen), 256):
-            part = chosen[at : at + 256]
-            r, c, b = _draws((terms[part] >> np.uint64(32)).astype(np.uint32))
-            if not plain:
-                step = np.floor(logs[part] / r + b)
-                b -= step
-            b -= 1
-            b *= r
-            b += c
-            least = b.argmin(axis=1)
-            rank = b[every, least]
-            steps = np.uint64(0) if plain else step[every, least].astype(np.int64).astype(np.uint64)
-            better = rank < best
-            out = np.where(better, mix(terms[part[least]] + steps * np.uint64(0x9E3779B97F4A7C15)), out)
-            best = np.minimum(rank, best)
-    return (out >> np.uint64(48)).astype(">u2")
+    short = (terms >> np.uint64(32)).astype(np.uint32)
+    least = np.full(SAMPLES, 2**32 - 1, np.uint32)
+    out = np.full(SAMPLES, terms[0])
+    for at in range(0, len(terms), 512):
+        bits = _hashes(short[at : at + 512], _SEEDS[:SAMPLES])
+        first = bits.argmin(axis=1)
+        rank = bits[every, first]
+        out = np.where(rank < least, terms[at + first], out)
+        least = np.minimum(rank, least)
+    best = np.log(-np.log1p((least + 0.5) * -(2**-32)))
+
+    heavy = np.flatnonzero(weights > 1)
+    logs = np.log(weights[heavy] - 1).astype(np.float32)
+    for at in range(0, len(heavy), 128):
+        part = heavy[at : at + 128]
+        r, c, b = _draws(short[part])
+        step = np.floor(logs[at : at + 128] / r + b)
+        ranks = np.log(c) - r * (step - b + 1)
+        first = ranks.argmin(axis=1)
+        rank = ranks[every, first]
+        steps = step[every, first].astype(np.int64).astype(np.uint64)
+        out = np.where(rank < best, ~terms[part[first]] + steps * np.uint64(0x9E3779B97F4A7C15), out)
+        best = np.minimum(rank, best)
+    return (mix(out) >> np.uint64(48)).astype(">u2")
 
 
 def fingerprint_text(data: bytes) -> str:

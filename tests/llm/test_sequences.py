@@ -85,3 +85,15 @@ def test_likeness_estimates_weighted_similarity(docs):
     near, same, empty, other, none = [r[0] for r in pairs.select(fingerprints.likeness("a", "b")).collect()]
     assert abs(near - 1 / 3) < 0.15 and same == empty == 1 and other < 0.05 and none == 0
     assert zlib.crc32(prints[0].encode()) == zlib.crc32(fingerprints.fingerprint_text(" ".join(base).encode()).encode())
+
+
+def test_samples_agree_as_often_as_very_long_texts_are_alike():
+    draw = np.random.default_rng(4)
+    agree = []
+    for _ in range(12):
+        words = draw.integers(0, 2**64, 95_000, np.uint64, endpoint=False)
+        one, other = words[:50_000], np.r_[words[:5_000], words[50_000:]]
+        weights = np.r_[np.full(5_000, 1 + np.log(50)), np.ones(45_000)]  # only the frequent words are common
+        agree.append((fingerprints.weighted_samples(one, weights) == fingerprints.weighted_samples(other, weights)).mean())
+    common = 5_000 * (1 + np.log(50))
+    assert abs(np.mean(agree) - common / (common + 90_000)) < 0.04
