@@ -80,7 +80,7 @@ class FuzzyTrie:
     def _closed(self, state: set[tuple[int, int]]) -> frozenset:
         """Adds the nodes reached by leaving out a letter, and drops what a cheaper path reaches too."""
         for node, edits in list(state):
-            if not edits and node:
+            if not edits:
                 state |= {(n, 1) for c, n in self.children[node].items() if self.fuzzy[n] and c != "$"}
         return frozenset(s for s in state if not s[1] or (s[0], 0) not in state)
 
@@ -89,7 +89,7 @@ class FuzzyTrie:
         for node, edits in state:
             if (n := self.children[node].get(letter)) is not None and (not edits or self.fuzzy[n]):
                 after.add((n, edits))
-            if not edits and node and letter != "$":  # the first letter must be right
+            if not edits and letter != "$":
                 after |= {(n, 1) for c, n in self.children[node].items() if self.fuzzy[n] and c != "$"}
                 if self.fuzzy[node]:
                     after.add((node, 1))
