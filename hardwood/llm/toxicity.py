@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable
 
@@ -19,9 +20,10 @@ WORD = re.compile(r"[^\W_]+")
 STEMS = range(4, 9)
 #: Terms shorter than this must match exactly.
 FUZZY_FROM = 5
-#: Characters on either side of a term within which quotation marks are looked for.
-CONTEXT = 60
-QUOTES = "\"'«»‘’“”„"
+#: Quotation marks that can open, each with those that can close it in some language.
+CLOSING = {'"': '"', "'": "'", "«": "»", "»": "«»", "“": "”", "”": "”", "„": "“”\"", "‘": "’", "’": "’", "‚": "‘’"}
+#: A quotation mark, or the empty line that ends a paragraph.
+MARK = re.compile(rf"[{''.join(CLOSING)}]|\n\s*\n")
 FEATURES = ("exact", "misspelled", "quoted", "words")
 
 
@@ -112,9 +114,34 @@ class FuzzyTrie:
         return best
 
 
-def _quoted(text: str, start: int, end: int) -> bool:
-    before, after = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
-    return any(q in before for q in QUOTES) and any(q in after for q in QUOTES)
+def quotations(text: str) -> tuple[list[int], list[int]]:
+    """Starts and ends of the outermost quotations of a text, each within one paragraph.
+
+    An apostrophe between two letters is no mark, and a mark without its partner
+    quotes nothing.
+    """
+    starts, ends, waiting, awaited = [], [], [], Counter()
+    for m in MARK.finditer(text):
+        mark, at = m[0], m.start()
+        before, after = text[at - 1 : at], text[at + 1 : at + 2]
+        if mark not in CLOSING:
+            waiting, awaited = [], Counter()
+        elif mark in "'’" and before.isalnum() and after.isalnum():
+            continue
+        elif awaited[mark] and (mark == "»" or before.strip()):
+            closed = ""
+            while mark not in closed:
+                start, closed = waiting.pop()
+                awaited.subtract(closed)
+            while starts and starts[-1] > start:
+                starts.pop()
+                ends.pop()
+            starts.append(start)
+            ends.append(at)
+        elif mark == "«" or after.strip() and (after.isalnum() or not before.isalnum()):
+            waiting.append((at, CLOSING[mark]))
+            awaited.update(CLOSING[mark])
+    return starts, ends
 
 
 def evidence(text: str, trie: FuzzyTrie, lexicon: dict[str, float], common: frozenset[str]) -> tuple[float, ...]:
@@ -124,14 +151,15 @@ def evidence(text: str, trie: FuzzyTrie, lexicon: dict[str, float], common: froz
     """
     sums = [0.0, 0.0, 0.0]
     lower = text.lower()
-    same = len(lower) == len(text)
+    starts, ends = quotations(lower)
     words = Counter(WORD.findall(lower))
     found = {w: hit for w in words if (hit := trie.find(w)) and not (hit[1] and w in common)}
     for word, (term, edits) in found.items():
         quoted = 0
-        if same and any(q in text for q in QUOTES):
+        if starts:
             places = re.finditer(rf"(?<![^\W_]){word}(?![^\W_])", lower)
-            quoted = sum(_quoted(text, *m.span()) for m in places)
+            before = [(m.start(), bisect(starts, m.start())) for m in places]
+            quoted = sum(n > 0 and at < ends[n - 1] for at, n in before)
         sums[2] += quoted * lexicon[term]
         sums[1 if edits else 0] += (words[word] - quoted) * lexicon[term]
     return (*sums, float(sum(words.values())))
