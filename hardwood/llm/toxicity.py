@@ -33,7 +33,7 @@ def terms_of(text: str) -> set[str]:
     return {w + "$" for w in words if 3 <= len(w) <= 30} | {w[:n] for w in words for n in STEMS if len(w) >= n}
 
 
-def choose_lexicon(counts: Iterable[tuple[str, int, int]], toxic: int, clean: int, limit: int = 200) -> dict[str, float]:
+def choose_lexicon(counts: Iterable[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
     """Terms with their weights, the log odds of standing in a toxic text.
 
     ``counts`` has (term, toxic texts, clean texts).  A term must be backed by
@@ -46,10 +46,13 @@ def choose_lexicon(counts: Iterable[tuple[str, int, int]], toxic: int, clean: in
         if bad >= 4 and weight >= 2.5:
             rated.append((bad * weight, len(term), term, weight))
     lexicon: dict[str, float] = {}
+    chosen, beginnings = set(), set()
     for _, _, term, weight in sorted(rated, reverse=True):
         bare = term.rstrip("$")
-        if len(lexicon) < limit and not any(bare.startswith(t.rstrip("$")) or t.startswith(bare) for t in lexicon):
+        if bare not in beginnings and not any(bare[:n] in chosen for n in range(1, len(bare))):
             lexicon[term] = weight
+            chosen.add(bare)
+            beginnings |= {bare[:n] for n in range(1, len(bare) + 1)}
     return lexicon
 
 
