@@ -22,8 +22,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 
-#: Encodings from the smallest alphabet to the largest; a token belongs to the first that holds it.
+#: Encodings without digits, then those with digits, each from the smallest alphabet to the largest.
+#: A token belongs to the first that holds it, so that long words are in classes of their own.
 ENCODINGS = {
+    "lower": "abcdefghijklmnopqrstuvwxyz",
+    "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
+    "letters_and_signs": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_",
     "hex": "0123456789abcdef",
     "upper_hex": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
@@ -49,9 +54,9 @@ def randomness(token: str) -> tuple[str, float] | None:
     the number of runs above and below the alphabet's middle, and the correlation
     of neighbouring symbols.  The smallest of the three p-values is corrected for
     being the smallest, so that random tokens have uniform p-values.  Tokens
-    without both letters and digits are words or numbers and give None.
+    without letters are numbers or rules and give None.
     """
-    if not (re.search("[0-9]", token) and re.search("[A-Za-z]", token)):
+    if not re.search("[A-Za-z]", token):
         return None
     used = set(token)
     name = next(n for n, symbols in _SYMBOLS.items() if used <= symbols.keys())
