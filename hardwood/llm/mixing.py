@@ -34,7 +34,7 @@ def share_out(weights: list[float], sizes: list[int], max_repeats: float) -> lis
                 targets[i] = unit * weights[i]
             break
         for i in full:
-            targets[i] = max_repeats * sizes[i]
+            targets[i] = float(max_repeats * sizes[i])
             left -= targets[i]
         free -= full
     return targets
