@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hardwood.llm.text import per_row
+from hardwood.session import fresh_workspace
 
 WORD = re.compile(r"[^\W_]+")
 #: Terms are whole words, or word beginnings of these lengths.
@@ -30,7 +31,7 @@ FEATURES = ("exact", "misspelled", "quoted", "words")
 def terms_of(text: str) -> set[str]:
     """The distinct words of a text, each with an end mark, and their beginnings."""
     words = set(WORD.findall(text.lower()))
-    return {w + "$" for w in words if 3 <= len(w) <= 30} | {w[:n] for w in words for n in STEMS if len(w) >= n}
+    return {w + "$" for w in words} | {w[:n] for w in words for n in STEMS if len(w) >= n}
 
 
 def choose_lexicon(counts: Iterable[tuple[str, int, int]], toxic: int, clean: int) -> dict[str, float]:
@@ -200,6 +201,7 @@ class ToxicityModel:
         """The id of every row with ``score``, the probability from 0 to 1 that its text is toxic.
 
         Null and empty texts have no terms and get the score of such texts.
+        Repeated rows are scored alike, each on its own.
         """
         lexicon, common, weights = self.lexicon, self.common, self.weights
         trie = FuzzyTrie(lexicon)
@@ -220,14 +222,18 @@ def fit_toxicity(
 
     ``labels`` has the id column and ``toxic`` (1 or 0; null rows are ignored, and
     of repeated ids the highest label holds).  At most ``max_rows`` labelled rows
-    are used, chosen by a hash of the id.  Terms are counted by Spark; the driver
-    receives those that stand in several toxic texts, and four numbers for each row.
-    Without toxic or clean examples every text gets the same score.
+    are used, chosen by a hash of the id; that bounds the list of labels that is
+    broadcast and the sample of texts, which is stored once.  Terms are counted by
+    Spark; the driver receives those that stand in several toxic texts, and four
+    numbers for each row.  A repeated row counts as often as it occurs.  Without
+    toxic or clean examples every text gets the same score.
     """
     known = labels.where("toxic is not null").groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("toxic"))
     sample = known.orderBy(F.xxhash64("id"), "id").limit(max_rows)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(sample, "id")
-    rows = texts.select(F.col("toxic").cast("long").alias("id"), "text")
+    path = f"{fresh_workspace(docs.sparkSession, 'toxicity')}/sample"
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts.join(F.broadcast(sample), "id").select(F.col("toxic").cast("long").alias("id"), "text").write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
 
     schema = pa.schema([("toxic", pa.int64()), ("terms", pa.list_(pa.string()))])
     terms = rows.mapInArrow(
