@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from hardwood.llm.text import mix, word_hashes
+from hardwood.llm.text import as_bytes, mix, word_hashes
 
 SAMPLES = 128
+#: Rows whose fingerprints leave a task together.
+ROWS = 500
 #: One seed for each sample, then five more for its draws of additional weights.
 _SEEDS = (mix(np.arange(1, 6 * SAMPLES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
@@ -79,34 +83,47 @@ def fingerprint_text(data: bytes) -> str:
     return weighted_samples(terms, 1 + np.log(times)).tobytes().hex() if len(terms) else ""
 
 
-@F.pandas_udf(StringType())
-def fingerprint(text: pd.Series) -> pd.Series:
-    """Fingerprint of a text's words, each weighted by one plus the logarithm of its count."""
-    return text.map(lambda x: fingerprint_text((x or "").encode()))
-
-
-@F.pandas_udf(DoubleType())
-def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
+def likeness(one: str, other: str) -> float:
     """Share of equal samples of two fingerprints: 1 for equal texts, about 0 for texts without common words.
 
     Two texts without words are alike; one without words is like no other.
     """
+    if one == other:
+        return 1.0
+    if not one or not other:
+        return 0.0
+    return float((np.frombuffer(one.encode(), "<u4") == np.frombuffer(other.encode(), "<u4")).mean())
 
-    def share(a: str, b: str) -> float:
-        if a == b:
-            return 1.0
-        if not a or not b:
-            return 0.0
-        return float((np.frombuffer(a.encode(), "<u4") == np.frombuffer(b.encode(), "<u4")).mean())
-
-    return pd.Series(map(share, one, other))
 
+def add_fingerprints(docs: DataFrame, text_col: str = "text", compare: Sequence[str] = ()) -> DataFrame:
+    """Replaces a text column by its ``fingerprint``, and others by theirs and their likeness to the first.
 
-def add_fingerprints(docs: DataFrame, text_col: str = "text", fingerprint_col: str = "fingerprint") -> DataFrame:
-    """Adds the fingerprint of a text column, replacing a column of that name.
+    Words are weighted by one plus the logarithm of their count.  Each column c in
+    ``compare`` becomes ``c_fingerprint`` and ``near_c``, from 0 to 1.  New columns
+    follow the remaining ones and replace those of the same names.
 
-    A null text is treated as empty.  Equal texts, and texts with the same words
-    in another order, have equal fingerprints.  Rows are independent of each
-    other: nothing is shuffled.
+    A null text is treated as empty.  Equal texts, and texts with the same words in
+    another order, have equal fingerprints.  Rows are independent of each other:
+    nothing is shuffled, and repeated rows have equal results.
     """
-    return docs.withColumn(fingerprint_col, fingerprint(F.col(text_col)))
+    texts = [text_col, *compare]
+    made = ["fingerprint", *[n for c in compare for n in (f"{c}_fingerprint", f"near_{c}")]]
+    rest = [c for c in docs.columns if c not in (*texts, *made)]
+    types = [pa.float64() if n.startswith("near_") else pa.string() for n in made]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lru_cache(maxsize=8)(fingerprint_text)  # neighbouring rows may share texts
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(at, ROWS)
+                rows = []
+                for first, *others in zip(*[as_bytes(batch.column(c)) for c in texts], strict=True):
+                    one = known(first)
+                    prints = [known(x) for x in others]
+                    rows.append([one, *[v for p in prints for v in (p, likeness(one, p))]])
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in rest], *columns], [*rest, *made])
+
+    fields = [docs.schema[c] for c in rest]
+    fields += [StructField(n, DoubleType() if n.startswith("near_") else StringType()) for n in made]
+    return docs.select(*rest, *texts).mapInArrow(run, StructType(fields))

@@ -2,7 +2,6 @@
 
 import os
 import tempfile
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -74,17 +73,18 @@ def test_packed_pieces_hold_every_token_once(docs):
     assert sum(map(sum, filled.values())) > 0.9 * 200 * len(filled)
 
 
-def test_likeness_estimates_weighted_similarity(docs):
+def test_likeness_estimates_weighted_similarity(spark):
     base = [f"w{i}" for i in range(300)]
-    half = " ".join(base[:150] + [f"n{i}" for i in range(150)])
-    table = fingerprints.add_fingerprints(docs(" ".join(base), half, " ".join(reversed(base)), None, "", "other"))
-    prints = [r["fingerprint"] for r in table.orderBy("doc_id").collect()]
-    pairs = docs(*prints).sparkSession.createDataFrame(
-        [(prints[a], prints[b]) for a, b in ((0, 1), (0, 2), (3, 4), (0, 5), (0, 3))], "a string, b string"
-    )
-    near, same, empty, other, none = [r[0] for r in pairs.select(fingerprints.likeness("a", "b")).collect()]
+    whole, half = " ".join(base), " ".join(base[:150] + [f"n{i}" for i in range(150)])
+    pairs = [(whole, half), (whole, " ".join(reversed(base))), (None, ""), (whole, "other"), (whole, None)]
+    rows = spark.createDataFrame([(i, 7, *p) for i, p in enumerate(pairs)], "id int, fingerprint int, text string, b string")
+    table = fingerprints.add_fingerprints(rows, compare=["b"])
+    assert table.columns == ["id", "fingerprint", "b_fingerprint", "near_b"]
+    got = table.orderBy("id").collect()
+    near, same, empty, other, none = [r["near_b"] for r in got]
     assert abs(near - 1 / 3) < 0.15 and same == empty == 1 and other < 0.05 and none == 0
-    assert zlib.crc32(prints[0].encode()) == zlib.crc32(fingerprints.fingerprint_text(" ".join(base).encode()).encode())
+    assert got[0]["fingerprint"] == fingerprints.fingerprint_text(whole.encode()) and got[2]["fingerprint"] == ""
+    assert fingerprints.add_fingerprints(rows.limit(0)).count() == 0
 
 
 def test_samples_agree_as_often_as_very_long_texts_are_alike():
