@@ -11,19 +11,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from hardwood.llm.blocks import combine_keys, deal_blocks, key_links
 from hardwood.llm.components import connected_components, forest
-from hardwood.llm.idfilter import maybe_listed
+from hardwood.llm.idfilter import mark_listed
 from hardwood.llm.sketches import parity_keys
 from hardwood.llm.text import as_bytes, mix, shingle_set
 from hardwood.session import fresh_workspace
 
 #: Sets that a task remembers, so that copies of a text send their keys once from each task.
 REMEMBERED = 100_000
-#: Candidates that chance may chain together.  Longer chains are compared key by key, as
-#: their sets would meet in more blocks than they have keys.
-CHAIN = 200_000
 #: Elements of the sets in one block; every set counts BLOCK_ROW elements more.
 BLOCK, BLOCK_ROW = 1 << 20, 1 << 10
 #: Columns of the table of common elements that is multiplied at once.
@@ -104,12 +101,15 @@ def near_duplicates(
 
     def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(x.lower(), width) for x in as_bytes(batch.column("text"))]
+            found = [
+                (len(elements), class_of(elements))
+                for elements in (shingle_set(x.lower(), width) for x in as_bytes(batch.column("text")))
+            ]
             yield pa.record_batch(
                 {
                     "id": batch.column("id"),
-                    "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                    "class": pa.array([class_of(s) for s in sets], pa.int64()),
+                    "n_shingles": pa.array([size for size, _ in found], pa.int64()),
+                    "class": pa.array([name for _, name in found], pa.int64()),
                 }
             )
 
@@ -130,48 +130,17 @@ def near_duplicates(
                         sent.popitem()
                     found.append(parity_keys(elements, limit))
                     of.append(np.full(len(found[-1]), name))
-                yield pa.record_batch(
-                    {"key": pa.array(np.concatenate(found).view(np.int64)), "class": pa.array(np.concatenate(of))}
-                )
-
-    of_key = Window.partitionBy("key")
-    shared = (
-        texts.select("text")
-        .mapInArrow(keys, "key long, class long")
-        .withColumn("least", F.min("class").over(of_key))
-        .withColumn("most", F.max("class").over(of_key))
-        .where("least <> most")
-    )
-    shared.select("key", "class", "least").write.parquet(f"{path}/shared")
-    shared = spark.read.parquet(f"{path}/shared")
-
-    chains = connected_components(shared.where("class <> least").select("class", "least").distinct())
-    long = chains.groupBy("root").count().where(F.col("count") >= CHAIN).select(F.col("root").alias("long"))
-    members = chains.select(F.col("node").alias("class"), F.col("root").alias("chain"))
-    members = members.union(members.select("chain", "chain").distinct()).join(long, F.col("chain") == F.col("long"), "left")
-    by_key = members.where("long is not null").select("class").join(shared, "class").select("class", "key").distinct()
-    groups = members.where("long is null").select("class", F.col("chain").alias("group"))
-    groups = groups.union(by_key)
-
-    sized = rows.where("class is not null and id is not null").groupBy("class").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"))
-    wanted = members.select("class").join(sized, "class")
-
-    by_size = Window.partitionBy("group").orderBy("size", "class").rowsBetween(Window.unboundedPreceding, 0)
-    placed = groups.join(wanted, "class").withColumn(
-        "block", F.floor(F.sum(F.col("size") + BLOCK_ROW).over(by_size) / BLOCK)
-    )
-    ranges = placed.groupBy("group", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    after = ranges.select(F.col("group").alias("in"), F.col("block").alias("other"), F.col("low").alias("other_low"))
-    meets = ranges.join(
-        after,
-        (F.col("group") == F.col("in"))
-        & (F.col("other") >= F.col("block"))
-        & (F.col("other_low") * limit.numerator <= F.col("high") * limit.denominator),
-    ).select("group", F.col("block").alias("one"), "other")
-    sides = meets.select("group", "one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("block"))
+                every, classes = combine_keys(np.concatenate(found), np.concatenate(of))
+                yield pa.record_batch({"key": pa.array(every.view(np.int64)), "class": pa.array(classes)})
+
+    chains = connected_components(key_links(texts.select("text").mapInArrow(keys, "key long, class long")))
+    members = chains.select(F.col("node").alias("class"), F.col("root").alias("group"))
+    members = members.union(members.select("group", "group").distinct())
+    known = rows.where("class is not null and id is not null")
+    sized = known.groupBy("class").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"))
+    placed = members.join(sized, "class").withColumn("weight", F.col("size") + BLOCK_ROW)
     places = (
-        placed.select("group", "block", "class", "id")
-        .join(sides, ["group", "block"])
+        deal_blocks(placed, BLOCK, limit)
         .groupBy("id", "class")
         .agg(F.collect_list(F.struct("group", "one", "other", "block")).alias("places"))
     )
@@ -180,9 +149,9 @@ def near_duplicates(
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 200):
+            for at in range(0, whole.num_rows, 100):
                 rows = []
-                batch = whole.slice(at, 200)
+                batch = whole.slice(at, 100)
                 texts = as_bytes(batch.column("text"))
                 for text, name, where in zip(texts, batch.column("class"), batch.column("places"), strict=True):
                     elements = shingle_set(text.lower(), width)
@@ -192,7 +161,9 @@ def near_duplicates(
 
     in_blocks = pa.schema([(c, pa.int64()) for c in ("group", "one", "other", "block", "class")] + [("elements", pa.binary())])
     blocks = (
-        texts.where(maybe_listed(places.select("id"), F.col("id")))
+        mark_listed(texts, places.select("id"), "id")
+        .where("maybe")
+        .select("row.*")
         .join(places, "id")
         .select("text", "class", "places")
         .mapInArrow(sets, "`group` long, one long, other long, block long, class long, elements binary")

@@ -56,8 +56,7 @@ def _components(texts, width, threshold):
 
 @pytest.mark.parametrize("small_blocks", [False, True])
 def test_components_match_brute_force(docs, monkeypatch, small_blocks):
-    if small_blocks:  # every chain is long and every block holds a few sets
-        monkeypatch.setattr(neardup, "CHAIN", 3)
+    if small_blocks:  # every block holds a few sets
         monkeypatch.setattr(neardup, "BLOCK", 1 << 13)
     draw = random.Random(5)
     texts = [None, "", " \n", "one", "One", "one two three", "one two three"]
@@ -79,7 +78,7 @@ def test_similar_sets_share_a_key():
     draw = np.random.default_rng(3)
     for size in (2, 5, 7, 11, 30, 200, 900):
         for _ in range(60):
-            whole = np.unique(draw.integers(0, 1 << 63, size, np.uint64))
+            whole = np.unique(draw.integers(0, 1 << 64, size, np.uint64))
             lost = int(len(whole) * 0.2)
             part = np.sort(draw.permutation(whole)[lost:])
             if len(part) < len(whole):
