@@ -34,24 +34,24 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _slices(data: bytes) -> Iterator[bytes]:
+def _slices(data: bytes, space: np.ndarray) -> Iterator[bytes]:
     """Cuts a text into pieces of about SLICE_BYTES that never split a word."""
     start = 0
     while len(data) - start > SLICE_BYTES:
         end = start + SLICE_BYTES
-        while end < len(data) and not _SPACE[data[end]]:
+        while end < len(data) and not space[data[end]]:
             end += 1
         yield data[start:end]
         start = end
     yield data[start:]
 
 
-def word_hashes(data: bytes) -> np.ndarray:
-    """A 64-bit hash for each word of a text, in order."""
+def word_hashes(data: bytes, space: np.ndarray = _SPACE) -> np.ndarray:
+    """A 64-bit hash for each word of a text, in order.  ``space`` tells for each byte whether it separates words."""
     found = []
-    for part in _slices(data):
+    for part in _slices(data, space):
         raw = np.frombuffer(part, np.uint8)
-        inside = ~_SPACE[raw]
+        inside = ~space[raw]
         starts = inside.copy()
         starts[1:] &= ~inside[:-1]
         first = np.flatnonzero(starts[inside])
