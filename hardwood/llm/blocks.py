@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hardwood.llm.components import connected_components
 from hardwood.llm.text import mix
 
 #: Sizes that differ by less than this factor are in the same range.
 RANGE = 1.05
+#: Rows that leave a task together.
+ROWS = 10_000
 
 
 def combine_keys(keys: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,6 +44,47 @@ def key_links(keys: DataFrame) -> DataFrame:
     return keys.withColumn("least", least).where("class <> least").select("class", "least").distinct()
 
 
+def grouped(links: DataFrame) -> DataFrame:
+    """Rows (class, group) for all classes that links connect with others."""
+    chains = connected_components(links).select(F.col("node").alias("class"), F.col("root").alias("group"))
+    return chains.union(chains.select("group", "group").distinct())
+
+
+def per_group(keys: list[str], make: Callable[[pa.Table], np.ndarray], schema: pa.Schema) -> Callable:
+    """For mapInArrow over rows sorted by ``keys``: the rows of integers that ``make`` finds for each group."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        name: tuple = ()
+        found, count = [], 0
+        for batch in batches:
+            values = np.column_stack([batch.column(k).to_numpy() for k in keys])
+            edges = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist(), len(values)]
+            for start, end in pairwise(edges):
+                if start == end:
+                    continue
+                if held and tuple(values[start]) != name:
+                    found.append(make(pa.Table.from_batches(held)))
+                    count += len(found[-1])
+                    held = []
+                name = tuple(values[start])
+                held.append(batch.slice(start, end - start))
+            if count > ROWS:
+                yield _rows(found, schema)
+                found, count = [], 0
+        if held:
+            found.append(make(pa.Table.from_batches(held)))
+        if found:
+            yield _rows(found, schema)
+
+    return run
+
+
+def _rows(found: list[np.ndarray], schema: pa.Schema) -> pa.RecordBatch:
+    every = np.concatenate(found)
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in every.T], schema=schema)
+
+
 def deal_blocks(members: DataFrame, block_weight: int, threshold: Fraction) -> DataFrame:
     """Where each set is compared: ``members`` with columns one, other and block.
 

@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from hardwood.llm import neardup
+from hardwood.llm import neardup, oddsketch, sets
 from hardwood.llm.components import connected_components
 from hardwood.llm.lines import drop_shared_lines
 from hardwood.llm.sketches import parity_keys
@@ -41,23 +41,25 @@ def _shingles(text, width):
 
 
 def _components(texts, width, threshold):
-    sets, parent = [_shingles(t, width) for t in texts], list(range(len(texts)))
+    own, parent = [_shingles(t, width) for t in texts], list(range(len(texts)))
 
     def root(x):
         return x if parent[x] == x else root(parent[x])
 
-    for j, b in enumerate(sets):
-        for i, a in enumerate(sets[:j]):
+    for j, b in enumerate(own):
+        for i, a in enumerate(own[:j]):
             if a and b and len(a & b) >= threshold * len(a | b):
                 x, y = root(i), root(j)
                 parent[max(x, y)] = min(x, y)
-    return {i: (len(s), root(i)) for i, s in enumerate(sets)}
+    return {i: (len(s), root(i)) for i, s in enumerate(own)}
 
 
+@pytest.mark.parametrize("find", [neardup.near_duplicates, oddsketch.minhash_duplicates])
 @pytest.mark.parametrize("small_blocks", [False, True])
-def test_components_match_brute_force(docs, monkeypatch, small_blocks):
+def test_components_match_brute_force(docs, monkeypatch, find, small_blocks):
     if small_blocks:  # every block holds a few sets
-        monkeypatch.setattr(neardup, "BLOCK", 1 << 13)
+        monkeypatch.setattr(sets, "BLOCK", 1 << 13)
+        monkeypatch.setattr(oddsketch, "BLOCK", 5)
     draw = random.Random(5)
     texts = [None, "", " \n", "one", "One", "one two three", "one two three"]
     for _ in range(12):
@@ -68,7 +70,7 @@ def test_components_match_brute_force(docs, monkeypatch, small_blocks):
             for _ in range(draw.randrange(1, max(2, len(base) // 20 + 2))):
                 edited[draw.randrange(len(edited))] = f"n{draw.randrange(10**6)}"
             texts.append(" ".join(edited[: draw.choice([len(edited), len(edited) - 1])]))
-    got = neardup.near_duplicates(docs(*texts), width=3, threshold=0.8)
+    got = find(docs(*texts), width=3, threshold=0.8)
     expected = _components(texts, 3, Fraction(8, 10))
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got.collect()} == expected
     assert len({c for _, c in expected.values()}) < len(texts) - 20
@@ -86,6 +88,31 @@ def test_similar_sets_share_a_key():
                 assert len(np.intersect1d(*keys))
 
 
+def test_odd_sketches_tell_high_similarities():
+    draw = np.random.default_rng(6)
+    wrong, limit = [], oddsketch.most_different_bits(0.8)
+    for same in (1.0, 0.95, 0.9, 0.8, 0.3):
+        for _ in range(40):
+            whole = draw.integers(0, 1 << 64, 1200, np.uint64)
+            common = round(len(whole) * same)  # of the union of both
+            one, other = whole[: (common + 1200) // 2], np.r_[whole[:common], whole[(common + 1200) // 2 :]]
+            samples = np.stack([oddsketch.minhash(one), oddsketch.minhash(other)])
+            bits = oddsketch.odd_sketches(samples)
+            different = int(np.bitwise_count(bits[0] ^ bits[1]).sum())
+            assert (different <= limit) == (same > 0.5)
+            if same > 0.5:
+                wrong.append(abs(oddsketch.similarity(different) - same))
+                assert len(np.intersect1d(*oddsketch.band_keys(samples)))
+    assert np.mean(wrong) < 0.02
+
+
+def test_kept_rows_of_groups(docs):
+    text = " ".join(f"w{i}" for i in range(60))
+    got = {r["doc_id"]: r["kept"] for r in oddsketch.minhash_duplicates(docs("other", text, text, text + " x", None, "", None)).collect()}
+    assert got == {0: True, 1: True, 2: False, 3: False, 4: True, 5: True, 6: True}
+    assert oddsketch.minhash_duplicates(docs("x").limit(0)).count() == 0
+
+
 def test_components_of_long_chains(spark):
     chain = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (7, 7)]
     edges = spark.createDataFrame(chain, "a long, b long")
