@@ -119,14 +119,14 @@ def kept_games(
     ).distinct()
 
 
-def plays_for_worklist(plays: DataFrame, games: DataFrame) -> DataFrame:
+def plays_for_worklist(plays: DataFrame, games: DataFrame, copies: bool = False) -> DataFrame:
     """Latest-fetch plays of each listed game, with its folder columns.
 
     Plays of games not in the work list are not landed; listed games without
     plays give no rows.  Columns are cast to one fixed schema first, so every
-    game's file agrees on types.
+    game's file agrees on types.  ``copies`` keeps exact repeats.
     """
-    selected = current_plays(plays, games)
+    selected = current_plays(plays, games, copies)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.LANDED_PLAY]
     return selected.select(*cols, *schemas.PLAY_PATH_COLUMNS)
 
@@ -226,14 +226,15 @@ def season_label_of(day) -> str:
     return f"{start}-{(start + 1) % 100:02d}"
 
 
-def last_ingested_date(landed_plays: DataFrame, as_of) -> DataFrame:
+def last_ingested_date(landed: DataFrame, as_of) -> DataFrame:
     """Latest landed play day of the as-of date's season, both types, and the next day.
 
-    One row; both dates are NULL when the season has nothing landed.  The
-    season filter hits a folder column, so only that season's folders are read.
+    ``landed`` has the folder columns, from landed plays or from a list of the games
+    that have any.  One row; both dates are NULL when the season has nothing landed.
+    The season filter hits a folder column, so only that season's folders are read.
     """
     label = season_label_of(as_of)
-    last = landed_plays.where(F.col("partition_0") == label).agg(
+    last = landed.where(F.col("partition_0") == label).agg(
         F.max(F.to_date("partition_2")).alias("last_date")
     )
     return last.select(

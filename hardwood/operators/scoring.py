@@ -251,38 +251,25 @@ def margin_timeline(stg_plays: DataFrame) -> DataFrame:
     the minutes carries the score forward to minutes without scoring.  The
     minute grid of a game is 48 minutes plus 5 per overtime period seen.
     """
-    rows = scored_rows(stg_plays).where(
-        F.col("minutes_left").isNotNull()
-        & F.col("seconds_left").isNotNull()
-        & F.col("miliseconds_left").isNotNull()
-        & F.col("quarter").isNotNull()
-    )
     elapsed = elapsed_seconds("quarter", "minutes_left", "seconds_left", "miliseconds_left")
-    bucketed = rows.withColumn(
-        "minute", F.greatest(F.ceil(elapsed / 60.0), F.lit(1)).cast("int")
-    ).groupBy("game_id", "minute").agg(
-        F.max(F.struct(*ORDER_KEYS, "home", "away")).alias("last")
+    shown = is_scored_row("score_home", "score_away") & elapsed.isNotNull()
+    place = F.struct(*ORDER_KEYS, score_value("score_home").alias("home"), score_value("score_away").alias("away"))
+    bucketed = (
+        stg_plays.withColumn("minute", F.when(shown, F.greatest(F.ceil(elapsed / 60.0), F.lit(1)).cast("int")))
+        .groupBy("game_id", "minute")
+        .agg(F.max(F.when(shown, place)).alias("last"), F.max("quarter").alias("_q"))
     )
-    lengths = stg_plays.groupBy("game_id").agg(F.max("quarter").alias("_q"))
-    grid = lengths.select(
-        "game_id",
-        F.explode(
-            F.sequence(
-                F.lit(1),
-                (
-                    F.lit(REGULATION_SECONDS // 60)
-                    + 5 * F.greatest(F.coalesce(F.col("_q"), F.lit(4)) - 4, F.lit(0))
-                ).cast("int"),
-            )
-        ).alias("minute"),
+    # One row per game, with an entry for each minute that has scored rows.
+    games = bucketed.groupBy("game_id").agg(
+        F.max("_q").alias("_q"),
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("minute").isNotNull(), F.struct("minute", "last")))
+        ).alias("_scores"),
     )
-    carried = grid.join(bucketed, ["game_id", "minute"], "left").withColumn(
-        "_asof",
-        F.max("last").over(
-            Window.partitionBy("game_id")
-            .orderBy("minute")
-            .rowsBetween(Window.unboundedPreceding, 0)
-        ),
+    length = F.lit(REGULATION_SECONDS // 60) + 5 * F.greatest(F.coalesce(F.col("_q"), F.lit(4)) - 4, F.lit(0))
+    upto = Window.partitionBy("game_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    carried = games.withColumn("minute", F.explode(F.sequence(F.lit(1), length.cast("int")))).withColumn(
+        "_asof", F.max(F.try_element_at("_scores", F.col("minute"))).over(upto)
     )
     home = F.coalesce(F.col("_asof.home"), F.lit(0))
     away = F.coalesce(F.col("_asof.away"), F.lit(0))

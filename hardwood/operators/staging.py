@@ -41,8 +41,9 @@ def stage_gamelogs(landed: DataFrame, mark=None) -> DataFrame:
 
     The feed code is kept as ``orig_season_id``; ``season_id`` becomes the
     season label and ``season_type`` the routed type, both from the folders.
+    The mark is compared with the date folder, so older folders are not read.
     """
-    kept = high_water_filter(competitive_games(landed), mark, "game_date")
+    kept = high_water_filter(competitive_games(landed), mark, "partition_2")
     renamed = {
         "orig_season_id": F.col("season_id"),
         "season_id": F.col("partition_0").cast("string"),

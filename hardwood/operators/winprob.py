@@ -53,6 +53,7 @@ def game_states(flags: DataFrame) -> DataFrame:
     """
     elapsed = elapsed_seconds("quarter", "minutes_left", "seconds_left", "miliseconds_left")
     base = flags.select(
+        *(["_pos"] if "_pos" in flags.columns else []),
         "game_id",
         "action_number",
         "action_id",

@@ -14,6 +14,28 @@ from hardwood.operators.possessions import possession_flags
 from hardwood.operators.staging import stage_gamelogs, stage_plays
 from hardwood.sources.feeds import current_game_rows, game_feed, play_feed
 
+#: Staged columns that possession analytics use.
+FLAGGED_COLUMNS = [
+    "game_id",
+    "game_date",
+    "season_id",
+    "season_type",
+    "action_number",
+    "action_id",
+    "quarter",
+    "minutes_left",
+    "seconds_left",
+    "miliseconds_left",
+    "team_id",
+    "team_tricode",
+    "location",
+    "action_type",
+    "description",
+    "shot_value",
+    "score_home",
+    "score_away",
+]
+
 
 def current_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest fetch of each league team-game row."""
@@ -39,6 +61,16 @@ def staged_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_plays(landed_plays(spark, data_dir))
 
 
+def narrow_plays(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Some columns of the staged plays, which must include game_id and action_id.
+
+    Exact repeats are dropped after choosing the columns, which lets Spark hash the
+    rows instead of sorting them.
+    """
+    games = kept_games(current_games(spark, data_dir))
+    return stage_plays(plays_for_worklist(play_feed(spark, data_dir), games, copies=True)).select(*columns).distinct()
+
+
 def flagged_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged plays with possession flags and the backfilled team."""
-    return possession_flags(staged_plays(spark, data_dir))
+    """Staged plays with possession flags and the backfilled team, without shot positions and player names."""
+    return possession_flags(narrow_plays(spark, data_dir, FLAGGED_COLUMNS))

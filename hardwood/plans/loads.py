@@ -160,7 +160,9 @@ def landed_play_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_ingested_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest landed play day of the 2025-26 season and the next day to load."""
-    return last_ingested_date(frames.landed_plays(spark, data_dir), LAST_INGESTED_AS_OF)
+    games = kept_games(frames.current_games(spark, data_dir))
+    with_plays = games.join(play_feed(spark, data_dir).select("gameid"), "gameid", "left_semi")
+    return last_ingested_date(with_plays, LAST_INGESTED_AS_OF)
 
 
 def high_water_mark_job(spark: SparkSession, data_dir: str) -> DataFrame:

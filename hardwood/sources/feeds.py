@@ -91,9 +91,12 @@ def latest_play_fetches(plays: DataFrame) -> DataFrame:
     return plays.groupBy("gameid").agg(F.max("fetched_at").alias("fetched_at"))
 
 
-def current_plays(plays: DataFrame, games: DataFrame | None = None) -> DataFrame:
+def current_plays(plays: DataFrame, games: DataFrame | None = None, copies: bool = False) -> DataFrame:
     """Plays of each game's latest fetch only, exact repeats once.
 
+    With ``copies`` repeats stay; a caller that needs few columns drops them more
+    cheaply with ``distinct`` after choosing these.
+
     ``games`` optionally restricts the result to a work list (a frame with a
     ``gameid`` column and any extra columns to attach).  The work list and the
     latest fetch times are one row per game; adaptive execution broadcasts
@@ -106,6 +109,5 @@ def current_plays(plays: DataFrame, games: DataFrame | None = None) -> DataFrame
     latest = latest_play_fetches(plays)
     if games is not None:
         latest = latest.join(games, "gameid", "inner")
-    return plays.join(latest, ["gameid", "fetched_at"], "inner").dropDuplicates(
-        ["gameid", "actionid", "fetched_at"]
-    )
+    current = plays.join(latest, ["gameid", "fetched_at"], "inner")
+    return current if copies else current.dropDuplicates(["gameid", "actionid", "fetched_at"])

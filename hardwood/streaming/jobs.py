@@ -33,6 +33,7 @@ from hardwood.sinks.tables import (
 from hardwood.sources.feeds import current_plays
 from hardwood.streaming.common import (
     batch_log_write,
+    pending_path,
     read_parquet_stream,
     replace_folders,
     run_until_caught_up,
@@ -99,7 +100,7 @@ def ingest_gamelog_feed(
     stream = read_parquet_stream(spark, feed_path, schemas.GAME_FEED, files_per_batch)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_gamelog_batch(spark, batch, target, f"{checkpoint}-pending/{batch_id}")
+        merge_gamelog_batch(spark, batch, target, pending_path(checkpoint, batch_id))
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge_batch), checkpoint)
 
@@ -118,14 +119,14 @@ def live_standings(
     """Keep standings current as box scores land, corrections included.
 
     Each batch is merged into the staged state table; then only the seasons
-    the batch touched are re-ranked from the state and their standings
+    whose rows changed, also by games that moved elsewhere, are re-ranked from the state and their standings
     partitions replaced.
     """
     stream = read_parquet_stream(spark, feed_path, schemas.GAME_FEED, files_per_batch)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_gamelog_batch(spark, batch, state, f"{checkpoint}-pending/{batch_id}")
-        touched = merged.select("season_id").distinct()
+        seasons = merge_gamelog_batch(spark, batch, state, pending_path(checkpoint, batch_id))
+        touched = spark.createDataFrame([(s,) for s in seasons], "season_id string")
         staged = read_merged_gamelogs(spark, state).join(touched, "season_id", "left_semi")
         ranked = season_overview(staged, ordered=False)
         # One marker row per touched season, so that a season whose rows were
@@ -235,7 +236,7 @@ def dedup_play_feed(
             kept = stored.join(touched, "game_folder", "left_semi").select(*combined.columns)
             combined = kept.unionByName(combined)
         newest = current_plays(combined).withColumn("game_folder", folder)
-        replace_folders(newest, target, ["game_folder"], f"{checkpoint}-pending/{batch_id}")
+        replace_folders(newest, target, ["game_folder"], pending_path(checkpoint, batch_id))
 
     run_until_caught_up(plays.writeStream.foreachBatch(replace_games), checkpoint)
 

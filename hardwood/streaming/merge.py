@@ -29,9 +29,9 @@ from hardwood.functions.seasons import (
     season_type_for_code,
 )
 from hardwood.session import fresh_workspace
-from hardwood.sinks.tables import read_table_or_none
+from hardwood.sinks.tables import partition_overwrite, read_table_or_none
 from hardwood.sources.feeds import current_game_rows
-from hardwood.streaming.common import replace_folders
+from hardwood.streaming.common import pending_rows
 
 STATE_PARTITIONS = ["season_id", "game_date"]
 VERSION_COLUMNS = ["fetched_at", "is_current"]
@@ -92,13 +92,14 @@ def _folder_markers(folders: DataFrame) -> DataFrame:
 
 def merge_gamelog_batch(
     spark: SparkSession, feed_rows: DataFrame, target: str, pending: str | None = None
-) -> DataFrame:
+) -> list[str]:
     """Merge one batch of raw feed rows into the staged table at ``target``.
 
     Touched folders are the batch's own dates plus the dates where older
     versions of the batch's keys are stored (found from the key columns
     only), so a key whose date changed leaves its old folder.  Returns the
-    staged versions of the batch.  Re-merging a batch rewrites the same rows.
+    seasons of all rewritten folders, which include those that a game has left.
+    Re-merging a batch rewrites the same rows.
     A stream gives each batch its own ``pending`` folder, which makes the merge
     safe to repeat after a stop (see ``common.replace_folders``).
     """
@@ -121,8 +122,9 @@ def merge_gamelog_batch(
         # Semi-join on the folder columns: only touched folders are read.
         combined = live.join(touched, STATE_PARTITIONS, "left_semi").unionByName(updates)
     merged = newest_versions(combined).unionByName(_folder_markers(touched))
-    replace_folders(merged, target, STATE_PARTITIONS, pending or f"{fresh_workspace(spark, 'merge')}/rows")
-    return updates
+    with pending_rows(merged, pending or f"{fresh_workspace(spark, 'merge')}/rows") as rows:
+        partition_overwrite(rows, target, STATE_PARTITIONS)
+        return [r[0] for r in rows.select("season_id").distinct().collect()]  # one row for each season
 
 
 def read_merged_gamelogs(spark: SparkSession, target: str) -> DataFrame:

@@ -297,3 +297,41 @@ def test_merge_moves_a_key_whose_date_changed(spark):
     merge_gamelog_batch(spark, spark.createDataFrame(moved, schemas.GAME_FEED), target)
     rows = read_merged_gamelogs(spark, target).collect()
     assert len(rows) == 2 and {str(r["game_date"]) for r in rows} == {"2024-10-23"}
+
+
+def test_live_standings_rank_the_season_that_a_game_has_left(spark):
+    import datetime as dt
+
+    from test_fixtures import FETCH, _game_rows
+
+    # Made-up fetches: a game first landed on 1 October, then corrected to 30 September,
+    # which belongs to the season before.
+    first = _game_rows("2", "2024-10-01", "A", "B", "0022400001")
+    moved = [r[:5] + ("2024-09-30",) + r[6:-1] + (FETCH + dt.timedelta(days=2),) for r in first]
+    other = _game_rows("2", "2024-10-22", "C", "D", "0022400002")
+    work = _scratch()
+    for i, rows in enumerate([first + other, moved]):
+        spark.createDataFrame(rows, schemas.GAME_FEED).coalesce(1).write.parquet(f"{work}/feed/part{i}")
+    jobs.live_standings(spark, f"{work}/feed/*", f"{work}/state", f"{work}/standings", f"{work}/ck", files_per_batch=1)
+    got = jobs.read_standings(spark, f"{work}/standings").collect()
+    assert {(r["team_abbreviation"], r["season_id"]) for r in got} == {(r[2], "2023-24") for r in first} | {
+        (r[2], "2024-25") for r in other
+    }
+
+
+def test_a_new_checkpoint_ignores_rows_of_a_repeated_batch(spark):
+    from test_fixtures import _game_rows
+
+    from hardwood.streaming.common import pending_path
+
+    # Made-up feeds: a batch that was repeated after a stop leaves nothing for a new stream at the same place.
+    work = _scratch()
+    old = spark.createDataFrame(_game_rows("2", "2024-10-22", "A", "B", "0022400001"), schemas.GAME_FEED)
+    new = spark.createDataFrame(_game_rows("2", "2024-10-23", "C", "D", "0022400002"), schemas.GAME_FEED)
+    pending = pending_path(f"{work}/ck", 0)
+    merge_gamelog_batch(spark, old, f"{work}/first", f"{work}/kept")
+    spark.read.parquet(f"{work}/first").write.parquet(pending)  # as a stop leaves them
+    merge_gamelog_batch(spark, old, f"{work}/table", pending)
+    assert not os.path.exists(pending)
+    merge_gamelog_batch(spark, new, f"{work}/table", pending)
+    assert {r["game_id"] for r in read_merged_gamelogs(spark, f"{work}/table").collect()} == {"0022400001", "0022400002"}

@@ -2,11 +2,12 @@
 
 import tempfile
 
-from hardwood.operators.ingest import write_landed_plays
-from hardwood.operators.possessions import possession_flags
-from hardwood.operators.staging import stage_plays
-from hardwood.plans import frames, models
-from hardwood.sources.landed import plays_parquet_scan
+from hardwood.operators.ingest import write_landed_gamelogs, write_landed_plays
+from hardwood.operators.possessions import possession_flags, possession_table
+from hardwood.operators.scoring import margin_timeline
+from hardwood.operators.staging import stage_gamelogs, stage_plays
+from hardwood.plans import frames, loads, models
+from hardwood.sources.landed import gamelogs_csv_scan, plays_parquet_scan
 
 
 def _plan(df) -> str:
@@ -52,3 +53,33 @@ def test_core_plans_have_no_python(spark, data_root):
     ):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_marked_gamelogs_prune_date_folders(spark, data_root):
+    root = tempfile.mkdtemp(prefix="hardwood-plan-")
+    write_landed_gamelogs(frames.landed_gamelogs(spark, f"{data_root}/sf0.001"), root)
+    plan = _plan(stage_gamelogs(gamelogs_csv_scan(spark, root), mark="2021-01-01").select("game_id"))
+    scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+    assert "partition_2" in scan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_last_ingested_date_reads_game_ids_only(spark, data_root):
+    plan = _plan(loads.last_ingested_date_job(spark, f"{data_root}/sf0.001"))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "play_feed" in line]
+    assert scans and all("ReadSchema: struct<gameid:string>" in line for line in scans)
+
+
+def test_possession_plan_numbers_the_plays_once(spark, data_root, monkeypatch):
+    from hardwood.operators import sequence
+
+    numbered = []
+    real = sequence.cut_lineage
+    monkeypatch.setattr(sequence, "cut_lineage", lambda df: numbered.append(1) or real(df))
+    plan = _plan(possession_table(frames.flagged_plays(spark, f"{data_root}/sf0.001")))
+    assert len(numbered) == 1 and "play_feed" not in plan
+
+
+def test_margin_timeline_reads_the_plays_once(spark, data_root):
+    frames.staged_plays(spark, f"{data_root}/sf0.001").write.parquet(path := f"{tempfile.mkdtemp(prefix='hardwood-plan-')}/plays")
+    plan = _plan(margin_timeline(spark.read.parquet(path)))
+    assert plan.split("Initial Plan")[0].count("FileScan") == 1
