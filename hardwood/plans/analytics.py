@@ -7,25 +7,31 @@ raw tables in ``data_dir`` (through the staged frames of ``plans.frames``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hardwood.functions.seasons import season_code
 from hardwood.operators import (
+    activity,
     games,
     lineups,
+    patterns,
     payments,
     possessions,
     quality,
     ratings,
     scoring,
+    shots,
     sketches,
+    standings,
     winprob,
 )
 from hardwood.operators.ingest import game_worklist
 from hardwood.plans import frames
 from hardwood.session import fresh_workspace
-from hardwood.sources.feeds import game_feed, lineup_feed, play_feed, transactions
+from hardwood.sources.feeds import game_feed, league_rows, lineup_feed, play_feed, transactions
 
 LOADED_CODES = ("2", "4", "5", "6")
+COURT_TIME_COLUMNS = ["game_id", "action_id", "season_id", "quarter", "minutes_left", "seconds_left", "miliseconds_left"]
 
 
 # Game-level analytics over staged gamelogs.
@@ -240,6 +246,40 @@ def adjusted_plus_minus_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineups.adjusted_plus_minus(owned, lineup_feed(spark, data_dir))
 
 
+def shared_court_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lineups.shared_court_time(frames.narrow_plays(spark, data_dir, COURT_TIME_COLUMNS), lineup_feed(spark, data_dir))
+
+
+# Standings as they were known, shots and patterns of plays.
+
+def standings_as_known_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standings at every month end, as known two and sixty days later."""
+    feed = game_feed(spark, data_dir)
+    return standings.standings_as_known(feed, standings.month_end_views(league_rows(feed)))
+
+
+def shooting_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    plays = frames.narrow_plays(spark, data_dir, ["game_id", "action_id", "action_type", "player_id", *shots.CUBE])
+    return shots.shooting_cube(plays)
+
+
+def shot_hot_spots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ["game_id", "action_id", "action_type", "season_id", "team_id", "xlegacy", "ylegacy"]
+    return shots.shot_hot_spots(frames.narrow_plays(spark, data_dir, columns))
+
+
+def frequent_play_patterns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.frequent_play_patterns(frames.flagged_plays(spark, data_dir))
+
+
+def active_players_in_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players active in the 30 days up to each game date, from summaries that are stored first."""
+    summaries = f"{fresh_workspace(spark, 'active_players')}/gold/daily_players"
+    activity.store_daily_players(frames.narrow_plays(spark, data_dir, ["game_id", "action_id", "game_date", "player_id"]), summaries)
+    days = spark.read.schema(activity.SUMMARY).parquet(summaries).select(F.col("game_date").alias("last_date"))
+    return activity.active_players(spark, summaries, days.withColumn("first_date", F.date_sub("last_date", 29)))
+
+
 # Sketches.
 
 def approx_distinct_players_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,26 @@ def test_plus_minus_equals_a_replay(league):
     assert sorted(found) == sorted((*key, value) for key, value in expected.items())
 
 
+def test_shared_court_time_equals_a_replay(league):
+    flags, feed, plays, replay = league
+    reached, seconds, games = {}, defaultdict(float), defaultdict(set)
+    for r in plays:
+        if None in (r.minutes_left, r.seconds_left, r.miliseconds_left):
+            continue
+        left = 60 * r.minutes_left + r.seconds_left + r.miliseconds_left / 100
+        elapsed = 720 * r.quarter - left if r.quarter <= 4 else 2880 + 300 * (r.quarter - 4) - left
+        span = max(elapsed - reached.get(r.game_id, 0), 0)
+        reached[r.game_id] = max(elapsed, reached.get(r.game_id, elapsed))
+        on_court = sorted(replay.on_court(r.game_id, r.action_id))
+        for team, one in on_court:
+            for other_team, other in on_court:
+                if team == other_team and one < other:
+                    seconds[r.season_id, team, one, other] += span
+                    games[r.season_id, team, one, other].add(r.game_id)
+    found = {tuple(r)[:4]: (r["games"], r["seconds"]) for r in lineups.shared_court_time(flags, feed).collect()}
+    assert found == {k: (len(games[k]), pytest.approx(s, abs=1e-6)) for k, s in seconds.items()} and found
+
+
 def test_units_equal_a_replay(league):
     flags, feed, plays, replay = league
     games, sums = defaultdict(set), defaultdict(lambda: np.zeros(3, int))

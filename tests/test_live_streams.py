@@ -1,5 +1,6 @@
 """Streams over games that are still being landed: any batch split, restarts and late rows."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,6 +13,7 @@ from hardwood.operators.ingest import kept_games
 from hardwood.plans import frames
 from hardwood.sources.feeds import play_feed
 from hardwood.streaming.live_possessions import flag_live_plays, read_live_possessions
+from hardwood.streaming.missing_plays import missing_plays, watch_landings
 
 
 def _scratch():
@@ -48,3 +50,45 @@ def test_live_flags_equal_those_of_whole_games(spark, data_root, folder):
     batches = spark.read.parquet(f"{work}/log").select("batch_id").distinct().count()
     flag_live_plays(spark, f"{work}/seen/*", f"{work}/log", f"{work}/ck", files_per_batch=1)
     assert spark.read.parquet(f"{work}/log").select("batch_id").distinct().count() == batches
+
+
+def test_alerts_come_in_time_and_late_rows_withdraw_them(spark):
+    # Made-up landings: hours after the start at which each game's box scores and plays were fetched.
+    start, work = dt.datetime(2024, 11, 1, tzinfo=dt.timezone.utc), _scratch()
+    box = {"in time": [0, 50], "exactly": [1], "late": [2], "never": [3, 1], "before": [9], "withdrawn": [0], "other": [0], "recent": [90]}
+    plays = {"in time": [20], "exactly": [25], "late": [26.1, 40], "before": [0], "recent": [200], "unknown": [5]}
+
+    def land(part, boxes, played):
+        at = lambda hours: start + dt.timedelta(hours=hours)
+        rows = [(g, "10" if g == "other" else "00", "22024", at(h)) for g, hours in boxes.items() for h in hours]
+        games = spark.createDataFrame(rows, "game_id string, league_id string, season_id string, fetched_at timestamp")
+        found = spark.createDataFrame([(g, at(h)) for g, hours in played.items() for h in hours], "gameid string, fetched_at timestamp")
+        for name, table in (("games", games), ("plays", found)):
+            table.coalesce(1).write.parquet(f"{work}/{name}/{part}")
+
+    def run():
+        watch_landings(spark, f"{work}/games/*", f"{work}/plays/*", f"{work}/log", f"{work}/alerts", f"{work}/ck")
+        return {r["game_id"] for r in missing_plays(spark.read.parquet(f"{work}/log")).collect()}
+
+    land(1, {g: h for g, h in box.items() if g != "recent"}, {"in time": [20], "before": [0], "unknown": [5]})
+    assert run() == {"exactly", "late", "never", "withdrawn"}
+    raised = {r["game_id"]: r["box_landed_at"] for r in spark.read.parquet(f"{work}/alerts").collect()}
+    assert set(raised) == {"exactly", "late", "never", "withdrawn"}  # the newest fetch is 50 hours old
+    land(2, {"recent": [90]}, plays | {"withdrawn": [23]})
+    assert run() == {"late", "never", "recent"} == run()
+    assert "recent" in {r["game_id"] for r in spark.read.parquet(f"{work}/alerts").where("batch_id > 0").collect()}
+
+
+def test_alerts_equal_a_plain_version(spark, data_root):
+    import pandas as pd
+
+    from hardwood.plans.streams import missing_plays_alert_job
+
+    for folder in ("sf0.1", "odd"):
+        games = pd.read_parquet(f"{data_root}/{folder}/game_feed.parquet")
+        games = games[(games["league_id"] == "00") & games["season_id"].fillna("").str[:1].isin(list("2456"))]
+        plays = pd.read_parquet(f"{data_root}/{folder}/play_feed.parquet").groupby("gameid")["fetched_at"].min()
+        box = games.groupby("game_id")["fetched_at"].min()
+        first = plays.reindex(box.index)
+        expected = set(box.index[first.isna() | (first > box + pd.Timedelta(hours=24))])
+        assert {r["game_id"] for r in missing_plays_alert_job(spark, f"{data_root}/{folder}").collect()} == expected
