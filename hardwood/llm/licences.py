@@ -29,51 +29,81 @@ NOTICES = {
 }
 #: How freely a text under each licence may be reused: 1 with a notice at most, 0 not at all.
 FREEDOM = {
-    "unlicense": 1.0,
-    "mit": 1.0,
-    "bsd": 1.0,
+    "0bsd": 1.0,
+    "afl": 0.9,
+    "agpl": 0.2,
     "apache": 0.9,
+    "artistic": 0.8,
+    "blueoak": 1.0,
+    "bsd": 1.0,
+    "bsl": 1.0,
     "cc-by": 0.9,
-    "mpl": 0.6,
-    "lgpl": 0.5,
+    "cc-by-nc": 0.2,
+    "cc-by-nd": 0.2,
+    "cc-by-sa": 0.6,
+    "cc0": 1.0,
+    "cddl": 0.6,
+    "cecill": 0.4,
+    "ecl": 0.9,
+    "epl": 0.6,
+    "eupl": 0.4,
+    "gfdl": 0.3,
     "gpl": 0.3,
-    "agpl": 0.2,
+    "isc": 1.0,
+    "lgpl": 0.5,
+    "mit": 1.0,
+    "mpl": 0.6,
+    "ms-pl": 0.8,
+    "ncsa": 1.0,
+    "odbl": 0.5,
+    "ofl": 0.8,
+    "osl": 0.3,
+    "pddl": 1.0,
+    "postgresql": 1.0,
     "proprietary": 0.0,
+    "python": 0.9,
+    "unlicense": 1.0,
+    "upl": 1.0,
+    "wtfpl": 1.0,
+    "x11": 1.0,
+    "zlib": 1.0,
 }
 #: How an exception eases a licence that it is added to.
 EXCEPTION_EASES = 0.2
 
 TAG = "spdx license identifier"
 _TAG = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)")
-_PART = re.compile(r"[()]|[a-z0-9][a-z0-9.+-]*")
-_FAMILIES = {"0bsd": "bsd", "cc0": "unlicense"} | {name: name for name in FREEDOM}
+#: Brackets and identifiers, which end in a letter, digit or plus sign.
+_PART = re.compile(r"[()]|[a-z0-9](?:[a-z0-9.+-]*[a-z0-9+])?")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 #: Everything but digits, lower-case letters and characters beyond ASCII separates words.
 _SEPARATORS = bytes(b if b > 127 or chr(b).isdigit() or chr(b).islower() else 32 for b in range(256))
 
 
 def family(name: str) -> str | None:
-    """The licence family of an identifier such as apache-2.0 or gpl-3.0-or-later."""
-    return next((f for start, f in _FAMILIES.items() if name == start or name.startswith(start + "-")), None)
+    """The licence family of an identifier such as apache-2.0 or gpl-3.0-or-later; None if it is unknown."""
+    return max((f for f in FREEDOM if name == f or name.startswith(f + "-")), key=len, default=None)
 
 
-def evaluate(expression: str) -> tuple[set[str], float] | None:
+def evaluate(expression: str) -> tuple[set[str], float | None] | None:
     """Families and freedom of a lower-case licence expression; None if it is malformed.
 
     ``or`` leaves the choice and takes the freer side, ``and`` binds to both and
     takes the stricter one, and ``with`` eases a licence by an exception.  *With*
-    binds before *and*, and that before *or*.  Unknown identifiers count as
-    proprietary and add no family.
+    binds before *and*, and that before *or*.  Unknown identifiers add no family and
+    tell nothing about freedom; if all are unknown, so is the freedom (None).  The
+    expression ends at a closing bracket that it did not open.
     """
-    values: list[tuple[set[str], float]] = []
+    values: list[tuple[set[str], float | None]] = []
     operators: list[str] = []
 
     def reduce_top() -> None:
         operator, right, left = operators.pop(), values.pop(), values.pop()
         if operator == "with":
-            values.append((left[0], min(1.0, left[1] + EXCEPTION_EASES)))
+            values.append((left[0], left[1] and min(1.0, left[1] + EXCEPTION_EASES)))
         else:
-            values.append((left[0] | right[0], (max if operator == "or" else min)(left[1], right[1])))
+            known = [v for v in (left[1], right[1]) if v is not None]
+            values.append((left[0] | right[0], (max if operator == "or" else min)(known, default=None)))
 
     operand_due = True
     try:
@@ -85,11 +115,13 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
                     operators.append(part)
                     continue
                 known = family(part)
-                values.append(({known} if known else set(), FREEDOM.get(known, 0.0)))
+                values.append(({known} if known else set(), FREEDOM.get(known)))
                 operand_due = False
             elif operand_due:
                 return None
             elif part == ")":
+                if "(" not in operators:
+                    break
                 while operators[-1] != "(":
                     reduce_top()
                 operators.pop()
@@ -136,7 +168,7 @@ def find_notices(data: bytes) -> tuple[int, list[dict], list[str], float]:
     for expression in _TAG.findall(lower.decode()) if tagged else ():
         if found := evaluate(expression):
             labels |= found[0]
-            freedom.append(found[1])
+            freedom += [found[1]] if found[1] is not None else []
     return len(parts), notices, sorted(labels), min(freedom, default=0.0)
 
 
@@ -150,7 +182,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     holds, and a text without any gets 0.
 
     Null and empty texts have no words and no notices; malformed expressions are
-    passed over.
+    passed over.  Repeated rows are scanned alike, each on its own.
     """
     notice = [("phrase", pa.string()), ("label", pa.string()), ("word", pa.int64())]
     schema = pa.schema(
