@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hardwood.llm.idfilter import drop_ids
 from hardwood.session import fresh_workspace
 
 CRLF = "\r\n"
@@ -20,27 +21,27 @@ RECORD_URN = "urn:page:"
 
 
 def resolve_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
-    """Adds ``refers_to``: for a page whose payload a page with a larger id repeats, the largest such id.
+    """Adds digest, bytes and ``refers_to``: for a page whose payload a page with a larger id repeats, the largest such id.
 
     Expects columns id, uri and payload (binary).  Payloads under ``min_bytes``
-    are never compared.  Only (digest, id) rows are grouped, and they are combined
-    on the map tasks first, so one payload may belong to any share of the pages.
+    are never compared.  Only headers are shuffled by digest.  Revisits need no
+    payload (theirs is null here), and the payloads of all other pages stay where
+    they are.  Headers are stored once, so a payload may belong to any share of the
+    pages.
     """
+    spark = pages.sparkSession
+    path = fresh_workspace(spark, "revisits")
     pages = pages.withColumn("digest", F.sha1("payload")).withColumn("bytes", F.octet_length("payload"))
-    repeated = (
-        pages.where(F.col("bytes") >= min_bytes)
-        .groupBy("digest")
-        .agg(F.max("id").alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .select(F.col("digest").alias("of_digest"), "original")
-    )
-    large = F.when(F.col("bytes") >= min_bytes, F.col("digest"))
-    earlier = F.col("id").isNull() | (F.col("id") < F.col("original"))
-    return (
-        pages.join(repeated, large == F.col("of_digest"), "left")
-        .withColumn("refers_to", F.when(F.col("original").isNotNull() & earlier, F.col("original")))
-        .drop("of_digest", "original")
-    )
+    pages = pages.withColumn("key", F.xxhash64("id", "digest"))
+    pages.where(F.col("bytes") >= min_bytes).drop("payload").write.parquet(f"{path}/headers")
+    headers = spark.read.parquet(f"{path}/headers")
+    repeated = headers.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("copies"))
+    repeated.where("copies > 1 and refers_to is not null").drop("copies").write.parquet(f"{path}/repeated")
+    revisits = headers.join(spark.read.parquet(f"{path}/repeated"), "digest").where("id is null or id < refers_to")
+    revisits.write.parquet(f"{path}/revisits")
+    revisits = spark.read.parquet(f"{path}/revisits")
+    stored = drop_ids(pages, revisits.select("key"), "key")
+    return stored.unionByName(revisits, allowMissingColumns=True).drop("key")
 
 
 def _record(date: str) -> Column:
