@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hardwood.session import fresh_workspace
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -33,7 +35,8 @@ def drop_shared_lines(
 
     Only narrow rows (hash, id, position) meet by line.  A line that a large
     share of the documents holds is counted on each map task first, and the
-    texts themselves move once, by document.
+    texts themselves move once, by document.  The shared lines are stored first, as
+    Spark can only split a common line over tasks in a join of stored or moved rows.
     """
     rest = [c for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -57,6 +60,9 @@ def drop_shared_lines(
         .where(F.col("holders") >= min_documents)
         .select("line", "last_id")
     )
+    path = f"{fresh_workspace(docs.sparkSession, 'lines')}/shared"
+    shared.write.parquet(path)
+    shared = docs.sparkSession.read.parquet(path)
     places = rows.select("id", "version", F.posexplode(hashes(F.col("lines"))).alias("position", "line"))
     dropped = (
         places.where(F.col("line").isNotNull() & F.col("id").isNotNull())
