@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -85,8 +87,14 @@ def find_candidates(data: bytes) -> tuple[list[tuple]]:
     spans += [(m.start(), 1, m.end(), -1, 0) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end(), -1, 0) for m in HEX.finditer(text)]
     known = sorted((s[0], s[2]) for s in spans)
+    starts, reach = [s[0] for s in known], list(accumulate((s[1] for s in known), max))
+
+    def is_known(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
     for m in TOKEN.finditer(text):
-        if (found := randomness(m[0])) and not any(a < m.end() and m.start() < b for a, b in known):
+        if (found := randomness(m[0])) and not is_known(m.start(), m.end()):
             length = sum(len(m[0]) >= x for x in LENGTHS) - 1
             group = list(ENCODINGS).index(found[0]) * len(LENGTHS) + length
             spans.append((m.start(), 3, m.end(), group, min(int(found[1] * BINS), BINS - 1)))
