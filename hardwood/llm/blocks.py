@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hardwood.llm.components import connected_components
+from hardwood.llm.components import EDGES, connected_components, forest
 from hardwood.llm.text import mix
 
 #: Sizes that differ by less than this factor are in the same range.
 RANGE = 1.05
 #: Rows that leave a task together.
 ROWS = 10_000
+#: Bytes of the sketches in one block; every sketch counts SKETCH_ROW bytes more.
+SKETCH_BLOCK, SKETCH_ROW = 1 << 19, 64
 
 
 def combine_keys(keys: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,3 +129,56 @@ def deal_blocks(members: DataFrame, block_weight: int, threshold: Fraction) -> D
         .select(*members.columns, (F.col("first") + part).alias("block"))
         .join(sides, ["group", "block"])
     )
+
+
+def reach(count: int, close: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Pairs (i, j) that connect all of ``count`` items which ``close`` links, directly or through others.
+
+    ``close(i, left)`` tells which of the items in ``left`` are close to i.  From each
+    item in turn, only those are compared that no link has reached yet, so a large
+    group of copies takes about one comparison for each of them.
+    """
+    left, found = np.arange(count), [np.empty((0, 2), np.int64)]
+    waiting: list[int] = []
+    while len(left):
+        if not waiting:
+            waiting, left = [int(left[0])], left[1:]
+        one = waiting.pop()
+        near = close(one, left)
+        reached = left[near]
+        found.append(np.column_stack([np.full(len(reached), one), reached]))
+        waiting += reached.tolist()
+        left = left[~near]
+    return np.concatenate(found)
+
+
+def sketch_groups(
+    candidates: DataFrame,
+    sized: DataFrame,
+    sketches: DataFrame,
+    link: Callable[[np.ndarray, list[bytes]], np.ndarray],
+    threshold: Fraction,
+) -> DataFrame:
+    """Splits groups of candidates into those that sketches still connect: rows (class, group).
+
+    ``candidates`` has class and group, ``sized`` class and size, ``sketches`` class
+    and sketch.  ``link`` gets the sizes and sketches of one block and returns pairs of
+    their places.  Only sketches move.
+    """
+
+    def compare(block: pa.Table) -> np.ndarray:
+        pairs = link(block["size"].to_numpy(), block["sketch"].to_pylist())
+        return forest(block["class"].to_numpy()[pairs])
+
+    pair = ["group", "one", "other"]
+    members = candidates.join(sized.select("class", "size"), "class").join(sketches, "class")
+    placed = members.select("group", "class", "size", (F.octet_length("sketch") + SKETCH_ROW).alias("weight"))
+    likely = (
+        deal_blocks(placed, SKETCH_BLOCK, threshold)
+        .join(sketches, "class")
+        .select(*pair, "class", "size", "sketch")
+        .repartition(*pair)
+        .sortWithinPartitions(*pair)
+        .mapInArrow(per_group(pair, compare, EDGES), "node long, root long")
+    )
+    return grouped(likely.toDF("class", "least"))

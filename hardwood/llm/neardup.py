@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hardwood.llm.blocks import combine_keys, grouped, key_links
+from hardwood.llm.blocks import combine_keys, grouped, key_links, sketch_groups
 from hardwood.llm.sets import class_of, component_rows, confirmed_links
-from hardwood.llm.sketches import parity_keys
+from hardwood.llm.sketches import parity_bits, parity_keys, parity_links
 from hardwood.llm.text import as_bytes, shingle_set
 from hardwood.session import fresh_workspace
 
@@ -31,11 +31,12 @@ def near_duplicates(
     the Jaccard similarity of their sets is at least ``threshold``.
 
     Each set is reduced to parity-sketch keys for its band of sizes.  Linked sets
-    share a key or are equal, so only sets that share one are compared, by their
-    elements.  Texts with equal sets count as one from the start.  Sets that keys
-    connect are compared in blocks, in order of size, and only blocks whose sizes
-    allow a link meet.  No pair within a group of copies is ever written out, only
-    the links that hold it together.
+    share a key or are equal, so only sets that share one are compared: first by
+    their parity bitmaps, which never differ in more bits than the sets in elements,
+    and what these leave by the elements.  Texts with equal sets count as one from
+    the start.  Sets meet in blocks, in order of size, and only blocks whose sizes
+    allow a link.  No pair within a group of copies is ever written out, only the
+    links that hold it together.
 
     Null and blank texts have no shingles and are linked with nothing; their
     component is their own id.  Repeated ids are kept as rows.  Rows with a null id
@@ -48,20 +49,20 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [
-                (len(elements), class_of(elements))
-                for elements in (shingle_set(x.lower(), width) for x in as_bytes(batch.column("text")))
-            ]
-            yield pa.record_batch(
-                {
-                    "id": batch.column("id"),
-                    "n_shingles": pa.array([size for size, _ in found], pa.int64()),
-                    "class": pa.array([name for _, name in found], pa.int64()),
-                }
-            )
-
-    texts.mapInArrow(classes, "id long, n_shingles long, class long").write.parquet(f"{path}/classes")
+        sent: set[int | None] = {None}
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                rows = []
+                for text in as_bytes(batch.column("text")):
+                    elements = shingle_set(text.lower(), width)
+                    name = class_of(elements)
+                    rows.append((len(elements), name, None if name in sent else parity_bits(elements)))
+                    sent.add(name)
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n_shingles", "class", "sketch"])
+
+    texts.mapInArrow(classes, "id long, n_shingles long, class long, sketch binary").write.parquet(f"{path}/classes")
     rows = spark.read.parquet(f"{path}/classes")
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +82,11 @@ def near_duplicates(
                 every, classes = combine_keys(np.concatenate(found), np.concatenate(of))
                 yield pa.record_batch({"key": pa.array(every.view(np.int64)), "class": pa.array(classes)})
 
-    groups = grouped(key_links(texts.select("text").mapInArrow(keys, "key long, class long")))
+    candidates = grouped(key_links(texts.select("text").mapInArrow(keys, "key long, class long")))
     known = rows.where("class is not null and id is not null")
     sized = known.groupBy("class").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"))
+    sketches = rows.where("sketch is not null").groupBy("class").agg(F.first("sketch").alias("sketch"))
+    groups = sketch_groups(candidates, sized, sketches, lambda sizes, bits: parity_links(sizes, bits, limit), limit)
     links = confirmed_links(texts, groups.join(sized, "class"), width, limit, f"{path}/places")
     return component_rows(rows, sized, links, id_col)
 

@@ -11,8 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hardwood.llm.blocks import combine_keys, deal_blocks, grouped, key_links, per_group
-from hardwood.llm.components import EDGES, forest
+from hardwood.llm.blocks import combine_keys, grouped, key_links, reach, sketch_groups
 from hardwood.llm.sets import class_of, component_rows, confirmed_links
 from hardwood.llm.text import as_bytes, mix, shingle_set
 from hardwood.session import fresh_workspace
@@ -23,8 +22,6 @@ BANDS, BAND_SAMPLES = 48, 5
 SAMPLES = BANDS * BAND_SAMPLES
 #: Bits of an odd sketch.
 SKETCH_BITS = 512
-#: Sketches in one block.
-BLOCK = 4096
 #: Standard deviations by which a sketch may miss; more would cost more full comparisons.
 DEVIATIONS = 6
 #: Texts whose samples are worked out together.
@@ -80,27 +77,17 @@ def most_different_bits(threshold: float) -> int:
     return int(expected + DEVIATIONS * math.hypot(by_samples, by_places)) + 1
 
 
-def sketch_links(names: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Rows (node, root) that connect classes whose sketches and sizes allow a similarity of ``threshold``.
+def sketch_links(sizes: np.ndarray, sketches: list[bytes], threshold: Fraction) -> np.ndarray:
+    """Pairs that connect the sets whose sketches and sizes allow a similarity of ``threshold``."""
+    least = similarity(most_different_bits(float(threshold)))
+    bits = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sizes), -1)
 
-    From each class in turn, only those are compared that no link has reached yet.
-    So a large group of copies takes about one comparison for each of them.
-    """
-    least, bits = similarity(most_different_bits(float(threshold))), sketches.view(np.uint64)
-    left, found = np.arange(len(names)), []
-    waiting: list[int] = []
-    while len(left):
-        if not waiting:
-            waiting, left = [int(left[0])], left[1:]
-        one = waiting.pop()
+    def close(one: int, left: np.ndarray) -> np.ndarray:
         near = similarity(np.bitwise_count(bits[left] ^ bits[one]).sum(axis=1, dtype=np.int64)) >= least
         low, high = np.minimum(sizes[left], sizes[one]), np.maximum(sizes[left], sizes[one])
-        near &= low * threshold.denominator >= high * threshold.numerator
-        reached = left[near]
-        found.append(np.column_stack([np.full(len(reached), names[one]), names[reached]]))
-        waiting += reached.tolist()
-        left = left[~near]
-    return forest(np.concatenate(found)) if found else np.empty((0, 2), np.int64)
+        return near & (low * threshold.denominator >= high * threshold.numerator)
+
+    return reach(len(sizes), close)
 
 
 def _sketched(width: int):
@@ -170,21 +157,7 @@ def minhash_duplicates(
     sized = known.where("id is not null").groupBy("class").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"))
     sketches = known.where("sketch is not null").groupBy("class").agg(F.first("sketch").alias("sketch"))
 
-    def compare(block: pa.Table) -> np.ndarray:
-        bits = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(block), -1)
-        return sketch_links(block["class"].to_numpy(), block["size"].to_numpy(), bits, limit)
-
-    pair = ["group", "one", "other"]
-    placed = candidates.join(sized, "class").select("group", "class", "size", F.lit(1).alias("weight"))
-    likely = (
-        deal_blocks(placed, BLOCK, limit)
-        .join(sketches, "class")
-        .select(*pair, "class", "size", "sketch")
-        .repartition(*pair)
-        .sortWithinPartitions(*pair)
-        .mapInArrow(per_group(pair, compare, EDGES), "node long, root long")
-    )
-    groups = grouped(likely.toDF("class", "least"))
+    groups = sketch_groups(candidates, sized, sketches, lambda sizes, bits: sketch_links(sizes, bits, limit), limit)
     links = confirmed_links(texts, groups.join(sized, "class"), width, limit, f"{path}/places")
     own = F.col(id_col) == F.col("component_id")
     return component_rows(rows, sized, links, id_col).withColumn("kept", F.coalesce(own, F.lit(True)))

@@ -7,6 +7,7 @@ from functools import cache
 
 import numpy as np
 
+from hardwood.llm.blocks import reach
 from hardwood.llm.text import mix
 
 #: New random splits that a set gets while some part of it is empty.
@@ -14,6 +15,8 @@ MAX_SPLITS = 12
 #: With more parts than this, a few empty ones do no harm: that a difference within
 #: the threshold changes all the others has a chance of under one in a million.
 MANY_PARTS = 24
+#: Bits of the shortest bitmap.
+LEAST_BITS = 256
 
 
 @cache
@@ -58,3 +61,38 @@ def parity_keys(elements: np.ndarray, threshold: Fraction) -> np.ndarray:
             if full.all() or parts > MANY_PARTS:
                 break
     return np.concatenate(found) if found else np.empty(0, np.uint64)
+
+
+def parity_bits(elements: np.ndarray) -> bytes:
+    """A bitmap of the places that an odd number of a set's elements fall on, with about a bit for each element.
+
+    Two such bitmaps never differ in more bits than the sets differ in elements.
+    """
+    size = max(LEAST_BITS, 1 << max(len(elements) - 1, 0).bit_length())
+    place = (mix(elements ^ np.uint64(0x2545F4914F6CDD1D)) & np.uint64(size - 1)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=size) & 1).astype(bool)).tobytes()
+
+
+def parity_links(sizes: np.ndarray, sketches: list[bytes], threshold: Fraction) -> np.ndarray:
+    """Pairs that connect all sets whose bitmaps and sizes allow a similarity of ``threshold``; none is missed.
+
+    Sets with that similarity differ in a known part of their summed sizes at most.
+    Bitmaps of neighbouring lengths are compared after folding the longer one.
+    """
+    n, d = threshold.numerator, threshold.denominator
+    lengths, found = np.array([len(s) for s in sketches]), []
+    for length in np.unique(lengths):
+        same, double = np.flatnonzero(lengths == length), np.flatnonzero(lengths == 2 * length)
+        bits = np.frombuffer(b"".join(sketches[i] for i in same), np.uint64).reshape(len(same), -1)
+        if len(double):
+            halves = np.frombuffer(b"".join(sketches[i] for i in double), np.uint64).reshape(len(double), 2, -1)
+            bits = np.concatenate([bits, halves[:, 0] ^ halves[:, 1]])
+        every = np.concatenate([same, double])
+        size = sizes[every]
+
+        def close(one: int, left: np.ndarray, bits: np.ndarray = bits, size: np.ndarray = size) -> np.ndarray:
+            different = np.bitwise_count(bits[left] ^ bits[one]).sum(axis=1, dtype=np.int64)
+            return different * (d + n) <= (size[left] + size[one]) * (d - n)
+
+        found.append(every[reach(len(every), close)])
+    return np.concatenate(found) if found else np.empty((0, 2), np.int64)

@@ -6,10 +6,10 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from hardwood.llm import neardup, oddsketch, sets
+from hardwood.llm import blocks, neardup, oddsketch, sets
 from hardwood.llm.components import connected_components
 from hardwood.llm.lines import drop_shared_lines
-from hardwood.llm.sketches import parity_keys
+from hardwood.llm.sketches import parity_bits, parity_keys, parity_links
 
 LONG = "a line that many documents hold"
 
@@ -59,7 +59,7 @@ def _components(texts, width, threshold):
 def test_components_match_brute_force(docs, monkeypatch, find, small_blocks):
     if small_blocks:  # every block holds a few sets
         monkeypatch.setattr(sets, "BLOCK", 1 << 13)
-        monkeypatch.setattr(oddsketch, "BLOCK", 5)
+        monkeypatch.setattr(blocks, "SKETCH_BLOCK", 700)
     draw = random.Random(5)
     texts = [None, "", " \n", "one", "One", "one two three", "one two three"]
     for _ in range(12):
@@ -88,6 +88,20 @@ def test_similar_sets_share_a_key():
                 assert len(np.intersect1d(*keys))
 
 
+def test_parity_bitmaps_miss_no_similar_set_and_drop_most_others():
+    draw, limit, kept = np.random.default_rng(9), Fraction(4, 5), 0
+    for size in [2, 5, 30, 250, 257, 270, 500, 520, 3000]:
+        for _ in range(20):
+            whole = draw.integers(0, 1 << 64, size, np.uint64)
+            part = whole[: max(1, int(np.ceil(size * 0.8)))]
+            other = np.r_[whole[: size // 2], draw.integers(0, 1 << 64, size - size // 2, np.uint64)]
+            sizes, bits = np.array([len(whole), len(part), len(other)]), [parity_bits(x) for x in (whole, part, other)]
+            pairs = parity_links(sizes, bits, limit)
+            assert len(part) < size * 0.8 or {0, 1} <= set(pairs.ravel())
+            kept += size > 10 and 2 in pairs
+    assert kept < 10
+
+
 def test_odd_sketches_tell_high_similarities():
     draw = np.random.default_rng(6)
     wrong, limit = [], oddsketch.most_different_bits(0.8)
