@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from hardwood.llm.text import as_bytes, mix, word_hashes
+from hardwood.llm.text import as_bytes, limit_batches, mix, word_hashes
 
 SAMPLES = 128
 #: Rows whose fingerprints leave a task together.
@@ -106,6 +106,7 @@ def add_fingerprints(docs: DataFrame, text_col: str = "text", compare: Sequence[
     another order, have equal fingerprints.  Rows are independent of each other:
     nothing is shuffled, and repeated rows have equal results.
     """
+    limit_batches(docs.sparkSession)
     texts = [text_col, *compare]
     made = ["fingerprint", *[n for c in compare for n in (f"{c}_fingerprint", f"near_{c}")]]
     rest = [c for c in docs.columns if c not in (*texts, *made)]

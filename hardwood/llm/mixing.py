@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hardwood.llm.text import mix
+from hardwood.llm.text import limit_batches, mix
 from hardwood.session import fresh_workspace
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -212,6 +212,7 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     single spaces where passages that were not taken are missing.  ``n_chars``,
     if present, is set to the new length.  Options are those of mix_sources.
     """
+    limit_batches(docs.sparkSession)
     id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
     _, passages = mix_sources(docs, **options)
     times = passages.groupBy("id", "version", "first_word", "words").agg(F.count("*").alias("times"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hardwood.llm.blocks import combine_keys, grouped, key_links, sketch_groups
 from hardwood.llm.sets import class_of, component_rows, confirmed_links
 from hardwood.llm.sketches import parity_bits, parity_keys, parity_links
-from hardwood.llm.text import as_bytes, shingle_set
+from hardwood.llm.text import as_bytes, limit_batches, shingle_set
 from hardwood.session import fresh_workspace
 
 #: Sets that a task remembers, so that copies of a text send their keys once from each task.
@@ -43,6 +43,7 @@ def near_duplicates(
     belong to no component, and nothing is linked through them.  Sets are known by
     64-bit hashes.
     """
+    limit_batches(docs.sparkSession)
     spark = docs.sparkSession
     path = fresh_workspace(spark, "near-duplicates")
     limit = Fraction(threshold).limit_denominator(10_000)

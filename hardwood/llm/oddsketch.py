@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hardwood.llm.blocks import combine_keys, grouped, key_links, reach, sketch_groups
 from hardwood.llm.sets import class_of, component_rows, confirmed_links
-from hardwood.llm.text import as_bytes, mix, shingle_set
+from hardwood.llm.text import as_bytes, limit_batches, mix, shingle_set
 from hardwood.session import fresh_workspace
 
 #: Bands of MinHash samples.  Two sets with a similarity of 0.8 have no band in common
@@ -145,6 +145,7 @@ def minhash_duplicates(
     component is their own id.  Repeated ids are kept as rows.  Rows with a null id
     belong to no component, and are kept.  Sets are known by 64-bit hashes.
     """
+    limit_batches(docs.sparkSession)
     spark = docs.sparkSession
     path = fresh_workspace(spark, "minhash-duplicates")
     limit = Fraction(threshold).limit_denominator(10_000)

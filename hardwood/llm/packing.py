@@ -14,6 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hardwood.llm.text import limit_batches
+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 #: How the vocabulary's texts are split before merging; repeats never give characters back, which saves time.
@@ -94,9 +96,10 @@ def pack_texts(
 
     Null texts are empty and give the final 0 alone.  Repeated rows are packed each
     for itself.  Examples are packed where they are read, so nothing is shuffled,
-    and only the last sequences of a task may stay partly empty.  Every executor
+    in pools, and only the last sequence of each pool may stay partly empty.  Every executor
     needs the vocabulary in ``tokenizer_dir`` (by default $TOKENIZER_DIR).
     """
+    limit_batches(examples.sparkSession)
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     limits = np.array([max_tokens, max_segments, max_loss_tokens or max_tokens])
     schema = pa.schema(

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hardwood.llm.text import per_row, window_hashes, word_hashes
+from hardwood.llm.text import limit_batches, per_row, window_hashes, word_hashes
 from hardwood.session import fresh_workspace
 
 SYMBOLS = b"#*$%&|<>"
@@ -122,6 +122,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     on it, and it gets the probability of that pattern.  Repeated rows are judged
     alike.  Measures are stored in the shared folder, so texts are read once.
     """
+    limit_batches(docs.sparkSession)
     schema = pa.schema([("id", pa.int64()), *[(m, pa.int64()) for m in MEASURES]])
     path = f"{fresh_workspace(docs.sparkSession, 'quality')}/measures"
     docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(

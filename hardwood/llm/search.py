@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hardwood.llm.text import as_bytes, word_hashes
+from hardwood.llm.text import as_bytes, limit_batches, word_hashes
 from hardwood.session import fresh_workspace
 
 #: Bytes that separate terms: ASCII characters other than letters and digits.
@@ -158,6 +158,7 @@ def rank_documents(
     row of ``queries`` a query, also when ids repeat.  Rows with a null id count for
     the frequencies, but are not ranked.  Terms are compared by 64-bit hashes.
     """
+    limit_batches(docs.sparkSession)
     spark = docs.sparkSession
     path = fresh_workspace(spark, "search")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))

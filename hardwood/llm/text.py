@@ -11,9 +11,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Bytes of text hashed at once; keeps the arrays of a task small for any text length.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+#: Texts that pass between Spark and Python together.
+BATCH_ROWS = 1000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -21,6 +24,16 @@ _BYTE_VALUES = np.random.default_rng(20_011).integers(1, 1 << 63, 256, np.uint64
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Lets Spark hand at most BATCH_ROWS rows at once to Python.
+
+    Its default of 10,000 texts can take hundreds of megabytes, on both sides.
+    """
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, BATCH_ROWS)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers that spreads every input bit over all output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hardwood.llm.text import per_row
+from hardwood.llm.text import limit_batches, per_row
 from hardwood.session import fresh_workspace
 
 WORD = re.compile(r"[^\W_]+")
@@ -228,6 +228,7 @@ def fit_toxicity(
     numbers for each row.  A repeated row counts as often as it occurs.  Without
     toxic or clean examples every text gets the same score.
     """
+    limit_batches(docs.sparkSession)
     known = labels.where("toxic is not null").groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("toxic"))
     sample = known.orderBy(F.xxhash64("id"), "id").limit(max_rows)
     path = f"{fresh_workspace(docs.sparkSession, 'toxicity')}/sample"
