@@ -28,7 +28,7 @@ from hardwood.plans import frames
 from hardwood.plans.models import store_stg_gamelogs
 from hardwood.session import fresh_workspace
 from hardwood.sinks.compaction import compact_landed_plays, compaction_summary
-from hardwood.sinks.tables import high_water_mark
+from hardwood.sinks.tables import high_water_mark, publish_landed_seasons
 from hardwood.sources.feeds import current_game_rows, game_feed, league_rows, play_feed
 from hardwood.sources.landed import (
     gamelogs_csv_scan,
@@ -177,3 +177,14 @@ def high_water_mark_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_partition_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season label of every landed gamelog row, duplicates kept."""
     return season_partition_values(frames.landed_gamelogs(spark, data_dir))
+
+
+def landed_season_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each season label in a view that was published before most of them landed."""
+    root = f"{fresh_workspace(spark, 'landed_season_view')}/raw/gamelogs"
+    rows = frames.landed_gamelogs(spark, data_dir)
+    first = rows.agg(F.min("partition_0")).first()[0]
+    write_landed_gamelogs(rows.where(F.col("partition_0") == first), root)
+    publish_landed_seasons(spark, root, "landed_seasons")
+    write_landed_gamelogs(rows.where(F.col("partition_0") != first), root)
+    return spark.sql("SELECT partition_0, count(*) AS landed_rows FROM landed_seasons GROUP BY partition_0")
