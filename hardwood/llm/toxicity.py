@@ -25,6 +25,8 @@ FUZZY_FROM = 5
 CLOSING = {'"': '"', "'": "'", "«": "»", "»": "«»", "“": "”", "”": "”", "„": "“”\"", "‘": "’", "’": "’", "‚": "‘’"}
 #: A quotation mark, or the empty line that ends a paragraph.
 MARK = re.compile(rf"[{''.join(CLOSING)}]|\n\s*\n")
+#: Words whose matches a task remembers, as texts share most of their words.
+REMEMBERED = 1 << 16
 FEATURES = ("exact", "misspelled", "quoted", "words")
 
 
@@ -82,6 +84,7 @@ class FuzzyTrie:
         self.fuzzy[0] = any(self.fuzzy)
         self.start = self._closed({(0, 0)})
         self.moves: dict[frozenset, dict[str, frozenset]] = {}
+        self.known: dict[str, tuple[str, int] | None] = {}
 
     def _closed(self, state: set[tuple[int, int]]) -> frozenset:
         """Adds the nodes reached by leaving out a letter, and drops what a cheaper path reaches too."""
@@ -103,6 +106,13 @@ class FuzzyTrie:
 
     def find(self, word: str) -> tuple[str, int] | None:
         """The term that a word, or for stems its beginning, is within one edit of, and the edits."""
+        if word not in self.known:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[word] = self._search(word)
+        return self.known[word]
+
+    def _search(self, word: str) -> tuple[str, int] | None:
         state, best = self.start, None
         for letter in word + "$":
             moves = self.moves.setdefault(state, {})
