@@ -149,7 +149,8 @@ def mix_sources(
     same mix again.
 
     Null and empty texts have size 0 and no passages.  Rows that repeat both id
-    and text count once.  Only one row per source is brought to the driver.
+    and text count once, for the first of their sources by name.  Only one row per
+    source is brought to the driver.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -160,7 +161,9 @@ def mix_sources(
         F.col(source_col).cast("string").alias("source"),
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
         (F.lit(None) if weights is None else weights).cast("double").alias("weight"),
-    ).dropDuplicates(["id", "version"]).write.parquet(path)
+    ).groupBy("id", "version").agg(
+        F.min("source").alias("source"), F.first("size").alias("size"), F.max("weight").alias("weight")
+    ).write.parquet(path)
     sizes = spark.read.parquet(path)
     found = sizes.groupBy("source").agg(F.sum("size"), F.count("*"), F.max("weight")).collect()
     found.sort(key=lambda r: (r[0] is None, r[0] or ""))
@@ -210,7 +213,8 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
 
     The text of a row holds what that pass took, in the document's order, with
     single spaces where passages that were not taken are missing.  ``n_chars``,
-    if present, is set to the new length.  Options are those of mix_sources.
+    if present, is set to the new length.  Rows that repeat both id and text count
+    once, as in the plan.  Options are those of mix_sources.
     """
     limit_batches(docs.sparkSession)
     id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
@@ -230,7 +234,8 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
         F.col(id_col).alias("of_id"),
         F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("of_version"),
     )
-    joined = rows.join(spans, (F.col("of_id") == F.col("id")) & (F.col("of_version") == F.col("version")))
+    joined = rows.join(spans, F.col("of_id").eqNullSafe(F.col("id")) & (F.col("of_version") == F.col("version")))
+    joined = joined.dropDuplicates(["id", "version", "turn"])
     new = _take_words("text", F.col("spans"))
     out = joined.select("row", new.alias("text"))
     columns = {text_col: F.col("text"), "n_chars": F.char_length("text").cast(dict(docs.dtypes).get("n_chars", "long"))}
@@ -261,7 +266,8 @@ def _take_words(text: str, spans: Column) -> Column:
 def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of every document, target of its source, and the words of it that the mix takes."""
     documents, passages = mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    taken = passages.groupBy("id", "version").agg(F.sum("words").alias("taken"))
-    return documents.join(taken, ["id", "version"], "left").select(
+    taken = passages.groupBy(F.col("id").alias("of_id"), F.col("version").alias("of_version")).agg(F.sum("words").alias("taken"))
+    same = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version"))
+    return documents.join(taken, same, "left").select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
     )
