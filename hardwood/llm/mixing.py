@@ -118,7 +118,10 @@ def _plan(spark: SparkSession, blocks: np.ndarray, draws: np.ndarray, shard_bloc
 
     earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     numbered = drawn.withColumn("before", F.coalesce(F.sum("drawn").over(earlier), F.lit(0)))
-    return numbered.where("drawn > 0").mapInArrow(assign, "shard long, source_no int, block long")
+    # The window leaves each source in one task; its slots are dealt out again.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = numbered.where("drawn > 0").repartition(tasks, "shard", "source_no")
+    return dealt.mapInArrow(assign, "shard long, source_no int, block long")
 
 
 def mix_sources(
@@ -204,7 +207,9 @@ def mix_sources(
     totals = np.array([max(r[2], 1) for r in rows])
     draws = np.rint(np.array(targets) * blocks / totals).astype(np.int64)
     plan = _plan(spark, np.maximum(blocks, 1), draws, shard_blocks, seed)
-    passages = plan.join(pieces, ["source_no", "block"]).select("id", "version", "shard", "first_word", "words")
+    # Both sides grow with the corpus, but Spark takes the plan for as small as the
+    # few rows that it is made from, and would broadcast it.
+    passages = plan.hint("merge").join(pieces, ["source_no", "block"]).select("id", "version", "shard", "first_word", "words")
     return documents, passages
 
 

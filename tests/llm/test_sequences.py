@@ -56,6 +56,13 @@ def test_mix_reaches_its_targets_and_repeats(docs):
     assert all(set(r[1].split()) <= set(texts[r[0]].split()) for r in mixed[0])
 
 
+def test_slots_of_the_mix_are_not_broadcast(docs):
+    _, passages = mixing.mix_sources(docs("a b c d", "e f g"))
+    plan = passages._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [" in line and "block" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_packed_pieces_hold_every_token_once(docs):
     texts = ["It's  a\n\n test ", None, "", "long words " * 900, "<|endoftext|> été 1234"] + [f"text {i} " * i for i in range(60)]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
