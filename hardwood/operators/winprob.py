@@ -53,7 +53,7 @@ def game_states(flags: DataFrame) -> DataFrame:
     """
     elapsed = elapsed_seconds("quarter", "minutes_left", "seconds_left", "miliseconds_left")
     base = flags.select(
-        *(["_pos"] if "_pos" in flags.columns else []),
+        *[c for c in ("_pos", "_block") if c in flags.columns],
         "game_id",
         "action_number",
         "action_id",

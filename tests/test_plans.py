@@ -79,6 +79,12 @@ def test_possession_plan_numbers_the_plays_once(spark, data_root, monkeypatch):
     assert len(numbered) == 1 and "play_feed" not in plan
 
 
+def test_flagged_plays_are_shuffled_once_after_numbering(spark, data_root):
+    possessions = _plan(possession_table(frames.flagged_plays(spark, f"{data_root}/sf0.001"))).split("Initial Plan")[0]
+    assert "Join [game_id" not in possessions and "hashpartitioning(game_id#" in possessions
+    assert not [line for line in possessions.splitlines() if "Exchange hashpartitioning(game_id" in line and "_block" in line]
+
+
 def test_margin_timeline_reads_the_plays_once(spark, data_root):
     frames.staged_plays(spark, f"{data_root}/sf0.001").write.parquet(path := f"{tempfile.mkdtemp(prefix='hardwood-plan-')}/plays")
     plan = _plan(margin_timeline(spark.read.parquet(path)))
