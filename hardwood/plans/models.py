@@ -30,6 +30,8 @@ from hardwood.sources.landed import gamelogs_csv_scan, plays_parquet_scan
 STG_GAMELOGS_PARTITIONS = ["season_id", "season_type", "game_date"]
 SEASON_PARTITIONS = ["season_id", "season_type"]
 
+STORED_PLAY_COLUMNS = [*frames.FLAG_COLUMNS, "description", "game_date"]
+
 LOOKUP_SEASON = "2024-25"
 LOOKUP_SEASON_TYPE = REGULAR_SEASON
 
@@ -111,7 +113,7 @@ def store_possession_flags(flags: DataFrame, target: str) -> None:
         SEASON_PARTITIONS,
         "game_id",
         _int_possessions_schema(),
-        ["game_id"],
+        in_order=True,
     )
 
 
@@ -127,7 +129,7 @@ def int_possessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Games already stored are skipped, so a rerun appends nothing.
     """
     target = f"{fresh_workspace(spark, 'int_possessions')}/silver/int_possessions"
-    store_possession_flags(frames.flagged_plays(spark, data_dir), target)
+    store_possession_flags(frames.flagged_plays(spark, data_dir, STORED_PLAY_COLUMNS), target)
     return read_int_possessions(spark, target)
 
 

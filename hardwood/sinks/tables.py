@@ -75,12 +75,14 @@ def incremental_append(
     key: str,
     schema,
     spread_by: list[str] | None = None,
+    in_order: bool = False,
 ) -> None:
     """Append rows of games not yet in ``target``; the first run is a full load.
 
     Whole games are skipped by a left anti-join on ``key`` against the
     distinct keys already stored (a partial aggregate, one row per game), so
-    a rerun appends nothing.
+    a rerun appends nothing.  Rows that are ``in_order`` already, so that a task
+    holds few folders, are written where they are.
     """
     existing = read_table_or_none(spark, target, schema)
     batch = df
@@ -88,7 +90,7 @@ def incremental_append(
         loaded = existing.select(key).distinct()
         batch = df.join(loaded, key, "left_anti")
     (
-        _clustered(batch, partition_cols, spread_by)
+        (batch if in_order else _clustered(batch, partition_cols, spread_by))
         .write.mode("append")
         .partitionBy(*partition_cols)
         .parquet(target)
