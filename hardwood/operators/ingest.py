@@ -21,6 +21,7 @@ from hardwood.functions.seasons import (
     season_label,
     season_type_for_code,
 )
+from hardwood.sinks.files import write_group_files
 from hardwood.sinks.tables import partition_overwrite
 from hardwood.sources.feeds import current_game_rows, current_plays
 
@@ -133,11 +134,11 @@ def plays_for_worklist(plays: DataFrame, games: DataFrame, copies: bool = False,
 
 
 def write_landed_plays(rows: DataFrame, root: str) -> None:
-    """One Parquet file per game under season / type / date / game folders.
+    """One Parquet file per game under season / type / date folders.
 
     A rerun replaces only the games it loads.
     """
-    partition_overwrite(rows, root, [*schemas.PLAY_PATH_COLUMNS, "gameid"])
+    write_group_files(rows, root, schemas.PLAY_PATH_COLUMNS, "gameid")
 
 
 def week_starts_frame(spark: SparkSession, starts) -> DataFrame:

@@ -3,12 +3,13 @@
 import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 from hardwood import schemas
 from hardwood.operators import payments
-from hardwood.operators.ingest import write_landed_gamelogs
+from hardwood.operators.ingest import write_landed_gamelogs, write_landed_plays
 from hardwood.sinks.tables import view_publish
-from hardwood.sources.landed import gamelogs_csv_scan
+from hardwood.sources.landed import gamelogs_csv_scan, plays_parquet_scan
 from hardwood.streaming import jobs
 from hardwood.streaming.common import replace_folders
 
@@ -89,3 +90,26 @@ def test_published_view_follows_its_table(spark):
     assert spark.sql("select count(*) from numbers_view").first()[0] == 3
     view_publish(spark.range(5).toDF("n"), "numbers_view")
     assert spark.sql("select count(*) from numbers_view").first()[0] == 5
+
+
+def _landed(spark, root, rows):
+    days = {"partition_0": "2024-25", "partition_1": "regular_season"}
+    names = schemas.LANDED_PLAY_WITH_PATH.fieldNames()
+    full = [tuple((days | r).get(n) for n in names) for r in rows]
+    write_landed_plays(spark.createDataFrame(full, schemas.LANDED_PLAY_WITH_PATH), root)
+
+
+def _files(root):
+    return {str(p.relative_to(root)): p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
+
+
+def test_games_land_as_files_of_their_day_and_reruns_replace_only_theirs(spark):
+    root = f"{_scratch()}/plays"
+    _landed(spark, root, [{"gameid": g, "actionid": n, "partition_2": "2024-11-01"} for g in ("001", "0/2 %") for n in (1, 2)])
+    day = "partition_0=2024-25/partition_1=regular_season/partition_2=2024-11-01"
+    before = _files(root)
+    assert set(before) == {f"{day}/gameid-001.parquet", f"{day}/gameid-0%2F2%20%25.parquet"}
+    _landed(spark, root, [{"gameid": "001", "actionid": 3, "partition_2": "2024-11-01"}])
+    assert {f for f, t in _files(root).items() if before[f] != t} == {f"{day}/gameid-001.parquet"}
+    got = {(r["gameid"], r["actionid"], r["partition_2"]) for r in plays_parquet_scan(spark, root).collect()}
+    assert got == {("001", 3, "2024-11-01"), ("0/2 %", 1, "2024-11-01"), ("0/2 %", 2, "2024-11-01")}
