@@ -14,6 +14,9 @@ from pyspark.sql.utils import AnalysisException
 from hardwood import schemas
 from hardwood.session import shared_root
 
+#: Files into which a write splits a large folder.
+FOLDER_PARTS = 16
+
 
 def _clustered(
     df: DataFrame, partition_cols: list[str], spread_by: list[str] | None = None
@@ -25,14 +28,13 @@ def _clustered(
     such as one game or one date of box scores).  The number of write tasks
     is pinned to ``spark.sql.shuffle.partitions`` so that adaptive execution
     does not merge many small folders into one task that writes them one
-    after another.  With ``spread_by`` rows are
-    range-partitioned on the folder columns plus those columns: range bounds
-    come from a sample, so a large folder is split over several tasks (a few
-    files) and no task receives more than its share.
+    after another.  With ``spread_by`` each folder is split by a hash of those
+    columns into a few parts, so that a large folder is written by several tasks.
+    Ranges would be more even, but sampling their bounds reads the input twice.
     """
-    if spread_by:
-        return df.repartitionByRange(*[F.col(c) for c in [*partition_cols, *spread_by]])
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if spread_by:
+        return df.repartition(tasks, *partition_cols, F.pmod(F.hash(*spread_by), F.lit(FOLDER_PARTS)))
     return df.repartition(tasks, *[F.col(c) for c in partition_cols])
 
 

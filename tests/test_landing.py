@@ -5,10 +5,12 @@ import os
 import tempfile
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from hardwood import schemas
 from hardwood.operators import payments
 from hardwood.operators.ingest import write_landed_gamelogs, write_landed_plays
-from hardwood.sinks.tables import view_publish
+from hardwood.sinks.tables import _clustered, view_publish
 from hardwood.sources.landed import gamelogs_csv_scan, plays_parquet_scan
 from hardwood.streaming import jobs
 from hardwood.streaming.common import replace_folders
@@ -113,3 +115,10 @@ def test_games_land_as_files_of_their_day_and_reruns_replace_only_theirs(spark):
     assert {f for f, t in _files(root).items() if before[f] != t} == {f"{day}/gameid-001.parquet"}
     got = {(r["gameid"], r["actionid"], r["partition_2"]) for r in plays_parquet_scan(spark, root).collect()}
     assert got == {("001", 3, "2024-11-01"), ("0/2 %", 1, "2024-11-01"), ("0/2 %", 2, "2024-11-01")}
+
+
+def test_stored_games_are_spread_without_sampling(spark):
+    rows = spark.range(1000).selectExpr("'2024-25' as season_id", "cast(id as string) as game_id")
+    placed = _clustered(rows, ["season_id"], ["game_id"])
+    assert "rangepartitioning" not in placed._jdf.queryExecution().toString().lower()
+    assert placed.select(F.spark_partition_id()).distinct().count() > 1
