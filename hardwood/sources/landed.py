@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 from hardwood import schemas
 
+LISTING_TASKS = 32
+
 
 def _with_string_columns(schema: T.StructType, names: list[str]) -> T.StructType:
     present = set(schema.fieldNames())
@@ -71,10 +73,20 @@ def gamelogs_csv_scan(
     return reader.schema(schema).options(**schemas.CSV_TEXT).option("multiLine", True).csv(root)
 
 
+def list_in_few_tasks(spark: SparkSession) -> None:
+    """Makes Spark list many folders or files in a few tasks.
+
+    It would start a task for nearly each of them, and the reports of these tasks to
+    the driver are larger than the lists.
+    """
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", LISTING_TASKS)
+
+
 def plays_parquet_scan(
     spark: SparkSession, root: str, bare_layout: bool = False
 ) -> DataFrame:
     """Landed per-game play Parquet files as one table with path columns."""
+    list_in_few_tasks(spark)
     if bare_layout:
         df = (
             spark.read.schema(schemas.LANDED_PLAY)

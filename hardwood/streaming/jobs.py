@@ -14,7 +14,6 @@ patterns:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +30,7 @@ from hardwood.sinks.tables import (
     read_table_or_none,
 )
 from hardwood.sources.feeds import current_plays
+from hardwood.sources.landed import list_in_few_tasks
 from hardwood.streaming.common import (
     batch_log_write,
     pending_path,
@@ -44,7 +44,7 @@ from hardwood.streaming.merge import (
 )
 
 # Play files per micro-batch when staging landed plays (one file per game).
-PLAY_FILES_PER_BATCH = 1000
+PLAY_FILES_PER_BATCH = 20_000
 
 
 def ingest_landed_plays(
@@ -61,26 +61,15 @@ def ingest_landed_plays(
     adds nothing.  No high-water mark applies: late files for old dates are
     staged as they appear.
     """
+    list_in_few_tasks(spark)
     stream = read_parquet_stream(
         spark, landed_root, schemas.LANDED_PLAY_WITH_PATH, files_per_batch
     )
 
     def stage_batch(batch: DataFrame, batch_id: int) -> None:
-        # The write samples its range bounds first; keep the batch's rows
-        # instead of reading its files twice.
-        staged = stage_plays(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            incremental_append(
-                spark,
-                staged,
-                target,
-                SEASON_PARTITIONS,
-                "game_id",
-                schemas.STG_PLAYS,
-                ["game_id"],
-            )
-        finally:
-            staged.unpersist()
+        incremental_append(
+            spark, stage_plays(batch), target, SEASON_PARTITIONS, "game_id", schemas.STG_PLAYS, ["game_id"]
+        )
 
     run_until_caught_up(stream.writeStream.foreachBatch(stage_batch), checkpoint)
 

@@ -11,7 +11,7 @@ from hardwood import schemas
 from hardwood.operators import payments
 from hardwood.operators.ingest import write_landed_gamelogs, write_landed_plays
 from hardwood.sinks.tables import _clustered, view_publish
-from hardwood.sources.landed import gamelogs_csv_scan, plays_parquet_scan
+from hardwood.sources.landed import LISTING_TASKS, gamelogs_csv_scan, plays_parquet_scan
 from hardwood.streaming import jobs
 from hardwood.streaming.common import replace_folders
 
@@ -117,6 +117,17 @@ def test_games_land_as_files_of_their_day_and_reruns_replace_only_theirs(spark):
     assert got == {("001", 3, "2024-11-01"), ("0/2 %", 1, "2024-11-01"), ("0/2 %", 2, "2024-11-01")}
 
 
+def test_many_day_folders_are_listed_in_few_tasks(spark):
+    root = f"{_scratch()}/plays"
+    _landed(spark, root, [{"gameid": str(n), "actionid": n, "partition_2": f"day {n}"} for n in range(60)])
+    spark.sparkContext.setJobGroup("listing", "")
+    plays_parquet_scan(spark, root)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert stages and all(status.getStageInfo(s).numTasks <= LISTING_TASKS for s in stages)
+
+
 def test_stored_games_are_spread_without_sampling(spark):
     rows = spark.range(1000).selectExpr("'2024-25' as season_id", "cast(id as string) as game_id")
     placed = _clustered(rows, ["season_id"], ["game_id"])
