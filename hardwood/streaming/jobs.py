@@ -23,6 +23,7 @@ from hardwood.operators.quality import late_feed_rows
 from hardwood.operators.staging import stage_plays
 from hardwood.operators.standings import season_overview
 from hardwood.plans.models import SEASON_PARTITIONS
+from hardwood.sinks.files import write_group_files
 from hardwood.sinks.tables import (
     cut_lineage,
     incremental_append,
@@ -34,8 +35,8 @@ from hardwood.sources.landed import list_in_few_tasks
 from hardwood.streaming.common import (
     batch_log_write,
     pending_path,
+    pending_rows,
     read_parquet_stream,
-    replace_folders,
     run_until_caught_up,
 )
 from hardwood.streaming.merge import (
@@ -211,7 +212,7 @@ def dedup_play_feed(
 
     A batch reads the stored rows of the games it touches (folder pruning on
     ``game_folder``), keeps the rows of the newest fetch per game, drops exact
-    repeats and rewrites those games' folders.  Replays rewrite the same rows.
+    repeats and replaces those games' files.  Replays rewrite the same rows.
     Folders are named by the game id after a letter, as a blank id can't name one.
     """
     plays = read_parquet_stream(spark, play_path, schemas.PLAY_FEED, files_per_batch)
@@ -225,12 +226,14 @@ def dedup_play_feed(
             kept = stored.join(touched, "game_folder", "left_semi").select(*combined.columns)
             combined = kept.unionByName(combined)
         newest = current_plays(combined).withColumn("game_folder", folder)
-        replace_folders(newest, target, ["game_folder"], pending_path(checkpoint, batch_id))
+        with pending_rows(newest, pending_path(checkpoint, batch_id)) as rows:
+            write_group_files(rows, target, ["game_folder"], "gameid")
 
     run_until_caught_up(plays.writeStream.foreachBatch(replace_games), checkpoint)
 
 
 def read_deduped_plays(spark: SparkSession, target: str) -> DataFrame:
+    list_in_few_tasks(spark)
     return spark.read.schema(schemas.PLAY_FEED).parquet(target).select(
         *schemas.PLAY_FEED.fieldNames()
     )

@@ -133,3 +133,17 @@ def test_stored_games_are_spread_without_sampling(spark):
     placed = _clustered(rows, ["season_id"], ["game_id"])
     assert "rangepartitioning" not in placed._jdf.queryExecution().toString().lower()
     assert placed.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_newer_fetch_replaces_the_file_of_its_game(spark):
+    work = _scratch()
+    old = [{"gameid": g, "actionnumber": 1, "actionid": 1, "fetched_at": FETCH} for g in ("a", "b")]
+    _plays(spark, f"{work}/feed/1", old)
+    jobs.dedup_play_feed(spark, f"{work}/feed/*", f"{work}/out", f"{work}/ck")
+    before = _files(f"{work}/out")
+    _plays(spark, f"{work}/feed/2", [old[0] | {"actionid": 2, "fetched_at": FETCH + dt.timedelta(hours=1)}])
+    jobs.dedup_play_feed(spark, f"{work}/feed/*", f"{work}/out", f"{work}/ck")
+    after = _files(f"{work}/out")
+    assert set(before) == set(after) == {"game_folder=ga/gameid-a.parquet", "game_folder=gb/gameid-b.parquet"}
+    assert {f for f in after if before[f] != after[f]} == {"game_folder=ga/gameid-a.parquet"}
+    assert {(r["gameid"], r["actionid"]) for r in jobs.read_deduped_plays(spark, f"{work}/out").collect()} == {("a", 2), ("b", 1)}
