@@ -45,8 +45,8 @@ def compact_landed_plays(spark: SparkSession, root: str, target: str, target_byt
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed.repartition(tasks, *FOLDERS, "part").drop("part", "parts").write.partitionBy(*FOLDERS).parquet(target)
 
-    written = _checksum(plays_parquet_scan(spark, target))
-    if not _checksum(plays).exceptAll(written).isEmpty() or not written.exceptAll(_checksum(plays)).isEmpty():
+    sums = _checksum(plays).withColumn("n", F.lit(1)).union(_checksum(plays_parquet_scan(spark, target)).withColumn("n", F.lit(-1)))
+    if not sums.groupBy(*FOLDERS, "plays", "hashes").agg(F.sum("n").alias("n")).where("n <> 0").isEmpty():
         raise RuntimeError(f"the rows in {target} differ from the landed ones; keep {root}")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hardwood import schemas
 from hardwood.operators import payments
 from hardwood.operators.ingest import write_landed_gamelogs, write_landed_plays
+from hardwood.sinks import compaction
 from hardwood.sinks.tables import _clustered, view_publish
 from hardwood.sources.landed import LISTING_TASKS, gamelogs_csv_scan, plays_parquet_scan
 from hardwood.streaming import jobs
@@ -147,3 +148,13 @@ def test_newer_fetch_replaces_the_file_of_its_game(spark):
     assert set(before) == set(after) == {"game_folder=ga/gameid-a.parquet", "game_folder=gb/gameid-b.parquet"}
     assert {f for f in after if before[f] != after[f]} == {"game_folder=ga/gameid-a.parquet"}
     assert {(r["gameid"], r["actionid"]) for r in jobs.read_deduped_plays(spark, f"{work}/out").collect()} == {("a", 2), ("b", 1)}
+
+
+def test_compaction_reads_each_side_once_to_compare_them(spark, monkeypatch):
+    work, sums = _scratch(), []
+    _landed(spark, f"{work}/raw", [{"gameid": "a", "actionid": n, "partition_2": "2024-11-01"} for n in range(9)])
+    checksum = compaction._checksum
+    monkeypatch.setattr(compaction, "_checksum", lambda df: sums.append(df) or checksum(df))
+    compaction.compact_landed_plays(spark, f"{work}/raw", f"{work}/large")
+    assert len(sums) == 2
+    assert plays_parquet_scan(spark, f"{work}/large").count() == 9
