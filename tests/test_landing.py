@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hardwood import schemas
 from hardwood.operators import payments
-from hardwood.operators.ingest import write_landed_gamelogs, write_landed_plays
+from hardwood.operators.ingest import week_starts_frame, write_landed_gamelogs, write_landed_plays
+from hardwood.plans.loads import historical_play_load
 from hardwood.sinks import compaction
 from hardwood.sinks.tables import _clustered, view_publish
 from hardwood.sources.landed import LISTING_TASKS, gamelogs_csv_scan, plays_parquet_scan
@@ -158,3 +159,22 @@ def test_compaction_reads_each_side_once_to_compare_them(spark, monkeypatch):
     compaction.compact_landed_plays(spark, f"{work}/raw", f"{work}/large")
     assert len(sums) == 2
     assert plays_parquet_scan(spark, f"{work}/large").count() == 9
+
+
+def test_overlapping_weeks_land_one_file_per_game(spark):
+    root = f"{_scratch()}/plays"
+    kinds = {"a": "22024", "b": "42024", "c": "52024"}
+    names = schemas.GAME_FEED.fieldNames()
+    games = [
+        {"game_id": g, "season_id": code, "team_id": 1, "league_id": "00", "game_date": "2024-11-05", "fetched_at": FETCH}
+        for g, code in kinds.items()
+    ]
+    feed = spark.createDataFrame([tuple(r.get(n) for n in names) for r in games], schemas.GAME_FEED)
+    _plays(spark, f"{root}-feed", [{"gameid": g, "actionnumber": 1, "actionid": 1, "fetched_at": FETCH} for g in kinds])
+    weeks = week_starts_frame(spark, ["2024-11-04", "2024-11-05"])
+    historical_play_load(spark, feed, spark.read.schema(schemas.PLAY_FEED).parquet(f"{root}-feed"), weeks, root)
+    day = "partition_2=2024-11-05"
+    assert set(_files(root)) == {
+        f"partition_0=2024-25/partition_1=regular_season/{day}/gameid-a.parquet",
+        f"partition_0=2024-25/partition_1=post_season/{day}/gameid-b.parquet",
+    }
