@@ -7,7 +7,7 @@ from hardwood.operators.ingest import write_landed_gamelogs, write_landed_plays
 from hardwood.operators.possessions import possession_flags, possession_table
 from hardwood.operators.scoring import margin_timeline
 from hardwood.operators.staging import stage_gamelogs, stage_plays
-from hardwood.plans import frames, loads, models
+from hardwood.plans import analytics, frames, loads, models
 from hardwood.sources.landed import gamelogs_csv_scan, plays_parquet_scan
 
 
@@ -90,3 +90,10 @@ def test_margin_timeline_reads_the_plays_once(spark, data_root):
     frames.staged_plays(spark, f"{data_root}/sf0.001").write.parquet(path := f"{tempfile.mkdtemp(prefix='hardwood-plan-')}/plays")
     plan = _plan(margin_timeline(spark.read.parquet(path)))
     assert plan.split("Initial Plan")[0].count("FileScan") == 1
+
+
+def test_shared_court_time_neither_sorts_nor_stores_plays(spark, data_root):
+    plan = _plan(analytics.shared_court_time_job(spark, f"{data_root}/sf0.001"))
+    assert "ExistingRDD" not in plan and "rangepartitioning" not in plan
+    assert plan.count("ShuffledHashJoin [") >= 2
+    assert not [line for line in plan.splitlines() if "Sort [" in line and "reached" in line]
