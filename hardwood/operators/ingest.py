@@ -149,6 +149,17 @@ def write_landed_plays(rows: DataFrame, root: str) -> None:
     write_group_files(rows, root, schemas.PLAY_PATH_COLUMNS, "gameid")
 
 
+def land_plays(plays: DataFrame, games: DataFrame, root: str) -> None:
+    """Lands the latest-fetch plays of each listed game as ``write_landed_plays`` does, exact repeats once.
+
+    Plays are dealt out and sorted once: the task that gets a game drops its repeats
+    while it writes the file.  A game listed with several dates lands under the first.
+    """
+    folders = F.min(F.struct(*schemas.PLAY_PATH_COLUMNS)).alias("folders")
+    listed = games.groupBy("gameid").agg(folders).select("gameid", "folders.*")
+    write_group_files(plays_by_game(plays, listed), root, schemas.PLAY_PATH_COLUMNS, "gameid", once="actionid")
+
+
 def week_starts_frame(spark: SparkSession, starts) -> DataFrame:
     return spark.createDataFrame([(_as_date(s),) for s in starts], "week_start date")
 

@@ -14,15 +14,14 @@ from hardwood import schemas
 from hardwood.operators.ingest import (
     backfill_calendar_from_bounds,
     kept_games,
+    land_plays,
     landed_gamelog_rows,
     last_ingested_date,
-    plays_for_worklist,
     run_date_range_games,
     week_worklist,
     weekly_catchup_plan,
     weekly_kept_games,
     write_landed_gamelogs,
-    write_landed_plays,
 )
 from hardwood.plans import frames
 from hardwood.plans.models import store_stg_gamelogs
@@ -77,7 +76,7 @@ def daily_play_load(
 ) -> None:
     """Land the plays of every kept game of a range of daily runs, one file per game."""
     games = kept_games(run_date_range_games(feed, first_run, last_run))
-    write_landed_plays(plays_for_worklist(plays, games), root)
+    land_plays(plays, games, root)
 
 
 def historical_play_load(
@@ -98,7 +97,7 @@ def historical_play_load(
         F.col("game_date").between(bounds["first"].isoformat(), bounds["last"].isoformat())
     )
     games = weekly_kept_games(current_game_rows(in_range), week_starts)
-    write_landed_plays(plays_for_worklist(plays, games), root)
+    land_plays(plays, games, root)
 
 
 def daily_gamelog_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +152,7 @@ def landed_play_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands the plays one file per game, rewrites them into large files and counts both."""
     work = fresh_workspace(spark, "landed_play_compaction")
     landed, compacted = f"{work}/raw/plays", f"{work}/compacted/plays"
-    write_landed_plays(frames.landed_plays(spark, data_dir), landed)
+    land_plays(play_feed(spark, data_dir), kept_games(frames.current_games(spark, data_dir)), landed)
     compact_landed_plays(spark, landed, compacted)
     return compaction_summary(spark, landed, compacted)
 

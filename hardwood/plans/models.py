@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from hardwood import schemas
 from hardwood.functions.seasons import REGULAR_SEASON
-from hardwood.operators.ingest import write_landed_gamelogs, write_landed_plays
+from hardwood.operators.ingest import kept_games, land_plays, write_landed_gamelogs
 from hardwood.operators.possessions import int_possessions
 from hardwood.operators.staging import stage_gamelogs, stage_plays
 from hardwood.operators.standings import season_overview, season_overview_lookup
@@ -25,6 +25,7 @@ from hardwood.sinks.tables import (
     partition_overwrite,
     table_refresh,
 )
+from hardwood.sources.feeds import play_feed
 from hardwood.sources.landed import gamelogs_csv_scan, plays_parquet_scan
 
 STG_GAMELOGS_PARTITIONS = ["season_id", "season_type", "game_date"]
@@ -80,7 +81,7 @@ def stg_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every kept game's plays, stage them and append new games."""
     work = fresh_workspace(spark, "stg_plays")
     landed_root, target = f"{work}/raw/plays", f"{work}/silver/stg_plays"
-    write_landed_plays(frames.landed_plays(spark, data_dir), landed_root)
+    land_plays(play_feed(spark, data_dir), kept_games(frames.current_games(spark, data_dir)), landed_root)
     store_stg_plays(spark, landed_root, target)
     return read_stg_plays(spark, target)
 

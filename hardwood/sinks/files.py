@@ -43,18 +43,35 @@ def _runs(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, pa.Re
         yield tuple(batch.column(key)[start].as_py() or "" for key in keys), batch.slice(start, end - start)
 
 
-def write_group_files(rows: DataFrame, root: str, folders: list[str], name: str) -> None:
+def _first_of_each(batch: pa.RecordBatch, keys: list[str], last: tuple | None) -> pa.RecordBatch:
+    """Rows whose ``keys`` differ from the row before; ``last`` has those of the row before the batch."""
+    new = pa.array([False] * (batch.num_rows - 1), pa.bool_())
+    for key in keys:
+        now, before = batch.column(key)[1:], batch.column(key)[:-1]
+        differs = pc.or_(pc.fill_null(pc.not_equal(now, before), False), pc.xor(now.is_null(), before.is_null()))
+        new = pc.or_(new, differs)
+    first = tuple(batch.column(key)[0].as_py() for key in keys) != last
+    return batch.filter(pa.concat_arrays([pa.array([first]), new]))
+
+
+def write_group_files(rows: DataFrame, root: str, folders: list[str], name: str, once: str | None = None) -> None:
     """Writes the rows of each value of ``name`` to a file of its own under folders named by ``folders``.
 
     All these columns are texts; NULL and blank share a file.  A file that is there already is replaced, in one
     step and only when the new one is complete; all others stay.
+
+    With ``once``, the rows of each value must be in one partition and have one folder.  They are then sorted where
+    they are, and of rows that are equal in ``once`` a file gets the first.
     """
     keys = [*folders, name]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = arrow_folder(root)
-        current, writer, part, path, made = None, None, "", "", set()
+        current, writer, part, path, made, last = None, None, "", "", set(), None
         for batch in batches:
+            if once and batch.num_rows:
+                end = tuple(batch.column(key)[-1].as_py() for key in (name, once))
+                batch, last = _first_of_each(batch, [name, once], last), end
             for key, run in _runs(batch, keys):
                 if key != current:
                     if writer:
@@ -73,7 +90,10 @@ def write_group_files(rows: DataFrame, root: str, folders: list[str], name: str)
             files.move(part, path)
         yield from ()
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.coalesce(key, F.lit("")) for key in keys]
-    placed = rows.repartition(tasks, *order).sortWithinPartitions(*order)
+    if once:
+        placed = rows.sortWithinPartitions(name, once)
+    else:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        order = [F.coalesce(key, F.lit("")) for key in keys]
+        placed = rows.repartition(tasks, *order).sortWithinPartitions(*order)
     placed.mapInArrow(write, "done int").write.format("noop").mode("overwrite").save()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hardwood import schemas
 from hardwood.operators import payments
-from hardwood.operators.ingest import week_starts_frame, write_landed_gamelogs, write_landed_plays
+from hardwood.operators.ingest import land_plays, plays_by_game, week_starts_frame, write_landed_gamelogs, write_landed_plays
 from hardwood.plans.loads import historical_play_load
 from hardwood.sinks import compaction
 from hardwood.sinks.tables import _clustered, view_publish
@@ -178,3 +178,36 @@ def test_overlapping_weeks_land_one_file_per_game(spark):
         f"partition_0=2024-25/partition_1=regular_season/{day}/gameid-a.parquet",
         f"partition_0=2024-25/partition_1=post_season/{day}/gameid-b.parquet",
     }
+
+
+def test_plays_are_dealt_out_once_and_a_large_game_stays_whole(spark):
+    root = f"{_scratch()}/plays"
+    late = FETCH + dt.timedelta(hours=1)
+    rows = [{"gameid": "large", "actionid": n % 15_000, "fetched_at": late} for n in range(30_000)]
+    rows += [{"gameid": "large", "actionid": -1, "fetched_at": FETCH}, {"gameid": "other", "actionid": 1, "fetched_at": FETCH}]
+    rows += [{"gameid": f"small {n}", "actionid": 1, "fetched_at": FETCH} for n in range(50)]
+    _plays(spark, f"{root}-feed", [{"actionnumber": 1} | r for r in rows])
+    plays = spark.read.schema(schemas.PLAY_FEED).parquet(f"{root}-feed")
+    days = [(g, "2024-25", "regular_season", day) for g, day in [("large", "b"), ("large", "a"), *((f"small {n}", "a") for n in range(50))]]
+    games = spark.createDataFrame(days, "gameid string, partition_0 string, partition_1 string, partition_2 string")
+    # Settings under which Spark splits every partition that it may split.
+    split = {
+        "forceOptimizeSkewedJoin": "true",
+        "skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "skewJoin.skewedPartitionFactor": "1.1",
+        "advisoryPartitionSizeInBytes": "1k",
+    }
+    before = {key: spark.conf.get(f"spark.sql.adaptive.{key}") for key in split}
+    try:
+        for key, value in split.items():
+            spark.conf.set(f"spark.sql.adaptive.{key}", value)
+        land_plays(plays, games, root)
+        dealt = plays_by_game(plays, games.where("partition_2 = 'a'"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(f"spark.sql.adaptive.{key}", value)
+    assert len(_files(root)) == 51
+    landed = plays_parquet_scan(spark, root)
+    assert landed.count() == 15_050 and landed.where("partition_2 <> 'a' or actionid < 0").isEmpty()
+    assert landed.where("gameid = 'large'").distinct().count() == 15_000
+    assert "SortMergeJoin" not in dealt.split("HashAggregate")[0] and dealt.count("REPARTITION_BY_NUM") == 1
